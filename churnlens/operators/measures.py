@@ -8,8 +8,9 @@ apply.  A part may instead clear every slicer and grouping.
 Evaluation, for ``by`` groupings and ``filters`` slicers:
 
 1. The input is aggregated once to the grain of ``by``, the sliced columns and
-   every overridden column (a *cube*).  This is the only pass over the fact;
-   every later step reads the cube, and Spark reuses its shuffle output.
+   every overridden column (a *cube*).  This is the only pass over the fact:
+   when more than one branch below reads the cube, it is checkpointed to the
+   shared folder first.
 2. For each distinct set of overridden columns, the cube rows pass the
    slicers on other columns, are grouped by the ``by`` columns not overridden,
    and the parts are conditional sums over them.
@@ -30,6 +31,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.session import shared_dir
+
 Predicate = Callable[[Column], Column]
 
 
@@ -106,11 +109,20 @@ def evaluate(
         cond = reduce(lambda a, b: a & b, [F.coalesce(pred(F.col(c)), F.lit(False)) for c, pred in p.where], F.lit(True))
         return F.sum(F.when(cond, F.col(_cube_columns(p)))).alias(name)
 
+    # An override only matters where it meets a grouping or slicer column; parts
+    # whose overrides touch neither share the base aggregation.
+    scope = set(by) | set(filters)
     groups: dict[tuple[bool, frozenset[str]], list[str]] = {}
     for name, p in parts.items():
-        groups.setdefault((p.clear_all, frozenset() if p.clear_all else p.overrides), []).append(name)
+        effective = frozenset() if p.clear_all else frozenset(p.overrides & scope)
+        groups.setdefault((p.clear_all, effective), []).append(name)
 
     base_parts = groups.pop((False, frozenset()), [])
+    if groups:
+        # Several branches read the cube: write it once to the shared checkpoint
+        # folder so the fact is scanned and shuffled a single time.
+        shared_dir(frame.sparkSession)
+        cube = cube.checkpoint(eager=True)
     base_rows = sliced(cube, frozenset())
     base_aggs = [conditional(n, parts[n]) for n in base_parts] or [F.count(F.lit(1)).alias("_rows")]
     result = base_rows.groupBy(*by).agg(*base_aggs)

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from churnlens.functions.formatting import cents, mean_cents_half_up, pct_half_up
 from churnlens.plans.warehouse import STAR_CTE_SQL, Star, star_of
 
-CHURNED = F.col("churn_flag") == 1
-RETAINED = F.col("churn_flag") == 0
+def churned() -> Column:
+    return F.col("churn_flag") == 1
+
+
+def retained() -> Column:
+    return F.col("churn_flag") == 0
 
 
 def churn_parts() -> list[Column]:
@@ -23,8 +27,8 @@ def churn_parts() -> list[Column]:
     mc = F.col("monthly_charges")
     return [
         F.count(F.lit(1)).alias("_n"),
-        F.count_if(CHURNED).alias("_churned"),
-        F.sum(F.when(CHURNED, mc)).alias("_at_risk"),
+        F.count_if(churned()).alias("_churned"),
+        F.sum(F.when(churned(), mc)).alias("_at_risk"),
         F.sum(mc).alias("_revenue"),
         F.sum(cents(mc)).alias("_mc_cents"),
         F.count(mc).alias("_mc_n"),
@@ -43,14 +47,14 @@ def executive_kpis_of(star: Star) -> DataFrame:
     mc, clv = F.col("monthly_charges"), F.col("clv_score")
     agg = star.fact.agg(
         F.count(F.lit(1)).alias("_n"),
-        F.count_if(CHURNED).alias("_churned"),
-        F.sum(F.when(CHURNED, mc)).alias("_at_risk"),
-        F.sum(F.when(CHURNED, cents(mc))).alias("_c_cents"),
-        F.count(F.when(CHURNED, mc)).alias("_c_n"),
-        F.sum(F.when(RETAINED, cents(mc))).alias("_r_cents"),
-        F.count(F.when(RETAINED, mc)).alias("_r_n"),
-        F.sum(F.when(CHURNED, cents(clv))).alias("_clv_cents"),
-        F.count(F.when(CHURNED, clv)).alias("_clv_n"),
+        F.count_if(churned()).alias("_churned"),
+        F.sum(F.when(churned(), mc)).alias("_at_risk"),
+        F.sum(F.when(churned(), cents(mc))).alias("_c_cents"),
+        F.count(F.when(churned(), mc)).alias("_c_n"),
+        F.sum(F.when(retained(), cents(mc))).alias("_r_cents"),
+        F.count(F.when(retained(), mc)).alias("_r_n"),
+        F.sum(F.when(churned(), cents(clv))).alias("_clv_cents"),
+        F.count(F.when(churned(), clv)).alias("_clv_n"),
     )
     return agg.select(
         F.col("_n").cast("long").alias("total_customers"),
@@ -134,7 +138,7 @@ def revenue_risk_matrix_of(star: Star) -> DataFrame:
 
 
 def high_value_churners_of(star: Star, k: int = 50) -> DataFrame:
-    churners = star.restrict(star.fact.where(CHURNED))
+    churners = star.restrict(star.fact.where(churned()))
     return (
         churners.view("contract_type", "payment_method", "internet_service")
         .select(
@@ -152,7 +156,7 @@ def rolling_churn_trend_of(star: Star, rows: int = 3) -> DataFrame:
     The mean runs over observed tenure values, so a gap in tenure is skipped,
     not filled.  The window sees one row per distinct tenure only.
     """
-    g = star.fact.groupBy("tenure_months").agg(F.count(F.lit(1)).alias("_n"), F.count_if(CHURNED).alias("_churned"))
+    g = star.fact.groupBy("tenure_months").agg(F.count(F.lit(1)).alias("_n"), F.count_if(churned()).alias("_churned"))
     w = Window.orderBy("tenure_months").rowsBetween(-(rows - 1), 0)
     rolled = g.withColumn("_wsum", F.sum("_churned").over(w)).withColumn("_wn", F.count(F.lit(1)).over(w))
     return rolled.select(

@@ -16,7 +16,7 @@ The load runs as a few Spark jobs:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -222,6 +222,7 @@ class Star:
 
     tables: dict[str, DataFrame]
     root: str | None = None
+    _broadcastable: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @property
     def fact(self) -> DataFrame:
@@ -241,11 +242,17 @@ class Star:
                 needed.append((table, names))
         for table, names in needed:
             key = DIMENSION_KEYS[table]
-            out = out.join(sized_broadcast(self.tables[table].select(key, *names)), key, "inner")
+            out = out.join(self.small(table, self.tables[table].select(key, *names)), key, "inner")
         return out
 
+    def small(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` (a projection of ``table``) marked for broadcast if the table passed the size check once."""
+        if table not in self._broadcastable:
+            self._broadcastable[table] = sized_broadcast(self.tables[table]) is not self.tables[table]
+        return F.broadcast(df) if self._broadcastable[table] else df
+
     def restrict(self, fact: DataFrame) -> "Star":
-        return Star({**self.tables, "fact_customer_churn": fact}, self.root)
+        return Star({**self.tables, "fact_customer_churn": fact}, self.root, self._broadcastable)
 
 
 @dataclass
