@@ -44,8 +44,13 @@ def _pct() -> Column:
 
 
 def executive_kpis_of(star: Star) -> DataFrame:
+    return executive_kpis_of_fact(star.fact)
+
+
+def executive_kpis_of_fact(fact: DataFrame) -> DataFrame:
+    """The one-row executive summary of any frame with ``monthly_charges``, ``churn_flag`` and ``clv_score``."""
     mc, clv = F.col("monthly_charges"), F.col("clv_score")
-    agg = star.fact.agg(
+    agg = fact.agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(churned()).alias("_churned"),
         F.sum(F.when(churned(), mc)).alias("_at_risk"),

@@ -457,3 +457,67 @@ SELECT r.role, count(v.customer_id) AS customers, coalesce(count_if(v.churn_flag
   coalesce(count_if(v.churn_flag = 1) / nullif(count(v.customer_id), 0), 0) AS churn_rate,
   sum(v.monthly_charges) FILTER (v.churn_flag = 1) AS monthly_revenue_at_risk
 FROM roles r LEFT JOIN vis v USING (role) GROUP BY r.role"""
+
+
+# ---------------------------------------------------------------- the full report refresh
+
+
+def report_datasets(star: Star) -> dict[str, DataFrame]:
+    """Every visual's dataset and the measure catalogue, by report page."""
+    from churnlens.plans import measures as M
+    from churnlens.plans.scenarios import churn_reduction_savings_of, conversion_revenue_saved_of
+
+    return {
+        "overview/overview_cards": overview_cards_of(star),
+        "overview/contract_risk_share": contract_risk_share_of(star),
+        "overview/retained_vs_churned": retained_vs_churned_of(star),
+        "overview/tenure_rate_curve": tenure_rate_curve_of(star),
+        "revenue/revenue_segment_pivot": revenue_segment_pivot_of(star),
+        "revenue/top_churners_report": top_churners_report_of(star),
+        "revenue/payment_revenue_at_risk": payment_revenue_at_risk_of(star),
+        "revenue/arpu_comparison": arpu_comparison_of(star),
+        "revenue/clv_histogram": clv_histogram_of(star),
+        "drivers/churn_heatmap": churn_heatmap_of(star),
+        "drivers/payment_retained_vs_churned": payment_retained_vs_churned_of(star),
+        "drivers/addon_impact": addon_impact_of(star),
+        "drivers/senior_comparison": senior_comparison_of(star),
+        "drivers/paperless_impact": paperless_impact_of(star),
+        "drivers/driver_comparison": driver_comparison_of(star),
+        "segments/risk_score_matrix": risk_score_matrix_of(star),
+        "segments/contract_payment_profile": contract_payment_profile_of(star),
+        "segments/tenure_funnel": tenure_funnel_of(star),
+        "segments/autopay_comparison": autopay_comparison_of(star),
+        "actions/churn_reduction_savings": churn_reduction_savings_of(star),
+        "actions/conversion_revenue_saved": conversion_revenue_saved_of(star),
+        "actions/priority_segments": priority_segments_of(star),
+        "measures/core": M.measures_core_of(star),
+        "measures/revenue": M.measures_revenue_of(star),
+        "measures/tenure": M.measures_tenure_of(star),
+        "measures/contract": M.measures_contract_of(star),
+        "measures/payment": M.measures_payment_of(star),
+        "measures/internet": M.measures_internet_of(star),
+        "measures/senior": M.measures_senior_of(star),
+        "measures/vs_overall": M.measures_vs_overall_of(star),
+        "measures/risk": M.measures_risk_of(star),
+        "measures/captions": M.measures_captions_of(star),
+    }
+
+
+def refresh_report(star: Star, target: str) -> DataFrame:
+    """Write every dataset under ``target`` and return ``(dataset, rows)`` read back from the written files."""
+    spark = star.fact.sparkSession
+    parts = []
+    for name, df in report_datasets(star).items():
+        path = f"{target.rstrip('/')}/{name}"
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+        parts.append(spark.read.parquet(path).select(F.lit(name).alias("dataset"), F.count(F.lit(1)).cast("long").alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the loaded star from its files, evaluate the catalogue and write every visual's dataset."""
+    from churnlens.plans.warehouse import read_star
+    from churnlens.session import run_dir
+
+    star = read_star(spark, star_of(spark, data_dir).root)
+    return refresh_report(star, run_dir(spark, "report"))
