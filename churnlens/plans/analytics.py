@@ -219,11 +219,15 @@ def publish_analytics(star: Star, target: str) -> DataFrame:
     """Write the ten result sets under ``target`` and return ``(query, rows)`` for each."""
     from functools import reduce
 
-    counts = []
-    for name, df in run_analytics(star).items():
-        path = f"{target.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        counts.append(df.sparkSession.read.parquet(path).select(F.lit(name).alias("query"), F.count(F.lit(1)).alias("rows")))
+    from churnlens.sources.publish import write_parquet_tables
+
+    results = run_analytics(star)
+    write_parquet_tables(results, target)
+    spark = star.fact.sparkSession
+    counts = [
+        spark.read.parquet(f"{target.rstrip('/')}/{name}").select(F.lit(name).alias("query"), F.count(F.lit(1)).alias("rows"))
+        for name in results
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.scoring import HIGH_RISK_SCORE, risk_band, risk_score
 from churnlens.schemas import CONTRACTS, MONTHS, REGIONS, RISK_BANDS, SEGMENTS
 from churnlens.session import run_dir
+from churnlens.sources.publish import write_parquet_tables
 from churnlens.sources.extracts import read_accounts
 
 ALL = "All"
@@ -282,8 +283,7 @@ def export_dashboard(scored: DataFrame, target: str, **slicers) -> DataFrame:
         "cohort_table": cohort_table_of(summary),
         "auto_insight": auto_insight_of(summary, kpis),
     }
-    for name, df in datasets.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
+    write_parquet_tables(datasets, root)
     return sliced
 
 

@@ -17,6 +17,7 @@ from churnlens.functions.formatting import cents
 from churnlens.plans.warehouse import CURRENT_CUSTOMERS_CTE_SQL, current_customers
 from churnlens.schemas import EXPORT_COLUMNS
 from churnlens.session import run_dir
+from churnlens.sources.publish import write_parquet_tables
 
 HISTOGRAM_BINS = 30
 
@@ -282,8 +283,7 @@ def eda_report_of(spark: SparkSession, current: DataFrame, target: str) -> DataF
         "payment_churn_crosstab": churn_crosstab_of(table),
         "internet_security_rate_pivot": rate_pivot_of(table),
     }
-    for name, df in datasets.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
+    write_parquet_tables(datasets, root)
     lines = summary_lines_of(summary_stats_of(table))
     lines.write.mode("overwrite").parquet(f"{root}/_summary_lines")
     lines = spark.read.parquet(f"{root}/_summary_lines")

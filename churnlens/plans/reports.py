@@ -505,12 +505,15 @@ def report_datasets(star: Star) -> dict[str, DataFrame]:
 
 def refresh_report(star: Star, target: str) -> DataFrame:
     """Write every dataset under ``target`` and return ``(dataset, rows)`` read back from the written files."""
+    from churnlens.sources.publish import write_parquet_tables
+
     spark = star.fact.sparkSession
-    parts = []
-    for name, df in report_datasets(star).items():
-        path = f"{target.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        parts.append(spark.read.parquet(path).select(F.lit(name).alias("dataset"), F.count(F.lit(1)).cast("long").alias("rows")))
+    datasets = report_datasets(star)
+    write_parquet_tables(datasets, target)
+    parts = [
+        spark.read.parquet(f"{target.rstrip('/')}/{name}").select(F.lit(name).alias("dataset"), F.count(F.lit(1)).cast("long").alias("rows"))
+        for name in datasets
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -36,6 +36,7 @@ from churnlens.schemas import (
 )
 from churnlens.session import run_dir
 from churnlens.sources.extracts import read_extracts
+from churnlens.sources.publish import run_concurrently
 from churnlens.sources.star_io import conform, read_table, write_table
 
 EXTRACTS_FILE = "subscriber_extracts.parquet"
@@ -99,14 +100,19 @@ def quarantine_of(screened: DataFrame) -> DataFrame:
     )
 
 
+def screened_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's current version and acceptance verdict, as written by the session's load."""
+    return warehouse(spark, data_dir).screened
+
+
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current version per customer, the latest export winning; conflicting customers set aside."""
-    return current_of(screen_customers(read_extracts(spark, extracts_path(data_dir))))
+    return current_of(screened_customers(spark, data_dir))
 
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers the full load rejects, each with the first rule broken and its landed row count."""
-    return quarantine_of(screen_customers(read_extracts(spark, extracts_path(data_dir))))
+    return warehouse(spark, data_dir).quarantine
 
 
 # ---------------------------------------------------------------- features
@@ -258,6 +264,7 @@ class Star:
 @dataclass
 class LoadReport:
     star: Star
+    screened: DataFrame
     quarantine: DataFrame
     counts: DataFrame
     primary_key_violations: DataFrame
@@ -285,10 +292,10 @@ def full_load(spark: SparkSession, extracts: DataFrame, target: str, strict: boo
         broken = column_rules_of(current_of(screened)).limit(1).collect()
         if broken:
             raise LoadError(f"strict load: column rule broken: {broken[0].asDict()}")
-    quarantine_of(screened).write.mode("overwrite").parquet(f"{root}/load_quarantine")
     attributes = _attributes(accepted_of(screened))
-    for table in DIM_SCHEMAS:
-        write_table(build_dimension(attributes, table), root, table)
+    jobs = [lambda: quarantine_of(screened).write.mode("overwrite").parquet(f"{root}/load_quarantine")]
+    jobs += [lambda t=t: write_table(build_dimension(attributes, t), root, t) for t in DIM_SCHEMAS]
+    run_concurrently(lambda job: job(), jobs)
     dims = {t: read_table(spark, root, t) for t in DIM_SCHEMAS}
     write_table(build_fact(attributes, dims), root, "fact_customer_churn")
     star = read_star(spark, root)
@@ -297,7 +304,7 @@ def full_load(spark: SparkSession, extracts: DataFrame, target: str, strict: boo
     if strict:
         if pk.limit(1).count() or fk.limit(1).count():
             raise LoadError("strict load: key check failed")
-    return LoadReport(star, spark.read.parquet(f"{root}/load_quarantine"), table_counts(star), pk, fk)
+    return LoadReport(star, screened, spark.read.parquet(f"{root}/load_quarantine"), table_counts(star), pk, fk)
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
