@@ -34,5 +34,16 @@ def read_export_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_export_csv(df: DataFrame, path: str) -> None:
-    """Write export columns as a headed CSV folder (the inverse of :func:`read_export_csv`)."""
-    df.select(*EXPORT_SCHEMA.fieldNames()).write.mode("overwrite").option("header", True).csv(path)
+    """Write export columns as a headed CSV folder (the inverse of :func:`read_export_csv`).
+
+    Surrounding spaces are kept; as in any CSV, an empty text and a missing
+    value read back the same (missing).
+    """
+    (
+        df.select(*EXPORT_SCHEMA.fieldNames())
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
