@@ -45,6 +45,41 @@ def slice_star(star: Star, selections: dict[str, list]) -> Star:
     return star.restrict(fact)
 
 
+def cohort_filter(name: str) -> Column:
+    """Named customer subsets: ``churned``, ``retained`` and ``has_internet`` (service present and not 'No')."""
+    filters = {
+        "churned": F.col("churn_flag") == 1,
+        "retained": F.col("churn_flag") == 0,
+        "has_internet": F.coalesce(F.col("internet_service") != "No", F.lit(False)),
+    }
+    return filters[name]
+
+
+def role_view(star: Star, grants: DataFrame, role: str) -> Star:
+    """The star as one reporting role sees it: the fact restricted by the role's row grants.
+
+    For each attribute the role holds grants on, the customer's value must be
+    one of the role's non-null allowed values (exact text); grants on an
+    attribute the star does not have hide every row.  The grants table is tiny
+    and is broadcast.
+    """
+    mine = grants.where(F.col("role") == role)
+    needed = mine.select("attribute").distinct()
+    pairs = star.view("gender", "contract_type").select(
+        "customer_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("gender").alias("attribute"), F.col("gender").alias("value")),
+                F.struct(F.lit("contract_type").alias("attribute"), F.col("contract_type").alias("value")),
+            )
+        ),
+    )
+    allowed = F.broadcast(mine.where(F.col("allowed_value").isNotNull()).select("attribute", F.col("allowed_value").alias("value")))
+    met = pairs.join(allowed, ["attribute", "value"]).groupBy("customer_id").agg(F.count_distinct("attribute").alias("_met"))
+    visible = met.crossJoin(F.broadcast(needed.agg(F.count(F.lit(1)).alias("_needed")))).where(F.col("_met") == F.col("_needed"))
+    return star.restrict(star.fact.join(visible.select("customer_id"), "customer_id", "left_semi"))
+
+
 def _in(*values) -> Predicate:
     return lambda c: c.isin(*values)
 

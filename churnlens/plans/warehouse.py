@@ -503,3 +503,21 @@ SELECT d.customerID AS customer_id, CAST(r.n_rows AS BIGINT) AS rows, CAST(count
        CAST(count(DISTINCT d.exported_at) AS BIGINT) AS versions, any_value(t.n_top) > 1 AS conflicting
 FROM distinct_rows d JOIN row_counts r USING (customerID) JOIN tie_counts t USING (customerID)
 GROUP BY d.customerID, r.n_rows HAVING count(*) > 1"""
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected customers per reason, with their share of all distinct customers, largest first."""
+    report = warehouse(spark, data_dir)
+    total = report.screened.agg(F.count(F.lit(1)).alias("_all"))
+    per = report.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("customers"), F.sum("rows").alias("landed_rows"))
+    return (
+        per.crossJoin(F.broadcast(total))
+        .select("reason", F.col("customers").cast("long"), F.col("landed_rows").cast("long"),
+                (F.col("customers") / F.col("_all")).alias("share"))
+        .orderBy(F.desc("customers"), "reason")
+    )
+
+
+QUARANTINE_SUMMARY_SQL = "WITH " + SCREENED_CTE_SQL + """
+SELECT reason, count(*) AS customers, sum(n_rows) AS landed_rows, count(*) / (SELECT count(*) FROM screened) AS share
+FROM screened WHERE reason IS NOT NULL GROUP BY reason"""
