@@ -229,12 +229,16 @@ def dashboard_slice_cube_of(scored: DataFrame, high_risk: int = HIGH_RISK_SCORE)
         *[F.when(F.col(src[d]).isin(*vals), F.col(src[d])).otherwise(F.lit(other)).alias(d) for d, vals in dims.items()],
         "churned", "mrr", "riskScore",
     )
-    cubed = tagged.cube(*dims).agg(
+    # Aggregate to one row per slicer combination first, so the cube expands a small table.
+    combos = tagged.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("churned").alias("churned"),
         F.sum(F.when(F.col("riskScore") >= high_risk, F.col("mrr"))).alias("at_risk"),
         F.sum("mrr").alias("mrr"),
     )
+    cubed = combos.cube(*dims).agg(
+        F.sum("n").alias("n"), F.sum("churned").alias("churned"), F.sum("at_risk").alias("at_risk"), F.sum("mrr").alias("mrr")
+    )
     cubed = cubed.select(*[F.coalesce(F.col(d), F.lit(ALL)).alias(d) for d in dims], "n", "churned", "at_risk", "mrr")
     grid = spark.range(1)
     for d, vals in dims.items():

@@ -46,7 +46,7 @@ def feature_frame(star: Star) -> DataFrame:
     )
 
 
-def propensity_pipeline(reg_param: float = 0.001, max_iter: int = 100) -> Pipeline:
+def propensity_pipeline(reg_param: float = 0.001, max_iter: int = 100, tol: float = 1e-4) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     return Pipeline(
@@ -54,7 +54,7 @@ def propensity_pipeline(reg_param: float = 0.001, max_iter: int = 100) -> Pipeli
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded + NUMERIC, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter, tol=tol),
         ]
     )
 

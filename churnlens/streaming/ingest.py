@@ -68,7 +68,11 @@ def append_new_rows(staging_dir: str):
         except AnalysisException:
             pass
         (
-            rows.withColumn("_epoch", F.lit(epoch_id).cast("long"))
+            # Range-partitioning on (batch_id, customerID) gives each task a contiguous run of
+            # batches, so files stay close to one per batch, while a very large batch still
+            # spreads over several tasks.
+            rows.repartitionByRange(F.col("batch_id"), F.col("customerID"))
+            .withColumn("_epoch", F.lit(epoch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id", "_epoch")
