@@ -476,3 +476,21 @@ FROM range(0, 41) t(r), sliced GROUP BY r"""
 
 ACCOUNT_DASHBOARD_EXPORT_SQL = _A + """
 SELECT id, month, segment, contract, region, tenure, mrr, churned, s AS riskScore, riskBand FROM sliced"""
+
+AUTO_INSIGHT_SQL = _A + """,
+seg AS (SELECT d.v, d.o, coalesce(100.0::DOUBLE * sum(s.churned) / nullif(count(s.id), 0), 0) AS r
+        FROM (SELECT unnest(['Enterprise', 'SMB', 'Consumer']) AS v, unnest([1, 2, 3]) AS o) d
+        LEFT JOIN sliced s ON s.segment = d.v GROUP BY d.v, d.o),
+con AS (SELECT d.v, d.o, coalesce(100.0::DOUBLE * sum(s.churned) / nullif(count(s.id), 0), 0) AS r
+        FROM (SELECT unnest(['Month-to-month', 'One year', 'Two year']) AS v, unnest([1, 2, 3]) AS o) d
+        LEFT JOIN sliced s ON s.contract = d.v GROUP BY d.v, d.o),
+ts AS (SELECT v, r FROM seg ORDER BY r DESC, o LIMIT 1),
+tc AS (SELECT v, r FROM con ORDER BY r DESC, o LIMIT 1),
+k AS (SELECT count(*) AS n, coalesce(100.0::DOUBLE * sum(churned) / nullif(count(*), 0), 0) AS r,
+        coalesce(sum(mrr) FILTER (s >= 55), 0) AS m FROM sliced)
+SELECT CASE WHEN k.n = 0 THEN 'No data available for selected filters. Reset filters to continue analysis.'
+  ELSE 'Highest segment risk: ' || ts.v || ' (' || printf('%.1f', ts.r) || '%). Highest contract risk: ' || tc.v
+    || ' (' || printf('%.1f', tc.r) || '%). Current filtered churn is ' || printf('%.1f', k.r) || '% across '
+    || format('{:,}', k.n) || ' customers, with $' || format('{:,}', k.m) || ' at-risk MRR requiring proactive retention.'
+  END AS insight
+FROM k, ts, tc"""

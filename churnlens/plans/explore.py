@@ -451,3 +451,16 @@ UNION ALL SELECT 6, 'Avg ARPU Churned', v6 FROM a UNION ALL SELECT 7, 'Avg ARPU
 UNION ALL SELECT 8, 'Month-to-Month Churn Rate', v8 FROM a UNION ALL SELECT 9, 'Two Year Churn Rate', v9 FROM a
 UNION ALL SELECT 10, 'Fiber Optic Churn Rate', v10 FROM a UNION ALL SELECT 11, 'Electronic Check Churn Rate', v11 FROM a
 UNION ALL SELECT 12, 'Senior Citizen Churn Rate', v12 FROM a"""
+
+EDA_REPORT_SQL = "WITH " + SUMMARY_STATS_SQL[len("WITH "):].replace(
+    "\nSELECT 1 AS ordinal", ",\nm AS (SELECT 1 AS ordinal", 1
+) + """),
+k AS (SELECT unnest([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12]) AS ordinal,
+             unnest(['count', 'count', 'rate', 'money', 'money', 'money', 'money', 'rate', 'rate', 'rate', 'rate', 'rate']) AS kind)
+SELECT m.ordinal, m.metric AS label,
+  CASE WHEN kind = 'count' THEN CAST(CAST(value AS BIGINT) AS VARCHAR)
+       WHEN value IS NULL AND kind = 'rate' THEN 'nan%'
+       WHEN value IS NULL THEN '$nan'
+       WHEN kind = 'rate' THEN printf('%.2f%%', value * 100)
+       ELSE '$' || format('{:,.2f}', round(value, 2)) END AS value
+FROM m JOIN k USING (ordinal)"""

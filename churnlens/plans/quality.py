@@ -133,3 +133,56 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlens.plans.warehouse import star_of
 
     return foreign_key_orphans_of(star_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _column_rules_sql() -> str:
+    from churnlens.plans.warehouse import CURRENT_CUSTOMERS_CTE_SQL
+
+    plain_10_2 = r"'-?[0-9]{1,8}(\.[0-9]{0,2})?'"
+    rules = [
+        ("dim_demographics", "gender", "not_null", "gender IS NULL"),
+        ("dim_demographics", "senior_citizen", "not_null", "SeniorCitizen IS NULL"),
+        ("dim_demographics", "has_partner", "not_null", "Partner IS NULL"),
+        ("dim_demographics", "has_dependents", "not_null", "Dependents IS NULL"),
+        ("dim_contract", "contract_type", "not_null", "Contract IS NULL"),
+        ("dim_contract", "paperless_billing", "not_null", "PaperlessBilling IS NULL"),
+        ("dim_payment", "payment_method", "not_null", "PaymentMethod IS NULL"),
+        ("dim_internet_service", "internet_service", "not_null", "InternetService IS NULL"),
+        ("dim_phone_service", "phone_service", "not_null", "PhoneService IS NULL"),
+        ("fact_customer_churn", "tenure_months", "not_null", "tenure IS NULL"),
+        ("fact_customer_churn", "monthly_charges", "not_null", "MonthlyCharges IS NULL"),
+        ("dim_demographics", "senior_citizen", "in_0_1", "SeniorCitizen NOT IN (0, 1)"),
+        ("dim_contract", "contract_risk", "known_value", "Contract NOT IN ('Month-to-month', 'One year', 'Two year')"),
+        ("dim_demographics", "gender", "max_len", "length(gender) > 10"),
+        ("dim_demographics", "has_partner", "max_len", "length(Partner) > 3"),
+        ("dim_demographics", "has_dependents", "max_len", "length(Dependents) > 3"),
+        ("dim_contract", "contract_type", "max_len", "length(Contract) > 30"),
+        ("dim_contract", "paperless_billing", "max_len", "length(PaperlessBilling) > 3"),
+        ("dim_payment", "payment_method", "max_len", "length(PaymentMethod) > 50"),
+        ("dim_internet_service", "internet_service", "max_len", "length(InternetService) > 20"),
+        ("dim_phone_service", "phone_service", "max_len", "length(PhoneService) > 3"),
+        ("dim_internet_service", "online_security", "max_len", "length(OnlineSecurity) > 20"),
+        ("dim_internet_service", "online_backup", "max_len", "length(OnlineBackup) > 20"),
+        ("dim_internet_service", "device_protection", "max_len", "length(DeviceProtection) > 20"),
+        ("dim_internet_service", "tech_support", "max_len", "length(TechSupport) > 20"),
+        ("dim_internet_service", "streaming_tv", "max_len", "length(StreamingTV) > 20"),
+        ("dim_internet_service", "streaming_movies", "max_len", "length(StreamingMovies) > 20"),
+        ("dim_phone_service", "multiple_lines", "max_len", "length(MultipleLines) > 20"),
+        ("fact_customer_churn", "total_charges", "numeric",
+         f"TotalCharges IS NOT NULL AND trim(TotalCharges, ' ') <> '' AND NOT regexp_full_match(trim(TotalCharges, ' '), {plain_10_2})"),
+    ]
+    parts = [
+        f"SELECT '{t}' AS tbl, '{c}' AS col, '{r}' AS rule, count_if(coalesce({cond}, FALSE)) AS violations FROM current_customers"
+        for t, c, r, cond in rules
+    ]
+    return "WITH " + CURRENT_CUSTOMERS_CTE_SQL + ",\nr AS (" + "\nUNION ALL ".join(parts) + ")\nSELECT * FROM r WHERE violations > 0"
+
+
+COLUMN_RULE_VIOLATIONS_SQL = _column_rules_sql()
+
+FOREIGN_KEY_ORPHANS_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS key_column, CAST(NULL AS INTEGER) AS key_value, CAST(NULL AS BIGINT) AS orphan_rows
+WHERE FALSE"""

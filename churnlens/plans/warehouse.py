@@ -521,3 +521,45 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 QUARANTINE_SUMMARY_SQL = "WITH " + SCREENED_CTE_SQL + """
 SELECT reason, count(*) AS customers, sum(n_rows) AS landed_rows, count(*) / (SELECT count(*) FROM screened) AS share
 FROM screened WHERE reason IS NOT NULL GROUP BY reason"""
+
+
+def _dimension_sql(key: str, natural: list[str], extra: str = "") -> str:
+    order = ", ".join(f"{c} NULLS LAST" for c in natural)
+    cols = ", ".join(natural)
+    return f"""SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS {key}, {cols}{extra}
+FROM (SELECT DISTINCT {cols} FROM star)"""
+
+
+# Dimension keys are dense ranks of the natural key in ascending order, nulls last.
+DIMENSION_CTE_SQL = STAR_CTE_SQL + f""",
+dim_demographics AS ({_dimension_sql("demographics_key", ["gender", "senior_citizen", "has_partner", "has_dependents"])}),
+dim_contract AS ({_dimension_sql("contract_key", ["contract_type", "paperless_billing"],
+    ", CASE contract_type WHEN 'Month-to-month' THEN 'High' WHEN 'One year' THEN 'Medium' WHEN 'Two year' THEN 'Low' END AS contract_risk")}),
+dim_payment AS ({_dimension_sql("payment_key", ["payment_method"], ", coalesce(payment_method ILIKE '%automatic%', FALSE) AS is_auto_pay")}),
+dim_internet_service AS ({_dimension_sql("internet_key", ["internet_service", "online_security", "online_backup", "device_protection",
+    "tech_support", "streaming_tv", "streaming_movies"])}),
+dim_phone_service AS ({_dimension_sql("phone_key", ["phone_service", "multiple_lines"])}),
+fact AS (
+  SELECT s.customer_id, d.demographics_key, c.contract_key, p.payment_key, i.internet_key, ph.phone_key,
+    s.tenure_months AS date_key, s.tenure_months, s.monthly_charges, s.total_charges, s.churn_flag, s.annual_revenue,
+    s.revenue_segment, s.clv_score
+  FROM star s
+  JOIN dim_demographics d ON d.gender = s.gender AND d.senior_citizen = s.senior_citizen
+    AND d.has_partner = s.has_partner AND d.has_dependents = s.has_dependents
+  JOIN dim_contract c ON c.contract_type = s.contract_type AND c.paperless_billing IS NOT DISTINCT FROM s.paperless_billing
+  JOIN dim_payment p ON p.payment_method = s.payment_method
+  JOIN dim_internet_service i ON i.internet_service = s.internet_service
+    AND i.online_security IS NOT DISTINCT FROM s.online_security AND i.online_backup IS NOT DISTINCT FROM s.online_backup
+    AND i.device_protection IS NOT DISTINCT FROM s.device_protection AND i.tech_support IS NOT DISTINCT FROM s.tech_support
+    AND i.streaming_tv IS NOT DISTINCT FROM s.streaming_tv AND i.streaming_movies IS NOT DISTINCT FROM s.streaming_movies
+  JOIN dim_phone_service ph ON ph.phone_service = s.phone_service AND ph.multiple_lines IS NOT DISTINCT FROM s.multiple_lines
+)"""
+
+DIM_DEMOGRAPHICS_BUILD_SQL = "WITH " + DIMENSION_CTE_SQL + "\nSELECT * FROM dim_demographics"
+DIM_CONTRACT_BUILD_SQL = "WITH " + DIMENSION_CTE_SQL + "\nSELECT * FROM dim_contract"
+DIM_PAYMENT_BUILD_SQL = "WITH " + DIMENSION_CTE_SQL + "\nSELECT * FROM dim_payment"
+DIM_INTERNET_SERVICE_BUILD_SQL = "WITH " + DIMENSION_CTE_SQL + "\nSELECT * FROM dim_internet_service"
+DIM_PHONE_SERVICE_BUILD_SQL = "WITH " + DIMENSION_CTE_SQL + "\nSELECT * FROM dim_phone_service"
+WAREHOUSE_FULL_LOAD_SQL = "WITH " + DIMENSION_CTE_SQL + "\nSELECT * FROM fact"
+STAR_IMPORT_SQL = WAREHOUSE_FULL_LOAD_SQL
+FACT_LAYOUT_WRITE_SQL = WAREHOUSE_FULL_LOAD_SQL
