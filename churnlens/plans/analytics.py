@@ -196,6 +196,19 @@ def churn_by_protection_tier_of(star: Star) -> DataFrame:
     ).orderBy(F.desc_nulls_last("churn_rate_pct"), "protection_tier")
 
 
+def churn_by_tenure_year_of(star: Star) -> DataFrame:
+    """Churn rate, ARPU and revenue at risk per tenure year (month 12 starts year 2), in year order."""
+    g = star.view("tenure_year").groupBy("tenure_year").agg(*churn_parts())
+    return g.select(
+        "tenure_year",
+        F.col("_n").cast("long").alias("customers"),
+        F.col("_churned").cast("long").alias("churned"),
+        _pct().alias("churn_rate_pct"),
+        mean_cents_half_up("_mc_cents", "_mc_n").alias("avg_arpu"),
+        at_risk().alias("monthly_rev_at_risk"),
+    ).orderBy(F.asc_nulls_last("tenure_year"))
+
+
 ANALYTIC_QUERIES = {
     "executive_kpis": executive_kpis_of,
     "churn_by_contract": churn_by_contract_of,
@@ -274,6 +287,10 @@ def churn_by_protection_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_by_protection_tier_of(star_of(spark, data_dir))
 
 
+def churn_by_tenure_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_by_tenure_year_of(star_of(spark, data_dir))
+
+
 def warehouse_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, run the ten analytic queries in order and publish their result sets; returns row counts."""
     from churnlens.session import run_dir
@@ -352,3 +369,8 @@ SELECT CASE
   count(*) AS customers, count_if(churn_flag = 1) AS churned, {PCT_SQL} AS churn_rate_pct,
   {_mean_sql('monthly_charges')} AS avg_monthly_charges
 FROM star WHERE internet_service <> 'No' GROUP BY 1 ORDER BY churn_rate_pct DESC, protection_tier"""
+
+CHURN_BY_TENURE_YEAR_SQL = "WITH " + STAR_CTE_SQL + f"""
+SELECT tenure_year, count(*) AS customers, count_if(churn_flag = 1) AS churned, {PCT_SQL} AS churn_rate_pct,
+  {_mean_sql('monthly_charges')} AS avg_arpu, sum(CASE WHEN churn_flag = 1 THEN monthly_charges END) AS monthly_rev_at_risk
+FROM star GROUP BY tenure_year ORDER BY tenure_year"""

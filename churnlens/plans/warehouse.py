@@ -34,7 +34,7 @@ from churnlens.schemas import (
     EXTRACT_COLUMNS,
     STAR_TABLES,
 )
-from churnlens.session import run_dir
+from churnlens.session import application_id, run_dir
 from churnlens.sources.extracts import read_extracts
 from churnlens.sources.publish import run_concurrently
 from churnlens.sources.star_io import conform, read_table, write_table
@@ -323,7 +323,7 @@ _LOADED: dict[tuple[str, str], LoadReport] = {}
 
 def warehouse(spark: SparkSession, data_dir: str) -> LoadReport:
     """The full load of ``data_dir``'s extracts, run once per Spark application and reused."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (application_id(spark), data_dir.rstrip("/"))
     if key not in _LOADED:
         extracts = read_extracts(spark, extracts_path(data_dir))
         _LOADED[key] = full_load(spark, extracts, run_dir(spark, "warehouse"))

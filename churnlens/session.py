@@ -36,11 +36,18 @@ def shared_dir(spark: SparkSession) -> str:
     is absent and Spark runs in local mode, a fresh scratch folder is set as the
     checkpoint folder; on a cluster the setting is required.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
@@ -50,6 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def application_id(spark: SparkSession) -> str:
+    """An id of the running Spark application, for per-application caches."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return spark.conf.get("spark.app.id", "") or str(id(spark))
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/churnlens/{job}-{uuid.uuid4().hex[:12]}"
