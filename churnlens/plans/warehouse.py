@@ -10,8 +10,10 @@ The load runs as a few Spark jobs:
    customers, with dense surrogate keys assigned in a distributed way.
 3. *Fact*: the accepted customers joined to the written dimensions (broadcast
    when a dimension is small enough, checked by count) plus derived columns.
-4. *Checks and counts*: primary keys, foreign keys and row counts of the
-   written tables.
+4. *Checks and counts*: primary keys of all seven tables, the six foreign keys
+   and row counts of the written tables, written beside them as
+   ``load_primary_key_violations``, ``load_foreign_key_orphans`` and
+   ``load_counts``.  A strict load fails on any violation.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from churnlens.schemas import (
 )
 from churnlens.session import application_id, run_dir
 from churnlens.sources.extracts import read_extracts
-from churnlens.sources.publish import run_concurrently
+from churnlens.sources.publish import run_concurrently, write_parquet_tables
 from churnlens.sources.star_io import conform, read_table, write_table
 
 EXTRACTS_FILE = "subscriber_extracts.parquet"
@@ -299,12 +301,17 @@ def full_load(spark: SparkSession, extracts: DataFrame, target: str, strict: boo
     dims = {t: read_table(spark, root, t) for t in DIM_SCHEMAS}
     write_table(build_fact(attributes, dims), root, "fact_customer_churn")
     star = read_star(spark, root)
-    pk = primary_key_violations_of(star)
-    fk = foreign_key_orphans_of(star)
-    if strict:
-        if pk.limit(1).count() or fk.limit(1).count():
-            raise LoadError("strict load: key check failed")
-    return LoadReport(star, screened, spark.read.parquet(f"{root}/load_quarantine"), table_counts(star), pk, fk)
+    checks = {
+        "load_counts": table_counts(star),
+        "load_primary_key_violations": primary_key_violations_of(star),
+        "load_foreign_key_orphans": foreign_key_orphans_of(star),
+    }
+    write_parquet_tables(checks, root)
+    pk, fk = (spark.read.parquet(f"{root}/{name}") for name in ("load_primary_key_violations", "load_foreign_key_orphans"))
+    if strict and (pk.limit(1).count() or fk.limit(1).count()):
+        raise LoadError("strict load: key check failed")
+    counts = spark.read.parquet(f"{root}/load_counts")
+    return LoadReport(star, screened, spark.read.parquet(f"{root}/load_quarantine"), counts, pk, fk)
 
 
 def read_star(spark: SparkSession, root: str) -> Star:

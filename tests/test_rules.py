@@ -79,3 +79,17 @@ def test_column_rules_pass_exactly_for_accepted_rows(spark):
     rules = column_rules_of(current_of(screen_customers(extracts(spark, rows))))
     assert {(r.rule, r.violations) for r in rules.collect()} == {("known_value", 1)}
     assert rules.where(F.col("violations") < 0).count() == 0
+
+
+def test_strict_load_fails_on_a_broken_rule_and_passes_clean_rows(spark):
+    import pytest
+
+    from churnlens.plans.warehouse import LoadError, full_load
+    from churnlens.session import run_dir
+
+    clean = [row(customerID="a"), row(customerID="b", Contract="Two year", OnlineSecurity="")]
+    report = full_load(spark, extracts(spark, clean), run_dir(spark, "test-strict"), strict=True)
+    assert {r.tbl: r.row_count for r in report.counts.collect()}["fact_customer_churn"] == 2
+    assert report.primary_key_violations.count() == 0 and report.foreign_key_orphans.count() == 0
+    with pytest.raises(LoadError):
+        full_load(spark, extracts(spark, clean + [row(customerID="c", gender=None)]), run_dir(spark, "test-strict"), strict=True)
