@@ -298,7 +298,7 @@ def warehouse_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_analytics(star_of(spark, data_dir), run_dir(spark, "analytics"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 PCT_SQL = "((20000 * count_if(churn_flag = 1) + count(*)) // (2 * count(*))) / 100.0"
 
 

@@ -76,7 +76,7 @@ def revenue_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartile_cuts_of(star_of(spark, data_dir).fact, exact=False)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 EXTRACT_BATCH_AUDIT_SQL = r"""
 WITH d AS (SELECT *, count(*) AS copies FROM subscriber_extracts GROUP BY ALL)

@@ -379,7 +379,7 @@ def account_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_dashboard(_scored(spark, data_dir), run_dir(spark, "dashboard"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 SCORED_ACCOUNTS_CTE_SQL = """
 once AS (SELECT DISTINCT * FROM accounts),

@@ -356,7 +356,7 @@ def total_charges_median_approx(spark: SparkSession, data_dir: str, rank_error:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 EXPLORATION_CTE_SQL = CURRENT_CUSTOMERS_CTE_SQL + """,
 parsed AS (SELECT *, CASE WHEN isnan(TRY_CAST(trim(TotalCharges, ' ') AS DOUBLE)) THEN NULL

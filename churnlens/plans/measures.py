@@ -321,7 +321,7 @@ measures_risk = _query(measures_risk_of)
 measures_captions = _query(measures_captions_of)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 
 def _rate_sql(cond: str = "TRUE", scope: str = "star") -> str:

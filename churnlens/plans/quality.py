@@ -135,7 +135,7 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return foreign_key_orphans_of(star_of(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 
 def _column_rules_sql() -> str:

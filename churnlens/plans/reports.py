@@ -374,7 +374,7 @@ def role_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return role_view_kpis_of(star_of(spark, data_dir), grants)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _S = "WITH " + STAR_CTE_SQL
 _RATE = "count_if(churn_flag = 1) / count(*)"

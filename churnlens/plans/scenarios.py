@@ -49,7 +49,7 @@ def conversion_revenue_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_revenue_saved_of(star_of(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 CHURN_REDUCTION_SAVINGS_SQL = "WITH " + STAR_CTE_SQL + """
 SELECT 0.10::DOUBLE AS reduction_rate, sum(monthly_charges) FILTER (churn_flag = 1)::DOUBLE * 0.10 AS monthly_saving FROM star"""

@@ -103,7 +103,7 @@ def quarantine_of(screened: DataFrame) -> DataFrame:
 
 
 def screened_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's current version and acceptance verdict, as written by the session's load."""
+    """Every customer's current version and acceptance decision, as written by the session's load."""
     return warehouse(spark, data_dir).screened
 
 
@@ -406,7 +406,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return primary_key_profile(read_extracts(spark, extracts_path(data_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Independent statements of what the queries above return, over the raw tables
 # registered as views under their own names.  Tests compare each query with them.
 

@@ -1,4 +1,4 @@
-"""Surrogate keys and filter-override measures against brute-force references."""
+"""Surrogate keys and filter-override measures against brute-force results."""
 
 import random
 
