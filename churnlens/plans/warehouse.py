@@ -18,6 +18,7 @@ The load runs as a few Spark jobs:
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -326,15 +327,21 @@ def table_counts(star: Star) -> DataFrame:
 
 
 _LOADED: dict[tuple[str, str], LoadReport] = {}
+_LOADING = threading.Lock()
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> LoadReport:
-    """The full load of ``data_dir``'s extracts, run once per Spark application and reused."""
+    """The full load of ``data_dir``'s extracts, run once per Spark application and reused.
+
+    Queries over the star share this load, as they would share a published
+    warehouse.  A changed input needs a new application or :func:`full_load`.
+    """
     key = (application_id(spark), data_dir.rstrip("/"))
-    if key not in _LOADED:
-        extracts = read_extracts(spark, extracts_path(data_dir))
-        _LOADED[key] = full_load(spark, extracts, run_dir(spark, "warehouse"))
-    return _LOADED[key]
+    with _LOADING:
+        if key not in _LOADED:
+            extracts = read_extracts(spark, extracts_path(data_dir))
+            _LOADED[key] = full_load(spark, extracts, run_dir(spark, "warehouse"))
+        return _LOADED[key]
 
 
 def star_of(spark: SparkSession, data_dir: str) -> Star:

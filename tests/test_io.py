@@ -2,6 +2,7 @@
 
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def test_fact_layout_round_trip_and_partition_pruning(spark, small_dir):
     assert back.schema == FACT_SCHEMA
     assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
     plan = back.where("churn_flag = 1 AND revenue_segment = 'High'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(churn_flag" in plan or "PartitionFilters: [" in plan and "churn_flag" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*churn_flag[^\]]*revenue_segment", plan)
 
 
 def test_export_csv_round_trip(spark, small_dir):
