@@ -15,8 +15,8 @@ Evaluation, for ``by`` groupings and ``filters`` slicers:
    slicers on other columns, are grouped by the ``by`` columns not overridden,
    and the parts are conditional sums over them.
 3. Those results are joined back to the base groups null-safely (or, when no
-   grouping column remains, to every group as one broadcast row), and the
-   measure formulas run last.
+   grouping column remains, attached to every group as a scalar subquery), and
+   the measure formulas run last.
 
 Output rows are the groups that have input rows under all slicers; with no
 ``by`` there is always exactly one row.
@@ -70,7 +70,9 @@ def _cube_columns(p: Part) -> str:
 
 def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     if not on:
-        return left.crossJoin(F.broadcast(right))
+        # One row: attach its columns as a single scalar subquery.
+        one = right.select(F.struct(*right.columns)).scalar()
+        return left.select("*", *[one[c].alias(c) for c in right.columns])
     renamed = right.select(*[F.col(c).alias(f"_j_{c}") if c in on else F.col(c) for c in right.columns])
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_j_{c}"]) for c in on])
     return left.join(renamed, cond, "left").drop(*[f"_j_{c}" for c in on])

@@ -154,23 +154,24 @@ def churn_health_of(kpis: DataFrame, cuts: tuple[float, float] = (20, 30)) -> Da
     )
 
 
-def _leader(dense: DataFrame, name: str) -> DataFrame:
-    """The domain value with the highest rate; ties go to the earlier value.  One row."""
-    best = F.max_by(F.struct(F.col(name), F.col("churn_rate_pct")), F.struct(F.col("churn_rate_pct"), -F.col(f"{name}_ordinal")))
-    return dense.agg(best.alias("b")).select(F.col(f"b.{name}").alias(f"top_{name}"), F.col("b.churn_rate_pct").alias(f"top_{name}_rate"))
+def _leader(dense: DataFrame, name: str) -> Column:
+    """Scalar ``struct(value, rate)`` of the domain value with the highest rate; ties go to the earlier value."""
+    best = F.max_by(F.struct(F.col(name).alias("value"), F.col("churn_rate_pct").alias("rate")),
+                    F.struct(F.col("churn_rate_pct"), -F.col(f"{name}_ordinal")))
+    return dense.agg(best).scalar()
 
 
 def auto_insight_of(summary: DataFrame, kpis: DataFrame) -> DataFrame:
     seg = _leader(segment_churn_rate_of(summary), "segment")
     con = _leader(_dense(summary, "contract", CONTRACTS).select("contract", "contract_ordinal", _rate_pct().alias("churn_rate_pct")), "contract")
-    joined = kpis.crossJoin(seg).crossJoin(con)
+    joined = kpis
     text = F.format_string(
         "Highest segment risk: %s (%s%%). Highest contract risk: %s (%s%%). Current filtered churn is %s%% across %s "
         "customers, with $%s at-risk MRR requiring proactive retention.",
-        F.col("top_segment"),
-        F.format_string("%.1f", F.col("top_segment_rate")),
-        F.col("top_contract"),
-        F.format_string("%.1f", F.col("top_contract_rate")),
+        seg["value"],
+        F.format_string("%.1f", seg["rate"]),
+        con["value"],
+        F.format_string("%.1f", con["rate"]),
         F.format_string("%.1f", F.col("churn_rate_pct")),
         F.format_number(F.col("customers"), 0),
         F.format_number(F.col("at_risk_mrr"), 0),
@@ -256,10 +257,9 @@ def dashboard_slice_cube_of(scored: DataFrame, high_risk: int = HIGH_RISK_SCORE)
 
 def recoverable_mrr_of(kpis: DataFrame, max_reduction: int = 40) -> DataFrame:
     """Recoverable high-risk MRR for each whole-percent churn reduction from 0 to ``max_reduction``."""
+    at_risk = kpis.select("at_risk_mrr").scalar()
     steps = kpis.sparkSession.range(0, max_reduction + 1).select(F.col("id").cast("int").alias("reduction_pct"))
-    return steps.crossJoin(F.broadcast(kpis.select("at_risk_mrr"))).select(
-        "reduction_pct", (F.col("at_risk_mrr") * F.col("reduction_pct") / F.lit(100.0)).alias("recoverable_mrr")
-    )
+    return steps.select("reduction_pct", (at_risk * F.col("reduction_pct") / F.lit(100.0)).alias("recoverable_mrr"))
 
 
 def export_dashboard(scored: DataFrame, target: str, **slicers) -> DataFrame:

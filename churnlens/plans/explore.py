@@ -3,8 +3,8 @@
 The exploration table is the current customer records (no acceptance rule)
 with total charges parsed as numbers, missing ones imputed by the exact median,
 a churn flag and right-closed tenure bins.  Every chart dataset is one
-aggregation over it; the median and the per-class histogram ranges are
-one-row (or one-row-per-class) aggregates attached by broadcast.
+aggregation over it; the median is a scalar subquery and the per-class
+histogram ranges a one-row-per-class aggregate joined by broadcast.
 """
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ def exploration_table(current: DataFrame, approx_error: float | None = None) ->
         middle = F.median("_tc")
     else:
         middle = F.percentile_approx("_tc", 0.5, int(1.0 / approx_error) + 1)
-    median = parsed.agg(middle.cast("double").alias("_median"))
-    return parsed.crossJoin(F.broadcast(median)).select(
+    median = parsed.agg(middle.cast("double")).scalar()
+    return parsed.select(
         *EXPORT_COLUMNS,
-        F.coalesce(F.col("_tc"), F.col("_median")).alias("total_charges_num"),
+        F.coalesce(F.col("_tc"), median).alias("total_charges_num"),
         F.when(F.col("Churn") == "Yes", 1).otherwise(0).alias("churn_flag"),
         C.tenure_bin("tenure").alias("tenure_bin"),
         C.tenure_bin_ordinal("tenure").alias("bin_ordinal"),

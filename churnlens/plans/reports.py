@@ -76,7 +76,7 @@ def role_view(star: Star, grants: DataFrame, role: str) -> Star:
     )
     allowed = F.broadcast(mine.where(F.col("allowed_value").isNotNull()).select("attribute", F.col("allowed_value").alias("value")))
     met = pairs.join(allowed, ["attribute", "value"]).groupBy("customer_id").agg(F.count_distinct("attribute").alias("_met"))
-    visible = met.crossJoin(F.broadcast(needed.agg(F.count(F.lit(1)).alias("_needed")))).where(F.col("_met") == F.col("_needed"))
+    visible = met.where(F.col("_met") == needed.agg(F.count(F.lit(1))).scalar())
     return star.restrict(star.fact.join(visible.select("customer_id"), "customer_id", "left_semi"))
 
 

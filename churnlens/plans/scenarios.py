@@ -1,7 +1,7 @@
 """What-if tables: one row per scenario parameter value.
 
-Each aggregates the star once to a single row of inputs and attaches them to
-the generated parameter steps; the steps table has one row per value.
+Each aggregates the star once to a single row of inputs, used as a scalar
+subquery over the generated parameter steps (one row per value).
 """
 
 from __future__ import annotations
@@ -15,11 +15,9 @@ from churnlens.plans.warehouse import STAR_CTE_SQL, Star, star_of
 
 def churn_reduction_savings_of(star: Star, rates: tuple[float, ...] = (0.10,)) -> DataFrame:
     """Monthly revenue saved if churn falls by each fraction: revenue at risk × reduction."""
-    risk = star.fact.agg(F.sum(F.when(F.col("churn_flag") == 1, F.col("monthly_charges"))).alias("at_risk"))
+    at_risk = star.fact.agg(F.sum(F.when(F.col("churn_flag") == 1, F.col("monthly_charges")))).scalar()
     steps = star.fact.sparkSession.range(1).select(F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("reduction_rate"))
-    return steps.crossJoin(F.broadcast(risk)).select(
-        "reduction_rate", (F.col("at_risk").cast("double") * F.col("reduction_rate")).alias("monthly_saving")
-    )
+    return steps.select("reduction_rate", (at_risk.cast("double") * F.col("reduction_rate")).alias("monthly_saving"))
 
 
 def conversion_revenue_saved_of(star: Star, max_pct: int = 50, filters=None) -> DataFrame:
@@ -29,14 +27,15 @@ def conversion_revenue_saved_of(star: Star, max_pct: int = 50, filters=None) ->
     rate, replace any contract-type slicer or grouping.
     """
     inputs = evaluate_measures(star, ["month_to_month_revenue_at_risk", "churn_rate_one_year"], (), filters)
+    one = inputs.select(F.struct("month_to_month_revenue_at_risk", "churn_rate_one_year")).scalar()
     steps = star.fact.sparkSession.range(0, max_pct + 1).select(F.col("id").cast("int").alias("conversion_pct"))
-    return steps.crossJoin(F.broadcast(inputs)).select(
+    return steps.select(
         "conversion_pct",
         (
-            F.col("month_to_month_revenue_at_risk").cast("double")
+            one["month_to_month_revenue_at_risk"].cast("double")
             * F.col("conversion_pct")
             / F.lit(100.0)
-            * (F.lit(1.0) - F.col("churn_rate_one_year"))
+            * (F.lit(1.0) - one["churn_rate_one_year"])
         ).alias("revenue_saved"),
     )
 

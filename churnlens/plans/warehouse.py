@@ -522,14 +522,11 @@ GROUP BY d.customerID, r.n_rows HAVING count(*) > 1"""
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected customers per reason, with their share of all distinct customers, largest first."""
     report = warehouse(spark, data_dir)
-    total = report.screened.agg(F.count(F.lit(1)).alias("_all"))
+    total = report.screened.agg(F.count(F.lit(1))).scalar()
     per = report.quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("customers"), F.sum("rows").alias("landed_rows"))
-    return (
-        per.crossJoin(F.broadcast(total))
-        .select("reason", F.col("customers").cast("long"), F.col("landed_rows").cast("long"),
-                (F.col("customers") / F.col("_all")).alias("share"))
-        .orderBy(F.desc("customers"), "reason")
-    )
+    return per.select(
+        "reason", F.col("customers").cast("long"), F.col("landed_rows").cast("long"), (F.col("customers") / total).alias("share")
+    ).orderBy(F.desc("customers"), "reason")
 
 
 QUARANTINE_SUMMARY_SQL = "WITH " + SCREENED_CTE_SQL + """
