@@ -271,7 +271,13 @@ def export_dashboard(scored: DataFrame, target: str, **slicers) -> DataFrame:
     spark = scored.sparkSession
     root = target.rstrip("/")
     sliced = slice_accounts(scored, **slicers).select(*ACCOUNT_COLUMNS, "riskScore", "riskBand")
-    sliced.write.mode("overwrite").option("header", True).csv(f"{root}/accounts_export")
+    (
+        sliced.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{root}/accounts_export")
+    )
     slice_summary(sliced).write.mode("overwrite").parquet(f"{root}/_slice_summary")
     summary = spark.read.parquet(f"{root}/_slice_summary")
     kpis = account_kpis_of(scored, **slicers)

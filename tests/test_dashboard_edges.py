@@ -66,3 +66,17 @@ def test_slice_cube_all_row_equals_kpis(spark):
     row = cube.where((F.col("segment") == "All") & (F.col("contract") == "All") & (F.col("region") == "All") & (F.col("band") == "All")).first()
     k = D.account_kpis_of(_scored(spark)).first()
     assert (row.customers, row.churned, row.total_mrr) == (k.customers, k.churned, k.total_mrr)
+
+
+def test_export_file_keeps_text_exactly(spark):
+    from churnlens.session import run_dir
+
+    target = run_dir(spark, "test-dashboard")
+    rows = D.export_dashboard(_scored(spark), target).collect()
+    assert len(rows) == 4
+    back = spark.read.option("header", True).csv(f"{target}/accounts_export")
+    assert back.columns == ["id", "month", "segment", "contract", "region", "tenure", "mrr", "churned", "riskScore", "riskBand"]
+    assert back.count() == 4
+    assert {r.segment for r in back.collect()} >= {"SMB", "smb"}
+    for name in ("account_kpis", "monthly_churn_trend", "cohort_table", "auto_insight", "risk_distribution"):
+        assert spark.read.parquet(f"{target}/{name}").count() >= 1
