@@ -315,9 +315,9 @@ def full_load(spark: SparkSession, extracts: DataFrame, target: str, strict: boo
     return LoadReport(star, screened, spark.read.parquet(f"{root}/load_quarantine"), counts, pk, fk)
 
 
-def read_star(spark: SparkSession, root: str) -> Star:
-    """Import the seven tables from files with their declared schema."""
-    return Star({t: read_table(spark, root, t) for t in STAR_TABLES}, root)
+def read_star(spark: SparkSession, root: str, fmt: str = "parquet") -> Star:
+    """Import the seven tables from files (parquet, orc or csv) with their declared schema."""
+    return Star({t: read_table(spark, root, t, fmt) for t in STAR_TABLES}, root)
 
 
 def table_counts(star: Star) -> DataFrame:

@@ -16,17 +16,28 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_table(df: DataFrame, root: str, table: str) -> str:
+def write_table(df: DataFrame, root: str, table: str, fmt: str = "parquet") -> str:
+    """Write one star table under ``root/<table>`` in ``fmt`` (parquet, orc or csv), replacing it."""
     path = f"{root.rstrip('/')}/{table}"
-    conform(df, table).write.mode("overwrite").parquet(path)
+    writer = conform(df, table).write.mode("overwrite")
+    if fmt == "csv":
+        writer = writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.format(fmt).save(path)
     return path
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one star table with its declared schema; a missing table is an error."""
     path = f"{root.rstrip('/')}/{table}"
-    df = spark.read.parquet(path)
-    return conform(df, table)
+    if fmt == "csv":
+        return spark.read.schema(TABLE_SCHEMAS[table]).option("header", True).option("mode", "FAILFAST").csv(path)
+    return conform(spark.read.format(fmt).load(path), table)
+
+
+def write_star_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> None:
+    """Write all seven tables, dimensions first, so a reader never sees a fact without its dimensions."""
+    for table in [t for t in STAR_TABLES if t != "fact_customer_churn"] + ["fact_customer_churn"]:
+        write_table(tables[table], root, table, fmt)
 
 
 def write_fact_layout(
@@ -56,4 +67,4 @@ def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), "fact_customer_churn")
 
 
-__all__ = ["conform", "write_table", "read_table", "write_fact_layout", "read_fact_layout", "STAR_TABLES", "DIM_SCHEMAS"]
+__all__ = ["conform", "write_table", "read_table", "write_star_tables", "write_fact_layout", "read_fact_layout", "STAR_TABLES", "DIM_SCHEMAS"]

@@ -4,6 +4,8 @@ import glob
 import os
 import re
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from churnlens.plans import explore
@@ -57,3 +59,20 @@ def test_summary_file_header_and_order(spark, small_dir):
     assert text[0] == ",Value" and len(text) == 13 and text[1].startswith("Total Customers,")
     for name in ("churn_value_distribution", "monthly_charge_histograms", "churn_correlations"):
         assert os.path.isdir(f"{target.replace('file:', '')}/{name}")
+
+
+@pytest.mark.parametrize("fmt", ["csv", "orc"])
+def test_star_round_trip_in_other_formats(spark, small_dir, fmt):
+    from churnlens.sources.star_io import write_star_tables
+
+    star = star_of(spark, small_dir)
+    root = run_dir(spark, f"test-star-{fmt}")
+    write_star_tables(star.tables, root, fmt)
+    again = read_star(spark, root, fmt)
+    for t in STAR_TABLES:
+        assert again.tables[t].schema == TABLE_SCHEMAS[t]
+        a, b = again.tables[t], star.tables[t]
+        if fmt == "csv":
+            strings = [f.name for f in TABLE_SCHEMAS[t].fields if f.dataType.typeName() == "string"]
+            b = b.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in strings else F.col(c) for c in b.columns])
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
