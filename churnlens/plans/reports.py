@@ -497,44 +497,44 @@ FROM roles r LEFT JOIN vis v USING (role) GROUP BY r.role"""
 # ---------------------------------------------------------------- the full report refresh
 
 
-def report_datasets(star: Star) -> dict[str, DataFrame]:
-    """Every visual's dataset and the measure catalogue, by report page."""
+def report_datasets(star: Star) -> dict:
+    """Builders of every visual's dataset and of the measure catalogue, by report page."""
     from churnlens.plans import measures as M
     from churnlens.plans.scenarios import churn_reduction_savings_of, conversion_revenue_saved_of
 
     return {
-        "overview/overview_cards": overview_cards_of(star),
-        "overview/contract_risk_share": contract_risk_share_of(star),
-        "overview/retained_vs_churned": retained_vs_churned_of(star),
-        "overview/tenure_rate_curve": tenure_rate_curve_of(star),
-        "revenue/revenue_segment_pivot": revenue_segment_pivot_of(star),
-        "revenue/top_churners_report": top_churners_report_of(star),
-        "revenue/payment_revenue_at_risk": payment_revenue_at_risk_of(star),
-        "revenue/arpu_comparison": arpu_comparison_of(star),
-        "revenue/clv_histogram": clv_histogram_of(star),
-        "drivers/churn_heatmap": churn_heatmap_of(star),
-        "drivers/payment_retained_vs_churned": payment_retained_vs_churned_of(star),
-        "drivers/addon_impact": addon_impact_of(star),
-        "drivers/senior_comparison": senior_comparison_of(star),
-        "drivers/paperless_impact": paperless_impact_of(star),
-        "drivers/driver_comparison": driver_comparison_of(star),
-        "segments/risk_score_matrix": risk_score_matrix_of(star),
-        "segments/contract_payment_profile": contract_payment_profile_of(star),
-        "segments/tenure_funnel": tenure_funnel_of(star),
-        "segments/autopay_comparison": autopay_comparison_of(star),
-        "actions/churn_reduction_savings": churn_reduction_savings_of(star),
-        "actions/conversion_revenue_saved": conversion_revenue_saved_of(star),
-        "actions/priority_segments": priority_segments_of(star),
-        "measures/core": M.measures_core_of(star),
-        "measures/revenue": M.measures_revenue_of(star),
-        "measures/tenure": M.measures_tenure_of(star),
-        "measures/contract": M.measures_contract_of(star),
-        "measures/payment": M.measures_payment_of(star),
-        "measures/internet": M.measures_internet_of(star),
-        "measures/senior": M.measures_senior_of(star),
-        "measures/vs_overall": M.measures_vs_overall_of(star),
-        "measures/risk": M.measures_risk_of(star),
-        "measures/captions": M.measures_captions_of(star),
+        "overview/overview_cards": lambda: overview_cards_of(star),
+        "overview/contract_risk_share": lambda: contract_risk_share_of(star),
+        "overview/retained_vs_churned": lambda: retained_vs_churned_of(star),
+        "overview/tenure_rate_curve": lambda: tenure_rate_curve_of(star),
+        "revenue/revenue_segment_pivot": lambda: revenue_segment_pivot_of(star),
+        "revenue/top_churners_report": lambda: top_churners_report_of(star),
+        "revenue/payment_revenue_at_risk": lambda: payment_revenue_at_risk_of(star),
+        "revenue/arpu_comparison": lambda: arpu_comparison_of(star),
+        "revenue/clv_histogram": lambda: clv_histogram_of(star),
+        "drivers/churn_heatmap": lambda: churn_heatmap_of(star),
+        "drivers/payment_retained_vs_churned": lambda: payment_retained_vs_churned_of(star),
+        "drivers/addon_impact": lambda: addon_impact_of(star),
+        "drivers/senior_comparison": lambda: senior_comparison_of(star),
+        "drivers/paperless_impact": lambda: paperless_impact_of(star),
+        "drivers/driver_comparison": lambda: driver_comparison_of(star),
+        "segments/risk_score_matrix": lambda: risk_score_matrix_of(star),
+        "segments/contract_payment_profile": lambda: contract_payment_profile_of(star),
+        "segments/tenure_funnel": lambda: tenure_funnel_of(star),
+        "segments/autopay_comparison": lambda: autopay_comparison_of(star),
+        "actions/churn_reduction_savings": lambda: churn_reduction_savings_of(star),
+        "actions/conversion_revenue_saved": lambda: conversion_revenue_saved_of(star),
+        "actions/priority_segments": lambda: priority_segments_of(star),
+        "measures/core": lambda: M.measures_core_of(star),
+        "measures/revenue": lambda: M.measures_revenue_of(star),
+        "measures/tenure": lambda: M.measures_tenure_of(star),
+        "measures/contract": lambda: M.measures_contract_of(star),
+        "measures/payment": lambda: M.measures_payment_of(star),
+        "measures/internet": lambda: M.measures_internet_of(star),
+        "measures/senior": lambda: M.measures_senior_of(star),
+        "measures/vs_overall": lambda: M.measures_vs_overall_of(star),
+        "measures/risk": lambda: M.measures_risk_of(star),
+        "measures/captions": lambda: M.measures_captions_of(star),
     }
 
 

@@ -8,9 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 
-def write_parquet_tables(tables: Mapping[str, DataFrame], root: str, files_per_table: int | None = 1, workers: int = 8) -> None:
+def write_parquet_tables(
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]], root: str, files_per_table: int | None = 1, workers: int = 8
+) -> None:
     """Write each DataFrame to ``root/<name>`` (Parquet, overwrite), as concurrent Spark jobs.
 
+    A value may also be a function returning the DataFrame; it is then built in
+    the writing thread, so eager steps of building it (such as a checkpoint)
+    overlap with the other writes too.
+
     The jobs are independent, so submitting them from a few driver threads lets
     Spark's scheduler interleave their tasks instead of running small jobs one
     after another.  ``files_per_table`` coalesces small results into that many
@@ -19,6 +25,8 @@ def write_parquet_tables(tables: Mapping[str, DataFrame], root: str, files_per_t
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
+        if callable(df):
+            df = df()
         out = df.coalesce(files_per_table) if files_per_table else df
         out.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
 

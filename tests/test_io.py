@@ -5,7 +5,6 @@ import os
 import re
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from churnlens.plans import explore
