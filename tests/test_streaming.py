@@ -41,3 +41,20 @@ def test_live_kpis_equal_the_batch_summary(spark, small_dir):
     _land(extracts, landing, 0, 20250701, "older_late")
     final = kpis_available(spark, landing, f"{root}/state", f"{root}/ckpt")
     assert_same(final, duck(small_dir), analytics.EXECUTIVE_KPIS_SQL)
+
+
+def test_replaying_an_epoch_changes_nothing(spark, small_dir):
+    from churnlens.streaming.ingest import append_new_rows, read_staging
+    from churnlens.streaming.kpis import current_kpis, fold_batch
+
+    extracts = read_extracts(spark, extracts_path(small_dir))
+    early = extracts.where(F.col("batch_id") < 20250701)
+    late = extracts.where(F.col("batch_id") >= 20250601)  # overlaps the first part on purpose
+    root = run_dir(spark, "test-replay")
+    ingest, fold = append_new_rows(f"{root}/staging"), fold_batch(f"{root}/kpis")
+    for epoch, part in ((0, early), (1, late), (1, late), (0, early)):
+        ingest(part, epoch)
+    assert read_staging(spark, f"{root}/staging").count() == extracts.distinct().count()
+    for epoch, part in ((0, early), (1, late), (1, late)):
+        fold(part, epoch)
+    assert_same(current_kpis(spark, f"{root}/kpis"), duck(small_dir), analytics.EXECUTIVE_KPIS_SQL)
