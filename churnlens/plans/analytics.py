@@ -48,7 +48,9 @@ def executive_kpis_of(star: Star) -> DataFrame:
 
 
 def executive_kpis_of_fact(fact: DataFrame) -> DataFrame:
-    """The one-row executive summary of any frame with ``monthly_charges``, ``churn_flag`` and ``clv_score``."""
+    """The one-row executive summary of any frame with ``monthly_charges``, ``churn_flag`` and
+    ``clv_score``.
+    """
     mc, clv = F.col("monthly_charges"), F.col("clv_score")
     agg = fact.agg(
         F.count(F.lit(1)).alias("_n"),
@@ -248,46 +250,65 @@ def publish_analytics(star: Star, target: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row executive summary: customers, churners, churn rate, monthly and annual revenue at risk,
+    churned and retained ARPU, churned lifetime value.
+    """
     return executive_kpis_of(star_of(spark, data_dir))
 
 
 def churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and monthly revenue at risk per contract type and its risk level, highest rate first."""
     return churn_by_contract_of(star_of(spark, data_dir))
 
 
 def churn_by_internet_addons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 internet service, online security and tech support combinations with the highest churn rate."""
     return churn_by_internet_addons_of(star_of(spark, data_dir))
 
 
 def churn_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and average monthly charge per payment method with its auto-pay flag, highest rate first."""
     return churn_by_payment_of(star_of(spark, data_dir))
 
 
 def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate, ARPU and revenue at risk per tenure band, in tenure order."""
     return churn_by_tenure_band_of(star_of(spark, data_dir))
 
 
 def revenue_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churn, total revenue and revenue at risk per revenue segment and contract risk,
+    alphabetically.
+    """
     return revenue_risk_matrix_of(star_of(spark, data_dir))
 
 
 def churn_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 gender, senior, partner and dependents combinations with the highest churn rate."""
     return churn_by_demographics_of(star_of(spark, data_dir))
 
 
 def high_value_churners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 churners with the highest monthly charges, with value, segment, contract, payment and
+    internet service.
+    """
     return high_value_churners_of(star_of(spark, data_dir))
 
 
 def rolling_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per tenure month with the mean churned count of that month and the two observed months
+    before it.
+    """
     return rolling_churn_trend_of(star_of(spark, data_dir))
 
 
 def churn_by_protection_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn and average charge of internet customers by protection tier (none, partial, full)."""
     return churn_by_protection_tier_of(star_of(spark, data_dir))
 
 
 def churn_by_tenure_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate, ARPU and revenue at risk per tenure year."""
     return churn_by_tenure_year_of(star_of(spark, data_dir))
 
 

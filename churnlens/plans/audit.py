@@ -48,6 +48,7 @@ def batch_audit_of(extracts: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
 
 
 def extract_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed batch: rows, distinct rows, customers, late rows, blank and unparseable total charges."""
     return batch_audit_of(read_extracts(spark, extracts_path(data_dir)))
 
 
@@ -69,10 +70,12 @@ def quartile_cuts_of(fact: DataFrame, exact: bool = True, accuracy: int = 10_000
 
 
 def revenue_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartile cuts of the loaded customers' monthly charges."""
     return quartile_cuts_of(star_of(spark, data_dir).fact)
 
 
 def revenue_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartile cuts of monthly charges from a bounded-memory sketch (rank error below 1 percent)."""
     return quartile_cuts_of(star_of(spark, data_dir).fact, exact=False)
 
 

@@ -155,7 +155,9 @@ def churn_health_of(kpis: DataFrame, cuts: tuple[float, float] = (20, 30)) -> Da
 
 
 def _leader(dense: DataFrame, name: str) -> Column:
-    """Scalar ``struct(value, rate)`` of the domain value with the highest rate; ties go to the earlier value."""
+    """Scalar ``struct(value, rate)`` of the domain value with the highest rate; ties go to the earlier
+    value.
+    """
     best = F.max_by(F.struct(F.col(name).alias("value"), F.col("churn_rate_pct").alias("rate")),
                     F.struct(F.col("churn_rate_pct"), -F.col(f"{name}_ordinal")))
     return dense.agg(best).scalar()
@@ -309,6 +311,7 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score and band of every dashboard account (each id once)."""
     return _scored(spark, data_dir).select("id", "riskScore", "riskBand")
 
 
@@ -319,42 +322,56 @@ def account_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard headline of the default slice: accounts, churned, churn rate, high-risk and total MRR,
+    unsliced account count.
+    """
     return account_kpis_of(_scored(spark, data_dir))
 
 
 def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate of the default slice for each calendar month, zero for empty months."""
     return monthly_churn_trend_of(_summary(spark, data_dir))
 
 
 def monthly_at_risk_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-risk MRR of the default slice for each calendar month, zero-filled."""
     return monthly_at_risk_mrr_of(_summary(spark, data_dir))
 
 
 def contract_churn_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned accounts per contract type in the default slice, in domain order, zero-filled."""
     return contract_churn_mix_of(_summary(spark, data_dir))
 
 
 def segment_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per customer segment in the default slice, in domain order, zero where empty."""
     return segment_churn_rate_of(_summary(spark, data_dir))
 
 
 def region_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per sales region in the default slice, in domain order, zero where empty."""
     return region_churn_rate_of(_summary(spark, data_dir))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per risk band in the default slice, zero-filled."""
     return risk_distribution_of(_summary(spark, data_dir))
 
 
 def cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, churned, MRR and churn rate per observed segment and contract in the default slice."""
     return cohort_table_of(_summary(spark, data_dir))
 
 
 def churn_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default slice's churn rate labelled Healthy, Watchlist or Critical zone."""
     return churn_health_of(account_kpis(spark, data_dir))
 
 
 def auto_insight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-sentence insight on the default slice: riskiest segment and contract, churn, accounts and
+    at-risk MRR.
+    """
     return auto_insight_of(_summary(spark, data_dir), account_kpis(spark, data_dir))
 
 
@@ -374,14 +391,19 @@ def page_cohorts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_slice_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard headline for all 320 combinations of segment, contract, region and band slicer values."""
     return dashboard_slice_cube_of(_scored(spark, data_dir))
 
 
 def recoverable_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recoverable high-risk MRR for each churn reduction from 0 to 40 percent."""
     return recoverable_mrr_of(account_kpis(spark, data_dir))
 
 
 def account_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard refresh of the default slice: writes the account export file and every chart dataset;
+    returns the exported rows.
+    """
     return export_dashboard(_scored(spark, data_dir), run_dir(spark, "dashboard"))
 
 

@@ -299,55 +299,77 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eda_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration table: total charges parsed and imputed by the exact median, churn flag and
+    right-closed tenure bins.
+    """
     return eda_frame_of(_table(spark, data_dir))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, churn rate and monthly revenue at risk of the exploration table."""
     return dataset_profile_of(_table(spark, data_dir))
 
 
 def churn_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each raw churn label among current customers."""
     return value_distribution_of(current_customers(spark, data_dir))
 
 
 def rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned count, churn rate and total per contract value of the exploration table, lowest rate first."""
     return rate_by_category_of(_table(spark, data_dir))
 
 
 def revenue_at_risk_by_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churners' monthly charges by contract, by internet service and by payment method, each ascending."""
     return revenue_at_risk_by_segments_of(current_customers(spark, data_dir))
 
 
 def rate_by_tenure_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and customers per right-closed tenure bin of the exploration table."""
     return rate_by_tenure_bin_of(_table(spark, data_dir))
 
 
 def monthly_charge_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin monthly-charge histograms of churned and retained customers, each over its own range,
+    with class means.
+    """
     return histogram_by_class_of(current_customers(spark, data_dir))
 
 
 def churn_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of tenure, monthly charges, imputed total charges, churn flag and senior
+    flag (ten pairs).
+    """
     return correlations_of(_table(spark, data_dir))
 
 
 def payment_churn_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned and retained counts per payment method with the churn rate, highest first."""
     return churn_crosstab_of(current_customers(spark, data_dir))
 
 
 def internet_security_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate of internet customers per internet service and online security value (long form)."""
     return rate_pivot_of(_table(spark, data_dir))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve headline exploration metrics as numbers."""
     return summary_stats_of(_table(spark, data_dir))
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole exploration run: writes the eight chart datasets and the twelve-line summary file; returns
+    the summary lines.
+    """
     return eda_report_of(spark, current_customers(spark, data_dir), run_dir(spark, "eda"))
 
 
 def total_charges_median_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
-    """Approximate median of parsed total charges (rank error within ``rank_error`` × n) and how many are missing."""
+    """Approximate median of parsed total charges (rank error within ``rank_error`` × n) and how many
+    are missing.
+    """
     parsed = current_customers(spark, data_dir).select(C.coerce_number("TotalCharges").alias("v"))
     accuracy = int(1.0 / rank_error) * 4
     return parsed.agg(

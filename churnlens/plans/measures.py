@@ -211,38 +211,57 @@ SENIOR = ["senior_churn_rate", "non_senior_churn_rate", "senior_vs_nonsenior_gap
 
 
 def measures_core_of(star: Star) -> DataFrame:
+    """Core report measures over the whole star: customers, churned, churn rate and its text, retained,
+    retention rate.
+    """
     return evaluate_measures(star, CORE)
 
 
 def measures_revenue_of(star: Star) -> DataFrame:
+    """Revenue measures over the whole star: totals, at risk, retained, ARPU by outcome and their gap,
+    lifetime revenue and value.
+    """
     return evaluate_measures(star, REVENUE)
 
 
 def measures_tenure_of(star: Star) -> DataFrame:
+    """Average tenure overall, of churners and of retained customers."""
     return evaluate_measures(star, TENURE)
 
 
 def measures_contract_of(star: Star, filters=None) -> DataFrame:
+    """Contract-specific churn rates and month-to-month revenue at risk on each contract-type row; each
+    measure replaces the row's contract type with its own.
+    """
     return evaluate_measures(star, CONTRACT, ["contract_type"], filters)
 
 
 def measures_payment_of(star: Star, filters=None) -> DataFrame:
+    """Electronic-check, auto-pay and manual-pay churn rates and their gap on each payment-method row."""
     return evaluate_measures(star, PAYMENT, ["payment_method"], filters)
 
 
 def measures_internet_of(star: Star, filters=None) -> DataFrame:
+    """Fibre and DSL churn rates and gap, and churn without and with online security, on each internet-
+    service row.
+    """
     return evaluate_measures(star, INTERNET, ["internet_service"], filters)
 
 
 def measures_senior_of(star: Star, filters=None) -> DataFrame:
+    """Senior and non-senior churn rates and their gap on each gender row."""
     return evaluate_measures(star, SENIOR, ["gender"], filters)
 
 
 def measures_vs_overall_of(star: Star, filters=None) -> DataFrame:
+    """Each contract type's churn rate against the unfiltered overall rate, labelled above or below
+    average.
+    """
     return evaluate_measures(star, ["churn_rate", "churn_rate_vs_overall", "is_above_avg"], ["contract_type"], filters)
 
 
 def measures_risk_of(star: Star, filters=None) -> DataFrame:
+    """Risk label and share of all monthly revenue at risk per contract type and internet service."""
     return evaluate_measures(
         star, ["churn_rate", "churn_risk_score", "revenue_at_risk_share"], ["contract_type", "internet_service"], filters
     )
@@ -279,6 +298,7 @@ def selected_segment_title(star: Star, sliced: str | None, values) -> DataFrame:
 
 
 def measures_captions_of(star: Star, as_of: dt.date = dt.date(2026, 1, 15)) -> DataFrame:
+    """Report header captions (segment title and dated subtitle) under four slicer cases."""
     from functools import reduce
 
     rows = []

@@ -87,4 +87,5 @@ def holdout_quality(scores: DataFrame) -> DataFrame:
 
 
 def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of every loaded customer from a model trained outside the holdout."""
     return churn_propensity_scores_of(star_of(spark, data_dir))

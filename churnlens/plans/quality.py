@@ -124,12 +124,16 @@ def foreign_key_orphans_of(star) -> DataFrame:
 
 
 def column_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per declared row rule (not null, 0/1, known contract, width, precision) that current
+    records break.
+    """
     from churnlens.plans.warehouse import current_customers
 
     return column_rules_of(current_customers(spark, data_dir))
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact key values missing from their dimension in the loaded star; empty for a correct load."""
     from churnlens.plans.warehouse import star_of
 
     return foreign_key_orphans_of(star_of(spark, data_dir))

@@ -46,7 +46,9 @@ def slice_star(star: Star, selections: dict[str, list]) -> Star:
 
 
 def cohort_filter(name: str) -> Column:
-    """Named customer subsets: ``churned``, ``retained`` and ``has_internet`` (service present and not 'No')."""
+    """Named customer subsets: ``churned``, ``retained`` and ``has_internet`` (service present and not
+    'No').
+    """
     filters = {
         "churned": F.col("churn_flag") == 1,
         "retained": F.col("churn_flag") == 0,
@@ -85,6 +87,9 @@ def _in(*values) -> Predicate:
 
 
 def overview_cards_of(star: Star, gender: tuple = ("Female",)) -> DataFrame:
+    """Overview cards under the gender slicer Female: customers, formatted churn rate, monthly and
+    annual revenue at risk.
+    """
     sliced = slice_star(star, {"gender": list(gender)})
     agg = sliced.fact.agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(churned()).alias("_k"), F.sum(F.when(churned(), F.col("monthly_charges"))).alias("_r")
@@ -120,12 +125,14 @@ def at_risk() -> Column:
 
 
 def contract_risk_share_of(star: Star) -> DataFrame:
+    """Per contract type: churn rate, monthly revenue at risk and its share of all visible revenue at risk."""
     g = _grouped(star, ["contract_type"])
     total = F.sum("_r").over(Window.partitionBy())
     return g.select("contract_type", rate(), at_risk(), ratio(F.col("_r"), total).alias("share"))
 
 
 def retained_vs_churned_of(star: Star, by: str = "tenure_band") -> DataFrame:
+    """Retained and churned customers per tenure band."""
     g = _grouped(star, [by])
     return g.select(
         by, (F.col("_n") - F.col("_k")).cast("long").alias("total_retained"), F.col("_k").cast("long").alias("total_churned")
@@ -133,22 +140,27 @@ def retained_vs_churned_of(star: Star, by: str = "tenure_band") -> DataFrame:
 
 
 def payment_retained_vs_churned_of(star: Star) -> DataFrame:
+    """Retained and churned customers per payment method."""
     return retained_vs_churned_of(star, "payment_method")
 
 
 def tenure_rate_curve_of(star: Star) -> DataFrame:
+    """Churn rate per tenure month."""
     return _grouped(star, ["tenure_months"]).select("tenure_months", rate())
 
 
 def revenue_segment_pivot_of(star: Star) -> DataFrame:
+    """Monthly revenue at risk and churn rate per revenue segment and contract risk (long form)."""
     return _grouped(star, ["revenue_segment", "contract_risk"]).select("revenue_segment", "contract_risk", at_risk(), rate())
 
 
 def payment_revenue_at_risk_of(star: Star) -> DataFrame:
+    """Monthly revenue at risk per payment method."""
     return _grouped(star, ["payment_method"]).select("payment_method", at_risk())
 
 
 def arpu_comparison_of(star: Star) -> DataFrame:
+    """Average monthly charge of churned and of retained customers, as two rows."""
     m = evaluate_measures(star, ["avg_arpu_churned", "avg_arpu_retained"])
     return m.select(
         F.inline(
@@ -173,20 +185,24 @@ def clv_histogram_of(star: Star, width: int = 500) -> DataFrame:
 
 
 def churn_heatmap_of(star: Star) -> DataFrame:
+    """Churn rate per internet service and contract type cell."""
     return _grouped(star, ["internet_service", "contract_type"]).select("internet_service", "contract_type", rate())
 
 
 def addon_impact_of(star: Star, addon: str = "online_security") -> DataFrame:
+    """Churn rate of internet customers per online security value."""
     g = _grouped(star, [addon, "internet_service"])
     g = g.where(F.col("internet_service") != "No").groupBy(addon).agg(F.sum("_n").alias("_n"), F.sum("_k").alias("_k"))
     return g.select(addon, F.col("_n").cast("long").alias("customers"), rate())
 
 
 def senior_comparison_of(star: Star) -> DataFrame:
+    """Churn rate and monthly revenue at risk for senior and non-senior customers."""
     return _grouped(star, ["senior_citizen"]).select("senior_citizen", rate(), at_risk())
 
 
 def paperless_impact_of(star: Star) -> DataFrame:
+    """Customers, churn rate and revenue at risk by paperless billing."""
     return _grouped(star, ["paperless_billing"]).select(
         "paperless_billing", F.col("_n").cast("long").alias("total_customers"), rate(), at_risk()
     )
@@ -200,21 +216,25 @@ ALL_ATTRIBUTES = [
 
 
 def risk_score_matrix_of(star: Star, by: list[str] | None = None) -> DataFrame:
+    """Risk label and share of all revenue at risk for every combination of all dimension attributes."""
     by = by or ALL_ATTRIBUTES
     m = evaluate_measures(star, ["total_customers", "churn_rate", "churn_risk_score", "revenue_at_risk_share"], by)
     return m.withColumnRenamed("total_customers", "customers")
 
 
 def contract_payment_profile_of(star: Star) -> DataFrame:
+    """Average tenure, churn rate and revenue at risk per contract type and payment method."""
     g = _grouped(star, ["contract_type", "payment_method"])
     return g.select("contract_type", "payment_method", ratio("_ts", "_tn").alias("avg_tenure_months"), rate(), at_risk())
 
 
 def tenure_funnel_of(star: Star) -> DataFrame:
+    """Churned customers per tenure band (not cumulative)."""
     return _grouped(star, ["tenure_band"]).select("tenure_band", F.col("_k").cast("long").alias("total_churned"))
 
 
 def autopay_comparison_of(star: Star) -> DataFrame:
+    """Auto-pay and manual-pay churn rates side by side."""
     return evaluate_measures(star, ["auto_pay_churn_rate", "manual_pay_churn_rate"])
 
 
@@ -256,6 +276,7 @@ def driver_comparison_of(star: Star) -> DataFrame:
 
 
 def top_churners_report_of(star: Star, k: int = 20, internet_service: tuple = ("Fiber optic",)) -> DataFrame:
+    """The 20 fibre-optic churners with the highest monthly charges, five report columns."""
     sliced = slice_star(star, {"internet_service": list(internet_service)})
     churners = sliced.restrict(sliced.fact.where(churned()))
     return (
@@ -281,6 +302,7 @@ def star_slice_of(
     gender: tuple = ("Female",),
     internet_service: tuple = ("Fiber optic", "DSL"),
 ) -> DataFrame:
+    """Fact rows under report slicers on contract type, gender and internet service."""
     sliced = slice_star(
         star, {"contract_type": list(contract_type), "gender": list(gender), "internet_service": list(internet_service)}
     )
@@ -368,6 +390,7 @@ star_slice = _query(star_slice_of)
 
 
 def role_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn KPIs per reporting role under its row grants on gender and contract type."""
     from churnlens.sources.extracts import read_access_grants
 
     grants = read_access_grants(spark, f"{data_dir.rstrip('/')}/access_grants.parquet")
@@ -539,7 +562,9 @@ def report_datasets(star: Star) -> dict:
 
 
 def refresh_report(star: Star, target: str) -> DataFrame:
-    """Write every dataset under ``target`` and return ``(dataset, rows)`` read back from the written files."""
+    """Write every dataset under ``target`` and return ``(dataset, rows)`` read back from the written
+    files.
+    """
     from churnlens.sources.publish import write_parquet_tables
 
     spark = star.fact.sparkSession

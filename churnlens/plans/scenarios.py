@@ -41,10 +41,12 @@ def conversion_revenue_saved_of(star: Star, max_pct: int = 50, filters=None) ->
 
 
 def churn_reduction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue saved if churn fell by 10 percent."""
     return churn_reduction_savings_of(star_of(spark, data_dir))
 
 
 def conversion_revenue_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue saved by converting 0 to 50 percent of month-to-month customers to one-year contracts."""
     return conversion_revenue_saved_of(star_of(spark, data_dir))
 
 

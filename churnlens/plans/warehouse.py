@@ -79,7 +79,9 @@ def rejection_reason(conflicting: Column) -> Column:
 
 
 def screen_state(state: DataFrame) -> DataFrame:
-    """Every distinct customer: current columns, ``rows``, ``conflicting`` and ``reason`` (null if accepted)."""
+    """Every distinct customer: current columns, ``rows``, ``conflicting`` and ``reason`` (null if
+    accepted).
+    """
     resolved = resolve_versions(state, "customerID").select("conflicting", "rows", "current.*")
     return resolved.withColumn("reason", rejection_reason(F.col("conflicting")))
 
@@ -138,6 +140,9 @@ def features_of(current: DataFrame) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned and derived warehouse columns per current customer: charges, churn flag, contract risk,
+    auto-pay, tenure band and year, revenue segment, lifetime value, annual revenue.
+    """
     return features_of(current_customers(spark, data_dir))
 
 
@@ -375,6 +380,7 @@ dim_date_build = _dimension_query("dim_date")
 
 
 def load_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the seven star tables written by the session's load."""
     return warehouse(spark, data_dir).counts
 
 
@@ -410,6 +416,9 @@ def primary_key_profile(extracts: DataFrame) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids carried by more than one distinct raw record, with row, distinct-row and version
+    counts and whether the newest versions conflict.
+    """
     return primary_key_profile(read_extracts(spark, extracts_path(data_dir)))
 
 
