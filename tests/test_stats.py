@@ -1,6 +1,5 @@
 """Histograms, correlations and approximate order statistics."""
 
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
