@@ -1,6 +1,5 @@
 """Histograms, correlations and approximate order statistics."""
 
-
 from pyspark.sql import functions as F
 
 from churnlens.plans import audit, explore
