@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 
 def write_parquet_tables(
-    tables: Mapping[str, DataFrame | Callable[[], DataFrame]], root: str, files_per_table: int | None = 1, workers: int = 8
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]], root: str, files_per_table: int | None = None, workers: int = 8
 ) -> None:
     """Write each DataFrame to ``root/<name>`` (Parquet, overwrite), as concurrent Spark jobs.
 
@@ -19,8 +19,10 @@ def write_parquet_tables(
 
     The jobs are independent, so submitting them from a few driver threads lets
     Spark's scheduler interleave their tasks instead of running small jobs one
-    after another.  ``files_per_table`` coalesces small results into that many
-    files; pass None to keep the natural partitioning.
+    after another.  By default each result keeps its own partitioning (adaptive
+    execution already merges small shuffle partitions), so a large result is
+    never funnelled through one task; ``files_per_table`` caps the file count
+    for results known to be small.
     """
 
     def write(item: tuple[str, DataFrame]) -> None:
