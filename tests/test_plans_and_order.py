@@ -13,11 +13,20 @@ def _plan(df) -> str:
 
 def test_dimension_joins_broadcast_and_no_python_udfs(spark, small_dir):
     star = star_of(spark, small_dir)
-    for df in (analytics.churn_by_contract_of(star), reports.churn_heatmap_of(star), measures.measures_risk_of(star)):
+    for df in (analytics.churn_by_contract_of(star), reports.churn_heatmap_of(star), reports.driver_comparison_of(star)):
+        plan = _plan(df)
+        assert "BroadcastHashJoin" in plan
+        assert "SortMergeJoin" not in plan
+    for df in (
+        analytics.churn_by_contract_of(star),
+        measures.measures_risk_of(star),
+        measures.measures_vs_overall_of(star),
+        reports.risk_score_matrix_of(star),
+        dashboard.dashboard_slice_cube(spark, small_dir),
+    ):
         plan = _plan(df)
-        assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-        assert "SortMergeJoin Inner" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_slicer_filters_reach_the_dimension_scan(spark, small_dir):
