@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import cleaning as C
-from churnlens.plans.warehouse import STAR_CTE_SQL, extracts_path, star_of
+from churnlens.plans.warehouse import CURRENT_CUSTOMERS_CTE_SQL, STAR_CTE_SQL, extracts_path, star_of
 from churnlens.schemas import EXTRACT_COLUMNS
 from churnlens.sources.extracts import read_extracts
 
@@ -94,3 +94,46 @@ FROM d GROUP BY batch_id"""
 REVENUE_QUARTILES_SQL = "WITH " + STAR_CTE_SQL + """,
 c AS (SELECT quantile_cont(monthly_charges::DOUBLE, [0.25, 0.5, 0.75]) AS cuts FROM star WHERE monthly_charges IS NOT NULL)
 SELECT q AS quartile, cuts[q] AS monthly_charges_cut FROM c, range(1, 4) t(q)"""
+
+
+def late_batch_impact_of(extracts: DataFrame, screened: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per landing batch: its late rows, and how many of them are still a customer's current version.
+
+    A late row is current when it is the top version of a non-conflicting
+    customer; the rest were superseded by newer exports and changed nothing.
+    Rows join the current versions on (customer, export time, batch), a key
+    that spreads even a customer with very many versions over many tasks.
+    """
+    batch_day = F.to_date(F.col("batch_id").cast("string"), "yyyyMMdd")
+    export_day = F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int"))
+    late = extracts.where(F.datediff(batch_day, export_day) >= late_after_days).select(
+        "customerID", "exported_at", "batch_id"
+    )
+    tops = screened.where(~F.col("conflicting")).select(
+        "customerID", "exported_at", F.col("batch_id").alias("_top_batch"), F.lit(True).alias("_current")
+    )
+    joined = late.join(
+        tops, (late["customerID"] == tops["customerID"]) & (late["exported_at"] == tops["exported_at"])
+        & (late["batch_id"] == tops["_top_batch"]), "left"
+    )
+    return joined.groupBy("batch_id").agg(
+        F.count(F.lit(1)).cast("long").alias("late_rows"),
+        F.count_if(F.coalesce(F.col("_current"), F.lit(False))).cast("long").alias("late_rows_current"),
+        F.count_distinct(F.when(F.col("_current"), late["customerID"])).cast("long").alias("customers_current"),
+    )
+
+
+def late_batch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnlens.plans.warehouse import screened_customers
+
+    return late_batch_impact_of(read_extracts(spark, extracts_path(data_dir)), screened_customers(spark, data_dir))
+
+
+LATE_BATCH_IMPACT_SQL = "WITH " + CURRENT_CUSTOMERS_CTE_SQL + """,
+late AS (SELECT customerID, exported_at, batch_id FROM subscriber_extracts
+         WHERE strptime(CAST(batch_id AS VARCHAR), '%Y%m%d')::DATE - CAST(timezone('UTC', exported_at) AS DATE) >= 2)
+SELECT l.batch_id, count(*) AS late_rows, count(c.customerID) AS late_rows_current,
+  count(DISTINCT c.customerID) AS customers_current
+FROM late l LEFT JOIN current_customers c
+  ON c.customerID = l.customerID AND c.exported_at = l.exported_at AND c.batch_id = l.batch_id
+GROUP BY l.batch_id"""
