@@ -398,9 +398,15 @@ def fact_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact_layout(spark, path)
 
 
-def primary_key_profile(extracts: DataFrame) -> DataFrame:
-    """Customer ids carried by more than one distinct record in the raw extracts."""
-    state = resolve_versions(customer_version_state(extracts), "customerID").select("customerID", "rows", "conflicting")
+def primary_key_profile(extracts: DataFrame, screened: DataFrame | None = None) -> DataFrame:
+    """Customer ids carried by more than one distinct record in the raw extracts.
+
+    ``screened`` (the load's per-customer verdicts) supplies row counts and
+    conflict flags when given; otherwise they are folded from ``extracts``.
+    """
+    if screened is None:
+        screened = resolve_versions(customer_version_state(extracts), "customerID")
+    state = screened.select("customerID", "rows", "conflicting")
     profile = duplicate_profile(extracts, "customerID", "exported_at")
     return (
         profile.where(F.col("distinct_rows") > 1)
@@ -419,7 +425,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids carried by more than one distinct raw record, with row, distinct-row and version
     counts and whether the newest versions conflict.
     """
-    return primary_key_profile(read_extracts(spark, extracts_path(data_dir)))
+    return primary_key_profile(read_extracts(spark, extracts_path(data_dir)), screened_customers(spark, data_dir))
 
 
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
