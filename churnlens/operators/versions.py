@@ -77,3 +77,26 @@ def duplicate_profile(df: DataFrame, key: str, version_col: str) -> DataFrame:
     return distinct.groupBy(key).agg(
         F.count(F.lit(1)).alias("distinct_rows"), F.count_distinct(version_col).alias("versions")
     )
+
+
+# Most keys of one batch that are shipped to every task to split a state without a shuffle.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def fold_versions(previous: DataFrame, batch_state: DataFrame, key: str, max_broadcast_keys: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Fold a batch's version state into an earlier state.
+
+    When the batch's keys are few enough to broadcast (checked by count),
+    untouched keys pass through a map-side anti-join without being shuffled and
+    only the touched keys are re-aggregated; otherwise the two states are
+    merged with one aggregation.  Both give the same result.
+    """
+    from churnlens.operators.joins import sized_broadcast
+
+    keys = batch_state.select(key)
+    shipped = sized_broadcast(keys, max_broadcast_keys)
+    if shipped is keys:
+        return merge_version_states(previous, batch_state, key=key)
+    untouched = previous.join(shipped, key, "left_anti")
+    touched = previous.join(shipped, key, "left_semi")
+    return untouched.unionByName(merge_version_states(touched, batch_state, key=key))

@@ -3,7 +3,9 @@
 Each micro-batch is folded into a per-customer version state (newest version
 per customer, conflicts detected; see :mod:`churnlens.operators.versions`), so a
 newer version replaces a customer's earlier contribution and a late older one
-changes nothing.  The state after epoch *E* is written to ``state/epoch=E``,
+changes nothing.  The micro-batch's own fold is written first; when its
+customers are few enough to broadcast, the earlier state is split around them
+without a shuffle and only touched customers are re-aggregated.  The state after epoch *E* is written to ``state/epoch=E``,
 the KPI row to ``kpis/epoch=E``, and finally a marker ``committed/e=E``.  An
 epoch reads the newest *committed* earlier state, so replaying an epoch after a
 stop recomputes and overwrites the same output.  Writing the state each epoch
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from churnlens.functions import cleaning as C
-from churnlens.operators.versions import merge_version_states
+from churnlens.operators.versions import fold_versions
 from churnlens.plans.analytics import executive_kpis_of_fact
 from churnlens.plans.warehouse import accepted_of, customer_version_state, screen_state
 from churnlens.streaming.ingest import landing_stream
@@ -51,9 +53,10 @@ def fold_batch(root: str):
         previous = None
         if committed is not None:
             previous = committed.where(F.col("epoch") < epoch_id).agg(F.max("epoch")).first()[0]
-        state = customer_version_state(batch)
+        customer_version_state(batch).write.mode("overwrite").parquet(f"{root}/batch_state/epoch={epoch_id}")
+        state = spark.read.parquet(f"{root}/batch_state/epoch={epoch_id}")
         if previous is not None:
-            state = merge_version_states(spark.read.parquet(f"{root}/state/epoch={previous}"), state, key="customerID")
+            state = fold_versions(spark.read.parquet(f"{root}/state/epoch={previous}"), state, key="customerID")
         state.write.mode("overwrite").parquet(f"{root}/state/epoch={epoch_id}")
         state = spark.read.parquet(f"{root}/state/epoch={epoch_id}")
         kpis_of_state(state).write.mode("overwrite").parquet(f"{root}/kpis/epoch={epoch_id}")

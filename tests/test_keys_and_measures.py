@@ -79,3 +79,18 @@ def test_other_slicers_still_apply_and_clear_all_ignores_them(spark):
 def test_one_row_without_grouping_even_when_empty(spark):
     out = evaluate(_frame(spark), [RATE, MTM], (), {"gender": lambda c: c == "nobody"}).collect()
     assert len(out) == 1 and out[0].rate == 0.0 and out[0].mtm_rate == 0.0
+
+
+def test_folding_versions_with_and_without_broadcast_agree(spark):
+    from churnlens.operators.versions import fold_versions, merge_version_states, resolve_versions, version_state
+
+    rows = [(f"k{i % 37}", i % 5, i, f"v{i % 3}") for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t long, b long, v string")
+    cols = ["k", "t", "b", "v"]
+    old, new = df.where("b < 200"), df.where("b >= 200")
+    prev, batch = version_state(old, "k", ["t", "b"], cols), version_state(new, "k", ["t", "b"], cols)
+    want = resolve_versions(version_state(df, "k", ["t", "b"], cols), "k").collect()
+    for limit in (0, 10_000):
+        got = resolve_versions(fold_versions(prev, batch, "k", max_broadcast_keys=limit), "k")
+        assert sorted(got.collect()) == sorted(want)
+    assert sorted(resolve_versions(merge_version_states(prev, batch, key="k"), "k").collect()) == sorted(want)
