@@ -90,7 +90,7 @@ def test_folding_versions_with_and_without_broadcast_agree(spark):
     old, new = df.where("b < 200"), df.where("b >= 200")
     prev, batch = version_state(old, "k", ["t", "b"], cols), version_state(new, "k", ["t", "b"], cols)
     want = resolve_versions(version_state(df, "k", ["t", "b"], cols), "k").collect()
-    for limit in (0, 10_000):
-        got = resolve_versions(fold_versions(prev, batch, "k", max_broadcast_keys=limit), "k")
+    for limit, share in ((0, 0.1), (10_000, 1.0)):
+        got = resolve_versions(fold_versions(prev, batch, "k", max_broadcast_keys=limit, max_touched_share=share), "k")
         assert sorted(got.collect()) == sorted(want)
     assert sorted(resolve_versions(merge_version_states(prev, batch, key="k"), "k").collect()) == sorted(want)
