@@ -93,3 +93,24 @@ def test_strict_load_fails_on_a_broken_rule_and_passes_clean_rows(spark):
     assert report.primary_key_violations.count() == 0 and report.foreign_key_orphans.count() == 0
     with pytest.raises(LoadError):
         full_load(spark, extracts(spark, clean + [row(customerID="c", gender=None)]), run_dir(spark, "test-strict"), strict=True)
+
+
+def test_total_charges_parser_matches_a_plain_python_reading(spark):
+    import random
+    import re as regex
+
+    rng = random.Random(11)
+    alphabet = "0123456789.- ,aN#"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 9))) for _ in range(3000)]
+    texts += ["", "   ", "0", "-0.5", "12.", ".5", "1e3", "00012.30", "99999999.99", "123456789.00"]
+
+    def expected(text):
+        t = text.strip(" ")
+        if not regex.fullmatch(r"-?[0-9]+(\.[0-9]{0,2})?", t):
+            return None
+        value = Decimal(t).quantize(Decimal("0.01"))
+        return value if abs(value) < Decimal("100000000") else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "TotalCharges string")
+    got = df.select("TotalCharges", C.warehouse_total_charges().alias("v")).collect()
+    assert all(r.v == expected(r.TotalCharges) for r in got)
