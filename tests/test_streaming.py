@@ -1,5 +1,6 @@
 """Streaming ingest and live KPIs, with stops and restarts from the checkpoint."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.plans import analytics
@@ -15,7 +16,11 @@ def _land(extracts, landing, lo, hi, name):
     extracts.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi)).write.mode("overwrite").parquet(f"{landing}/{name}")
 
 
-def test_ingest_keeps_each_distinct_row_once_across_restarts(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ingest_keeps_each_distinct_row_once_across_restarts(spark, data_root, folder):
+    small_dir = str(data_root / folder)
+    if not (data_root / folder).exists():
+        pytest.skip(f"no {folder} tables")
     extracts = read_extracts(spark, extracts_path(small_dir))
     root = run_dir(spark, "test-stream")
     landing, staging, ckpt = f"{root}/landing", f"{root}/staging", f"{root}/ckpt"
@@ -32,7 +37,11 @@ def test_ingest_keeps_each_distinct_row_once_across_restarts(spark, small_dir):
     assert_same(staged, duck(small_dir), "SELECT DISTINCT * FROM subscriber_extracts")
 
 
-def test_live_kpis_equal_the_batch_summary(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_live_kpis_equal_the_batch_summary(spark, data_root, folder):
+    small_dir = str(data_root / folder)
+    if not (data_root / folder).exists():
+        pytest.skip(f"no {folder} tables")
     extracts = read_extracts(spark, extracts_path(small_dir))
     root = run_dir(spark, "test-stream-kpis")
     landing = f"{root}/landing"
