@@ -68,8 +68,11 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, shape):
     assert got == want
 
 
-def test_propensity_holdout_quality_and_repeatability(spark, mid_dir):
-    star = star_of(spark, mid_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_propensity_holdout_quality_and_repeatability(spark, data_root, folder):
+    if not (data_root / folder).exists():
+        pytest.skip(f"no {folder} tables")
+    star = star_of(spark, str(data_root / folder))
     features = propensity.feature_frame(star)
     model = propensity.train_propensity(features)
     scores = propensity.score_propensity(model, features)
