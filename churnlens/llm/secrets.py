@@ -34,7 +34,7 @@ KINDS = ("assign", "access", "hex", "named")
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "credential": 1.0, "credentials": 1.0,
     "apikey": 1.0, "token": 0.9, "bearer": 0.9, "auth": 0.7, "signing": 0.7, "encryption": 0.7, "private": 0.6, "key": 0.6, "pass": 0.6,
-}
+}
 #: A literal counts as secret from this product of its name's and its own score on.
 THRESHOLD = 0.5
 
