@@ -181,7 +181,10 @@ class WordBpe:
         return " ".join([self.token_of[i] for i in ids])
 
 
-word_bpe = lru_cache(maxsize=2)(WordBpe)
+@lru_cache(maxsize=2)
+def word_bpe(definition: str) -> WordBpe:
+    """One tokenizer for each worker process, with the words it has met."""
+    return WordBpe(definition)
 
 
 def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:

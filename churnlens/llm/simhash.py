@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
@@ -160,6 +160,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return prints.join(names, "print").select("doc_id", "print", "component_id")
 
 
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, less those near-duplicates that have a smaller ``doc_id`` in their component.
+
+    Of repeated rows with one ``doc_id`` one stays.  Rows without ``doc_id``
+    can't be told to go, so all their different texts stay.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits)
+    later = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "later")
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    nth = F.row_number().over(Window.partitionBy("doc_id", unnamed).orderBy(F.xxhash64("text")))
+    rows = docs.join(later, "doc_id", "left_anti").select(F.struct("*").alias("row"), nth.alias("nth"))
+    return rows.where("nth = 1").select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = near_duplicates(documents(spark, sf_dir))

@@ -78,7 +78,10 @@ class UnigramCounter:
         return sum([counts[word] for word in words])
 
 
-unigram_counter = lru_cache(maxsize=2)(UnigramCounter)
+@lru_cache(maxsize=2)
+def unigram_counter(vocabulary: tuple[tuple[str, float], ...]) -> UnigramCounter:
+    """One counter for each worker process, with the words it has met."""
+    return UnigramCounter(vocabulary)
 
 
 def unigram_vocabulary(folder: str | None = None, name: str = "piece_bpe_32k.model") -> tuple[tuple[str, float], ...]:
