@@ -113,7 +113,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or the same one and an earlier word.
     """
-    texts = docs.select("doc_id", "text")  # each join below deals texts out in the same way, so Spark moves them once
+    texts = docs.select("doc_id", "text")
     digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = stored(digests.join(first, "digest").where("doc_id > first").select("doc_id"), "copies")
@@ -122,7 +122,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     found = single.mapInArrow(_anchor_rows, "anchor long, doc_id long, times long")
     repeated = found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
     wanted = found.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
-    windows = single.join(wanted, "doc_id", "left").mapInArrow(
+    # remove_repeats() joins the texts by the same column once more, so Spark deals them out only once
+    windows = texts.join(wanted, "doc_id", "left").mapInArrow(
         _window_rows, "window long, anchor long, doc_id long, start long, known boolean"
     )
     order = Window.partitionBy("window", "anchor").orderBy("doc_id", "start")
