@@ -30,8 +30,8 @@ from churnlens.llm.texts import documents, find_words, map_texts
 END = " "
 NEVER = float("inf")
 #: Entries kept in a worker's caches of words and token pairs before they start anew.
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 300_000
 
 
 def byte_symbols() -> dict[int, str]:

@@ -35,7 +35,7 @@ WINDOW_WORDS = 8
 MIN_COVERED = 0.6
 #: Characters of benchmark text in a block.
 BLOCK_CHARS = 20_000_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 number = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:st|nd|rd|th|%)?").fullmatch

@@ -26,7 +26,7 @@ SPACE = "▁"
 #: How far below the lowest piece score an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a worker remembers before it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 class UnigramCounter:

@@ -35,7 +35,7 @@ COMMON_WORDS = 1500
 DICTIONARY_BYTES = 110_000
 LEVEL = 5
 THRESHOLDS = range(1, 7)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 letters = re.compile(r"[^\W\d_]+").findall
 
