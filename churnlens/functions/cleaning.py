@@ -9,9 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus, digits, optional point with at most two decimals.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 # The same, small enough for decimal(10,2): at most eight integer digits.
-PLAIN_NUMBER_10_2 = r"^-?[0-9]{1,8}(\.[0-9]{0,2})?$"
+PLAIN_NUMBER_10_2 = r"^-?[0-9]{1,8}(\.[0-9]{0,2})?\z"
+# A decimal number with an optional exponent, as an exploration reads it.
+ANY_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Contract type to risk level.
 CONTRACT_RISK = {"Month-to-month": "High", "One year": "Medium", "Two year": "Low"}
@@ -51,9 +53,9 @@ def warehouse_total_charges(c: str | Column = "TotalCharges") -> Column:
 
 
 def coerce_number(c: str | Column = "TotalCharges") -> Column:
-    """Text parsed as a double; blank, 'NaN' and anything unparseable become null."""
-    parsed = F.trim(col(c)).try_cast("double")
-    return F.when(~F.isnan(parsed), parsed)
+    """Decimal or exponent text as a double; blank, 'NaN' and anything else become null."""
+    trimmed = F.trim(col(c))
+    return F.when(trimmed.rlike(ANY_NUMBER), trimmed.try_cast("double"))
 
 
 def churn_flag(c: str | Column = "Churn") -> Column:

@@ -1,4 +1,4 @@
-"""Joins to dimension-sized tables with a checked broadcast."""
+"""Joins to dimension tables on their natural keys."""
 
 from __future__ import annotations
 
@@ -8,33 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table, in rows, that is shipped whole to every task.  Dimension rows are
-# a few hundred bytes, so this keeps a broadcast well under 100 MB.
-BROADCAST_ROW_LIMIT = 250_000
 
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
-
-    Counting is cheap for the materialised tables this is meant for.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def lookup(
-    df: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str],
-    null_safe: Sequence[str] = (),
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], null_safe: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """Join ``df`` to ``dim`` on equal natural-key columns; ``null_safe`` ones match null to null.
 
-    The dimension's copies of the key columns are dropped from the result.
+    Dimensions are read from files, so Spark knows their size and ships the small
+    ones to the tasks by itself.  The dimension's copies of the key columns are
+    dropped from the result.
     """
-    side = sized_broadcast(dim, max_rows)
-    renamed = side.select(*[F.col(c).alias(f"_d_{c}") if c in on else F.col(c) for c in side.columns])
+    renamed = dim.select(*[F.col(c).alias(f"_d_{c}") if c in on else F.col(c) for c in dim.columns])
     conds = [
         (df[c].eqNullSafe(renamed[f"_d_{c}"]) if c in null_safe else df[c] == renamed[f"_d_{c}"]) for c in on
     ]

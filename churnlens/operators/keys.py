@@ -1,45 +1,35 @@
 """Dense surrogate keys assigned in a distributed way.
 
-Rows are range-partitioned on the ordering columns and sorted within each
-partition; each row's key is the number of rows in earlier partitions plus its
-position in its own.  The per-partition counts are one row per partition, so
-only that small table is broadcast, and the key equals the row's global rank in
-the (total) order whatever the partition boundaries are: reruns give the same
-keys.
+Rows are range-partitioned on the ordering columns, sorted, and written once.
+Each task's rows are one file, in order, so a row's key is the number of rows in
+earlier files plus its place in its own.  Counts and rows come from the same
+files: however large the dimension, no key repeats and none is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import run_dir
 
-def _order(cols: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in cols]
 
-
-def with_dense_keys(df: DataFrame, order_cols: Sequence[str], key_col: str, start: int | Column = 1) -> DataFrame:
+def with_dense_keys(df: DataFrame, order_cols: Sequence[str], key_col: str, start: int = 1) -> DataFrame:
     """Add ``key_col`` = start, start+1, ... in ascending order of ``order_cols`` (nulls last).
 
     ``order_cols`` must be unique per row (distinct combinations), so that the
-    order is total.  ``start`` may be a one-row scalar column expression such as
-    the next free key of an existing dimension.
+    order is total.
     """
-    order = _order(order_cols)
-    numbered = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
-    )
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total is tiny and safe to compute in one task.
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    )
-    keyed = numbered.join(F.broadcast(offsets), "_pid")
-    key = (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos") + start).cast("int")
-    return keyed.withColumn(key_col, key).drop("_pid", "_pos", "_before")
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    path = run_dir(df.sparkSession, "keys")
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    rows = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    # One row per file: the running total is tiny and safe to compute in one task.
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    key = (F.col("_before") + F.col("_place") + start).cast("int")
+    return rows.join(before, "_file").withColumn(key_col, key).drop("_file", "_place", "_before")

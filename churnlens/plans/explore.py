@@ -22,20 +22,37 @@ from churnlens.sources.publish import write_parquet_tables
 HISTOGRAM_BINS = 30
 
 
+def exact_median(df: DataFrame, column: str, accuracy: int = 10_000) -> float | None:
+    """The median of a column's non-null values, None if there are none.
+
+    An approximate percentile on either side of the middle encloses it.  Only the
+    few values in between are then counted and ranked, so no task gets to hold
+    all distinct values, and the result is still exact.
+    """
+    value, margin = F.col(column), 4 / accuracy
+    bounds = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
+    total, (low, high) = df.agg(F.count(value), F.coalesce(bounds, F.array(F.lit(None), F.lit(None)).cast("array<double>"))).first()
+    if not total:
+        return None
+    below = df.where(value < low).count()
+    counts = df.where(value.between(low, high)).groupBy(value.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.select("v", (F.sum("n").over(Window.orderBy("v")) + below).alias("upto"))
+    middles = [F.min(F.when(F.col("upto") >= rank, F.col("v"))) for rank in ((total + 1) // 2, total // 2 + 1)]
+    lower, upper = ranked.agg(*middles).first()
+    return (lower + upper) / 2
+
+
 def exploration_table(current: DataFrame, approx_error: float | None = None) -> DataFrame:
     """Current records plus ``total_charges_num`` (imputed), ``churn_flag``, ``tenure_bin``, ``bin_ordinal``.
 
-    The median is exact by default.  Spark's exact percentile keeps one counter
-    per distinct value, so its memory follows the number of distinct charge
-    amounts rather than rows; ``approx_error`` switches to ``percentile_approx``
-    with that relative rank error for unbounded value domains.
+    The median is exact by default; ``approx_error`` switches to
+    ``percentile_approx`` with that relative rank error.
     """
     parsed = current.withColumn("_tc", C.coerce_number("TotalCharges"))
     if approx_error is None:
-        middle = F.median("_tc")
+        median = F.lit(exact_median(parsed, "_tc")).cast("double")
     else:
-        middle = F.percentile_approx("_tc", 0.5, int(1.0 / approx_error) + 1)
-    median = parsed.agg(middle.cast("double")).scalar()
+        median = parsed.agg(F.percentile_approx("_tc", 0.5, int(1.0 / approx_error) + 1).cast("double")).scalar()
     return parsed.select(
         *EXPORT_COLUMNS,
         F.coalesce(F.col("_tc"), median).alias("total_charges_num"),

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import cleaning as C
-from churnlens.operators.joins import sized_broadcast
 from churnlens.schemas import ADDON_ATTRIBUTES, ADDON_COLUMNS, DIMENSION_KEYS, STAR_TABLES
 
 
@@ -29,8 +28,8 @@ def column_rules() -> list[tuple[str, str, str, Column]]:
     """``(table, column, rule, violated)`` for every row-level rule the star declares.
 
     ``violated`` is evaluated on a current customer record (export columns).
-    Derived attributes are checked through the source column they come from:
-    an unknown contract type is reported as ``known_value`` on contract risk.
+    Derived attributes are null where their source is; an unknown contract type
+    also breaks ``known_value`` on contract risk.
     """
     rules: list[tuple[str, str, str, Column]] = []
     not_null = [
@@ -47,6 +46,13 @@ def column_rules() -> list[tuple[str, str, str, Column]]:
         ("fact_customer_churn", "monthly_charges", "MonthlyCharges"),
     ]
     rules += [(t, c, "not_null", F.col(src).isNull()) for t, c, src in not_null]
+    derived = [
+        ("dim_contract", "contract_risk", C.contract_risk()),
+        ("dim_payment", "is_auto_pay", C.auto_pay()),
+        ("dim_date", "tenure_band", C.tenure_band()),
+        ("dim_date", "tenure_year", C.tenure_year()),
+    ]
+    rules += [(t, c, "not_null", value.isNull()) for t, c, value in derived]
     rules.append(("dim_demographics", "senior_citizen", "in_0_1", ~F.col("SeniorCitizen").isin(0, 1)))
     rules.append(("dim_contract", "contract_risk", "known_value", ~F.col("Contract").isin(*C.CONTRACT_TYPES)))
     # Declared string widths, in characters.
@@ -110,7 +116,7 @@ def foreign_key_orphans_of(star) -> DataFrame:
     """``key_column, key_value, orphan_rows``: fact key values (or nulls) missing from their dimension."""
     parts = []
     for table, key in DIMENSION_KEYS.items():
-        dim_keys = sized_broadcast(star.tables[table].select(key).where(F.col(key).isNotNull()).distinct())
+        dim_keys = star.tables[table].select(key).where(F.col(key).isNotNull())
         orphans = star.fact.select(key).join(dim_keys, key, "left_anti")
         parts.append(
             orphans.groupBy(key)
@@ -158,6 +164,10 @@ def _column_rules_sql() -> str:
         ("dim_phone_service", "phone_service", "not_null", "PhoneService IS NULL"),
         ("fact_customer_churn", "tenure_months", "not_null", "tenure IS NULL"),
         ("fact_customer_churn", "monthly_charges", "not_null", "MonthlyCharges IS NULL"),
+        ("dim_contract", "contract_risk", "not_null", "Contract IS NULL OR Contract NOT IN ('Month-to-month', 'One year', 'Two year')"),
+        ("dim_payment", "is_auto_pay", "not_null", "PaymentMethod IS NULL"),
+        ("dim_date", "tenure_band", "not_null", "tenure IS NULL"),
+        ("dim_date", "tenure_year", "not_null", "tenure IS NULL"),
         ("dim_demographics", "senior_citizen", "in_0_1", "SeniorCitizen NOT IN (0, 1)"),
         ("dim_contract", "contract_risk", "known_value", "Contract NOT IN ('Month-to-month', 'One year', 'Two year')"),
         ("dim_demographics", "gender", "max_len", "length(gender) > 10"),

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.formatting import pct_half_up, percent_text, ratio
-from churnlens.operators.joins import sized_broadcast
 from churnlens.operators.measures import Predicate
 from churnlens.plans.measures import evaluate_measures
 from churnlens.plans.warehouse import STAR_CTE_SQL, Star, star_of
@@ -41,7 +40,7 @@ def slice_star(star: Star, selections: dict[str, list]) -> Star:
     for table, preds in by_table.items():
         key = DIMENSION_KEYS[table]
         keys = star.dim(table).where(reduce(lambda a, b: a & b, preds)).select(key)
-        fact = fact.join(star.small(table, keys), key, "left_semi")
+        fact = fact.join(keys, key, "left_semi")
     return star.restrict(fact)
 
 
@@ -62,8 +61,7 @@ def role_view(star: Star, grants: DataFrame, role: str) -> Star:
 
     For each attribute the role holds grants on, the customer's value must be
     one of the role's non-null allowed values (exact text); grants on an
-    attribute the star does not have hide every row.  The grants table is tiny
-    and is broadcast.
+    attribute the star does not have hide every row.
     """
     mine = grants.where(F.col("role") == role)
     needed = mine.select("attribute").distinct()
@@ -76,7 +74,7 @@ def role_view(star: Star, grants: DataFrame, role: str) -> Star:
             )
         ),
     )
-    allowed = F.broadcast(mine.where(F.col("allowed_value").isNotNull()).select("attribute", F.col("allowed_value").alias("value")))
+    allowed = mine.where(F.col("allowed_value").isNotNull()).select("attribute", F.col("allowed_value").alias("value"))
     met = pairs.join(allowed, ["attribute", "value"]).groupBy("customer_id").agg(F.count_distinct("attribute").alias("_met"))
     visible = met.where(F.col("_met") == needed.agg(F.count(F.lit(1))).scalar())
     return star.restrict(star.fact.join(visible.select("customer_id"), "customer_id", "left_semi"))
@@ -338,7 +336,7 @@ def role_view_kpis_of(star: Star, grants: DataFrame) -> DataFrame:
         ),
     )
     allowed = grants.where(F.col("allowed_value").isNotNull()).select("role", "attribute", F.col("allowed_value").alias("value"))
-    matched = long_pairs.join(sized_broadcast(allowed), ["attribute", "value"])
+    matched = long_pairs.join(allowed, ["attribute", "value"])
     per_role_pair = matched.groupBy("role", "gender", "contract_type").agg(
         F.count_distinct("attribute").alias("_met"), F.first("_n").alias("_n"), F.first("_k").alias("_k"), F.first("_r").alias("_r")
     )

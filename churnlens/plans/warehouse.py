@@ -8,25 +8,29 @@ The load runs as a few Spark jobs:
    step reads that table instead of re-aggregating the raw extracts.
 2. *Dimensions*: each is the distinct attribute combinations of the accepted
    customers, with dense surrogate keys assigned in a distributed way.
-3. *Fact*: the accepted customers joined to the written dimensions (broadcast
-   when a dimension is small enough, checked by count) plus derived columns.
+3. *Fact*: the accepted customers joined to the written dimensions, plus
+   derived columns.
 4. *Checks and counts*: primary keys of all seven tables, the six foreign keys
    and row counts of the written tables, written beside them as
    ``load_primary_key_violations``, ``load_foreign_key_orphans`` and
    ``load_counts``.  A strict load fails on any violation.
+5. *Commit*: a load writes its tables to a folder of its own, and one small
+   entry in ``commits`` makes them the current ones.  A load that stops or fails
+   before leaves the earlier star as it was.
 """
 
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import cleaning as C
-from churnlens.operators.joins import lookup, sized_broadcast
+from churnlens.operators.joins import lookup
 from churnlens.operators.keys import with_dense_keys
 from churnlens.operators.versions import duplicate_profile, resolve_versions, version_state
 from churnlens.schemas import (
@@ -37,7 +41,7 @@ from churnlens.schemas import (
     EXTRACT_COLUMNS,
     STAR_TABLES,
 )
-from churnlens.session import application_id, run_dir
+from churnlens.session import application_id, files_state, folder_exists, run_dir
 from churnlens.sources.extracts import read_extracts
 from churnlens.sources.publish import run_concurrently, write_parquet_tables
 from churnlens.sources.star_io import conform, read_table, write_table
@@ -105,6 +109,19 @@ def quarantine_of(screened: DataFrame) -> DataFrame:
     )
 
 
+def rejected_rows(extracts: DataFrame, screened: DataFrame) -> DataFrame:
+    """Every landed row that the load can't use, as it landed, with its batch and a ``reason``.
+
+    These are all tied rows of conflicting customers, and all rows, current or
+    superseded, that break an acceptance rule.  Copies of a row are kept once.
+    """
+    version = ["customerID", "exported_at", "batch_id"]
+    tied = screened.where("conflicting").select(*version, F.lit(True).alias("tied"))
+    rows = extracts.select(*EXTRACT_COLUMNS).join(tied, version, "left")
+    judged = rows.withColumn("reason", rejection_reason(F.coalesce("tied", F.lit(False))))
+    return judged.where("reason is not null").select(*EXTRACT_COLUMNS, "reason").distinct()
+
+
 def screened_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's current version and acceptance decision, as written by the session's load."""
     return warehouse(spark, data_dir).screened
@@ -196,12 +213,16 @@ def build_dimension(attributes: DataFrame, table: str) -> DataFrame:
             table,
         )
     natural, _ = DIMENSION_NATURAL_KEYS[table]
-    distinct = attributes.select(*natural).distinct()
+    keyed = with_dense_keys(attributes.select(*natural).distinct(), natural, DIMENSION_KEYS[table])
+    return conform(with_derived_attributes(keyed, table), table)
+
+
+def with_derived_attributes(keyed: DataFrame, table: str) -> DataFrame:
     if table == "dim_contract":
-        distinct = distinct.withColumn("contract_risk", C.contract_risk("contract_type"))
+        return keyed.withColumn("contract_risk", C.contract_risk("contract_type"))
     if table == "dim_payment":
-        distinct = distinct.withColumn("is_auto_pay", F.coalesce(C.auto_pay("payment_method"), F.lit(False)))
-    return conform(with_dense_keys(distinct, natural, DIMENSION_KEYS[table]), table)
+        return keyed.withColumn("is_auto_pay", F.coalesce(C.auto_pay("payment_method"), F.lit(False)))
+    return keyed
 
 
 def build_fact(attributes: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -236,7 +257,6 @@ class Star:
 
     tables: dict[str, DataFrame]
     root: str | None = None
-    _broadcastable: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @property
     def fact(self) -> DataFrame:
@@ -256,17 +276,11 @@ class Star:
                 needed.append((table, names))
         for table, names in needed:
             key = DIMENSION_KEYS[table]
-            out = out.join(self.small(table, self.tables[table].select(key, *names)), key, "inner")
+            out = out.join(self.tables[table].select(key, *names), key, "inner")
         return out
 
-    def small(self, table: str, df: DataFrame) -> DataFrame:
-        """``df`` (a projection of ``table``) marked for broadcast if the table passed the size check once."""
-        if table not in self._broadcastable:
-            self._broadcastable[table] = sized_broadcast(self.tables[table]) is not self.tables[table]
-        return F.broadcast(df) if self._broadcastable[table] else df
-
     def restrict(self, fact: DataFrame) -> "Star":
-        return Star({**self.tables, "fact_customer_churn": fact}, self.root, self._broadcastable)
+        return Star({**self.tables, "fact_customer_churn": fact}, self.root)
 
 
 @dataclass
@@ -284,15 +298,16 @@ class LoadError(RuntimeError):
 
 
 def full_load(spark: SparkSession, extracts: DataFrame, target: str, strict: bool = False) -> LoadReport:
-    """Repeatable full refresh of the star under ``target``, replacing any earlier load there.
+    """Repeatable full refresh of the star under ``target``; :func:`read_current` then reads this load.
 
-    Rejected and conflicting customers go to ``target/load_quarantine`` with a
-    reason.  With ``strict=True`` the load fails instead when any current
-    customer breaks a column rule.
+    Rejected and conflicting customers go to ``load_quarantine`` with a reason,
+    and their rows to ``load_rejected_rows``.  With ``strict=True`` the load fails
+    instead when any current customer breaks a column rule or a key check fails.
     """
     from churnlens.plans.quality import column_rules_of, foreign_key_orphans_of, primary_key_violations_of
 
-    root = target.rstrip("/")
+    target = target.rstrip("/")
+    root = f"{target}/loads/{uuid.uuid4().hex[:12]}"
     screened_path = f"{root}/_screened"
     screen_customers(extracts).write.mode("overwrite").parquet(screened_path)
     screened = spark.read.parquet(screened_path)
@@ -302,6 +317,7 @@ def full_load(spark: SparkSession, extracts: DataFrame, target: str, strict: boo
             raise LoadError(f"strict load: column rule broken: {broken[0].asDict()}")
     attributes = _attributes(accepted_of(screened))
     jobs = [lambda: quarantine_of(screened).write.mode("overwrite").parquet(f"{root}/load_quarantine")]
+    jobs.append(lambda: rejected_rows(extracts, screened).write.parquet(f"{root}/load_rejected_rows"))
     jobs += [lambda t=t: write_table(build_dimension(attributes, t), root, t) for t in DIM_SCHEMAS]
     run_concurrently(lambda job: job(), jobs)
     dims = {t: read_table(spark, root, t) for t in DIM_SCHEMAS}
@@ -316,10 +332,31 @@ def full_load(spark: SparkSession, extracts: DataFrame, target: str, strict: boo
     pk, fk = (spark.read.parquet(f"{root}/{name}") for name in ("load_primary_key_violations", "load_foreign_key_orphans"))
     if strict and (pk.limit(1).count() or fk.limit(1).count()):
         raise LoadError("strict load: key check failed")
+    number = committed_load(spark, target)[0] + 1
+    spark.createDataFrame([(number, root)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/commits")
     counts = spark.read.parquet(f"{root}/load_counts")
     return LoadReport(star, screened, spark.read.parquet(f"{root}/load_quarantine"), counts, pk, fk)
 
 
+COMMIT_SCHEMA = "number long, root string"
+
+
+def committed_load(spark: SparkSession, target: str) -> tuple[int, str | None]:
+    """Number and folder of the newest committed load under ``target``; 0 and None before the first."""
+    if not folder_exists(spark, f"{target}/commits"):
+        return 0, None
+    newest = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/commits").orderBy(F.desc("number"), "root").first()
+    return (newest["number"], newest["root"]) if newest else (0, None)
+
+
+def read_current(spark: SparkSession, target: str) -> Star:
+    """The star of the newest committed load under ``target``."""
+    _, root = committed_load(spark, target.rstrip("/"))
+    if root is None:
+        raise FileNotFoundError(f"no load was committed under {target}")
+    return read_star(spark, root)
+
+
 def read_star(spark: SparkSession, root: str, fmt: str = "parquet") -> Star:
     """Import the seven tables from files (parquet, orc or csv) with their declared schema."""
     return Star({t: read_table(spark, root, t, fmt) for t in STAR_TABLES}, root)
@@ -331,22 +368,23 @@ def table_counts(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-_LOADED: dict[tuple[str, str], LoadReport] = {}
+_LOADED: dict[tuple[str, str], tuple[tuple, LoadReport]] = {}
 _LOADING = threading.Lock()
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> LoadReport:
-    """The full load of ``data_dir``'s extracts, run once per Spark application and reused.
+    """The full load of ``data_dir``'s extracts, reused by this Spark application while the input files stay the same.
 
     Queries over the star share this load, as they would share a published
-    warehouse.  A changed input needs a new application or :func:`full_load`.
+    warehouse.  New or changed extract files lead to a new load.
     """
     key = (application_id(spark), data_dir.rstrip("/"))
     with _LOADING:
-        if key not in _LOADED:
+        files = files_state(spark, extracts_path(data_dir))
+        if key not in _LOADED or _LOADED[key][0] != files:
             extracts = read_extracts(spark, extracts_path(data_dir))
-            _LOADED[key] = full_load(spark, extracts, run_dir(spark, "warehouse"))
-        return _LOADED[key]
+            _LOADED[key] = files, full_load(spark, extracts, run_dir(spark, "warehouse"))
+        return _LOADED[key][1]
 
 
 def star_of(spark: SparkSession, data_dir: str) -> Star:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "churnlens") -> SparkSession:
@@ -65,6 +66,19 @@ def application_id(spark: SparkSession) -> str:
         return spark.conf.get("spark.app.id", "") or str(id(spark))
 
 
+def files_state(spark: SparkSession, path: str) -> tuple:
+    """A checksum of the paths, sizes and times of the files at ``path``: it changes when they do."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(mark)).first())
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, on whatever file system Spark reads it from."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/churnlens/{job}-{uuid.uuid4().hex[:12]}"

@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.schemas import ACCOUNT_SCHEMA, EXPORT_SCHEMA, EXTRACT_SCHEMA
 
 
+#: Quotes are doubled inside quoted text, so backslashes, line breaks and spaces stay as they are.
+CSV_FORMAT = {
+    "header": True, "multiLine": True, "quote": '"', "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+#: What the CSV reader takes a blank field for before it makes it null: a code point that no text contains.
+BLANK = "\ufdd0"
+
+
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Landed extract rows (Parquet) with the declared export schema plus landing columns."""
     return spark.read.schema(EXTRACT_SCHEMA).parquet(path)
@@ -25,7 +34,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
     TotalCharges stays text; a malformed line fails the read instead of being dropped.
     """
-    return spark.read.csv(path, schema=EXPORT_SCHEMA, header=True, mode="FAILFAST", enforceSchema=True)
+    return spark.read.schema(EXPORT_SCHEMA).options(**CSV_FORMAT, nullValue=BLANK, emptyValue="", mode="FAILFAST").csv(path)
 
 
 def read_export_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -36,14 +45,7 @@ def read_export_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def write_export_csv(df: DataFrame, path: str) -> None:
     """Write export columns as a headed CSV folder (the inverse of :func:`read_export_csv`).
 
-    Surrounding spaces are kept; as in any CSV, an empty text and a missing
-    value read back the same (missing).
+    Every value reads back unchanged: text is quoted, so an empty text is ``""``
+    and a missing value is nothing at all.
     """
-    (
-        df.select(*EXPORT_SCHEMA.fieldNames())
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    df.select(*EXPORT_SCHEMA.fieldNames()).write.mode("overwrite").options(**CSV_FORMAT, nullValue="", emptyValue='""').csv(path)

@@ -39,11 +39,7 @@ def test_export_csv_round_trip(spark, small_dir):
     path = run_dir(spark, "test-csv")
     write_export_csv(current, path)
     back = read_export_csv(spark, path)
-    strings = [f.name for f in back.schema.fields if f.dataType.typeName() == "string"]
-    expected = current.select(
-        *[F.nullif(F.col(c), F.lit("")).alias(c) if c in strings else F.col(c) for c in back.columns]
-    )
-    assert back.count() == current.count()
+    expected = current.select(*back.columns)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 

@@ -44,9 +44,9 @@ def test_total_charges_parsing(spark):
 
 
 def test_exploration_parsing_treats_nan_and_junk_as_missing(spark):
-    df = spark.createDataFrame([(" 7.5 ",), ("NaN",), ("n/a",), (None,), ("1e3",)], "TotalCharges string")
+    df = spark.createDataFrame([(" 7.5 ",), ("NaN",), ("n/a",), (None,), ("1e3",), ("12.5d",), ("0x1p3",), ("3\n",)], "TotalCharges string")
     got = [r.v for r in df.select(C.coerce_number().alias("v")).collect()]
-    assert got == [7.5, None, None, None, 1000.0]
+    assert got == [7.5, None, None, None, 1000.0, None, None, None]
 
 
 def test_bands_bins_years_and_segments(spark):
@@ -75,9 +75,11 @@ def test_column_rules_count_customers_per_rule(spark):
 
 
 def test_column_rules_pass_exactly_for_accepted_rows(spark):
-    rows = [row(customerID="a"), row(customerID="b", Contract="Weekly")]
+    rows = [row(customerID="a"), row(customerID="b", Contract="Weekly"), row(customerID="c", Contract=None)]
     rules = column_rules_of(current_of(screen_customers(extracts(spark, rows))))
-    assert {(r.rule, r.violations) for r in rules.collect()} == {("known_value", 1)}
+    assert {(r.col, r.rule, r.violations) for r in rules.collect()} == {
+        ("contract_type", "not_null", 1), ("contract_risk", "not_null", 2), ("contract_risk", "known_value", 1)
+    }
     assert rules.where(F.col("violations") < 0).count() == 0
 
 
