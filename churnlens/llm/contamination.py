@@ -35,7 +35,8 @@ WINDOW_WORDS = 8
 MIN_COVERED = 0.6
 #: Characters of benchmark text in a block.
 BLOCK_CHARS = 20_000_000
-CACHED_WORDS = 250_000
+#: Words that a worker remembers before it starts anew.
+CACHED_WORDS = 500_000
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 number = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:st|nd|rd|th|%)?").fullmatch
@@ -61,10 +62,13 @@ class Templates:
         self._flags = np.zeros((4, CACHED_WORDS), bool)
 
     def _describe(self, word: str) -> tuple[tuple[int, int], tuple[bool, bool, bool, bool]]:
+        if word.isalpha() and word.islower():  # most words
+            plain = xxhash.xxh64_intdigest(word)
+            return (plain, plain), (True, False, word in UNITS, False)
         value = word.strip(EDGES)
         lower = value.lower()
         plain = inside = xxhash.xxh64_intdigest(lower)
-        is_number = bool(value and (number(value) or glued(value)))
+        is_number = bool(value) and not value.isalpha() and bool(number(value) or glued(value))
         if is_number:
             plain = inside = self.placeholders[NUMBER]
         elif value[:1].isupper() and value[1:].islower():
@@ -126,6 +130,8 @@ class BenchmarkIndex:
                 places.append(np.arange(len(found)))
         order = np.argsort(np.concatenate(hashes), kind="stable")
         self._hashes, self._item, self._place = (np.concatenate(x)[order] for x in (hashes, items, places))
+        self._filter = np.zeros(1 << 20, bool)  # by the first 20 bits of a hash: whether any window has them
+        self._filter[self._hashes >> np.uint64(44)] = True
 
     def leaks(self, text: str) -> list[Leak]:
         """The items that ``text`` holds, at their best place."""
@@ -133,10 +139,11 @@ class BenchmarkIndex:
         best: dict[int, Leak] = {}
         for length in (*self._short, WINDOW_WORDS):
             windows = run_hashes(words, length)
-            low, high = np.searchsorted(self._hashes, windows), np.searchsorted(self._hashes, windows, "right")
+            starts = np.flatnonzero(self._filter[windows >> np.uint64(44)])  # few windows get past this
+            low, high = (np.searchsorted(self._hashes, windows[starts], side) for side in ("left", "right"))
             copies: dict[tuple[int, int], list[int]] = {}
-            for start in np.flatnonzero(low < high).tolist():
-                for row in range(low[start], high[start]):
+            for start, first, last in zip(starts.tolist(), low.tolist(), high.tolist(), strict=True):
+                for row in range(first, last):
                     item, place = int(self._item[row]), int(self._place[row])
                     if min(WINDOW_WORDS, len(self._items[item][0])) == length:
                         copies.setdefault((item, start - place), []).append(place)
