@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from churnlens.schemas import EXTRACT_COLUMNS, EXTRACT_SCHEMA
+from churnlens.session import folder_exists
 
 STAGING_SCHEMA = T.StructType(EXTRACT_SCHEMA.fields + [T.StructField("_epoch", T.LongType(), True)])
 
@@ -61,12 +61,10 @@ def append_new_rows(staging_dir: str):
         ids = [r[0] for r in rows.select("batch_id").distinct().collect()]
         if not ids:
             return
-        try:
+        if folder_exists(spark, staging_dir):
             staged = spark.read.schema(STAGING_SCHEMA).parquet(staging_dir)
             staged = staged.where(F.col("batch_id").isin(*ids) & (F.col("_epoch") != epoch_id)).select(*EXTRACT_COLUMNS)
             rows = _anti_join_null_safe(rows, staged, EXTRACT_COLUMNS)
-        except AnalysisException:
-            pass
         (
             # Range-partitioning on (batch_id, customerID) gives each task a contiguous run of
             # batches, so files stay close to one per batch, while a very large batch still

@@ -17,20 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from churnlens.functions import cleaning as C
 from churnlens.operators.versions import fold_versions
 from churnlens.plans.analytics import executive_kpis_of_fact
 from churnlens.plans.warehouse import accepted_of, customer_version_state, screen_state
+from churnlens.session import folder_exists
 from churnlens.streaming.ingest import landing_stream
 
 
 def _committed(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/committed")
-    except AnalysisException:
-        return None
+    path = f"{root}/committed"
+    return spark.read.schema("epoch long").parquet(path) if folder_exists(spark, path) else None
 
 
 def kpis_of_state(state: DataFrame) -> DataFrame:
