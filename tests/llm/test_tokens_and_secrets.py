@@ -11,7 +11,7 @@ from churnlens.llm import bpe, token_counts
 from churnlens.llm.secrets import find_secrets, listed, redact
 
 PARTS = ["a", "in", "th", "er", " ", "  ", "\n", "é", "é", "Σ", "İ", "ß", "'LL", "12", "½", "😀", "漢字", "\x1c", "\x85", "\xa0", " ",
-         "<|endoftext|>", "<s>", "▁", "!!", "aaaa", "\x00", "tion", "한", "ᅡ"]
+         "<|endoftext|>", "<s>", "▁", "!!", "aaaa", "\x00", "tion", "한", "ᅡ"]
 
 
 def random_texts() -> list[str]:
