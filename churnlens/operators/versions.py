@@ -77,33 +77,3 @@ def duplicate_profile(df: DataFrame, key: str, version_col: str) -> DataFrame:
     return distinct.groupBy(key).agg(
         F.count(F.lit(1)).alias("distinct_rows"), F.count_distinct(version_col).alias("versions")
     )
-
-
-# Most keys of one batch that are shipped to every task to split a state without a shuffle.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def fold_versions(
-    previous: DataFrame,
-    batch_state: DataFrame,
-    key: str,
-    max_broadcast_keys: int = BROADCAST_KEY_LIMIT,
-    max_touched_share: float = 0.1,
-) -> DataFrame:
-    """Fold a batch's version state into an earlier state.
-
-    When the batch touches few keys (at most ``max_broadcast_keys``, and at most
-    ``max_touched_share`` of the earlier state, both checked by count), the
-    untouched keys pass through a map-side anti-join with the broadcast batch
-    keys without being shuffled, and only the touched keys are re-aggregated.
-    Otherwise the two states are merged with one aggregation.  Both give the
-    same result; the counts are cheap on the written states this is used with.
-    """
-    keys = batch_state.select(key)
-    n_keys = keys.limit(max_broadcast_keys + 1).count()
-    if n_keys > max_broadcast_keys or n_keys > max_touched_share * previous.count():
-        return merge_version_states(previous, batch_state, key=key)
-    shipped = F.broadcast(keys)
-    untouched = previous.join(shipped, key, "left_anti")
-    touched = previous.join(shipped, key, "left_semi")
-    return untouched.unionByName(merge_version_states(touched, batch_state, key=key))

@@ -43,16 +43,10 @@ def _pct() -> Column:
     return pct_half_up("_churned", "_n")
 
 
-def executive_kpis_of(star: Star) -> DataFrame:
-    return executive_kpis_of_fact(star.fact)
-
-
-def executive_kpis_of_fact(fact: DataFrame) -> DataFrame:
-    """The one-row executive summary of any frame with ``monthly_charges``, ``churn_flag`` and
-    ``clv_score``.
-    """
+def executive_parts() -> list[Column]:
+    """Additive parts of the executive summary, over ``monthly_charges``, ``churn_flag`` and ``clv_score``."""
     mc, clv = F.col("monthly_charges"), F.col("clv_score")
-    agg = fact.agg(
+    return [
         F.count(F.lit(1)).alias("_n"),
         F.count_if(churned()).alias("_churned"),
         F.sum(F.when(churned(), mc)).alias("_at_risk"),
@@ -62,8 +56,12 @@ def executive_kpis_of_fact(fact: DataFrame) -> DataFrame:
         F.count(F.when(retained(), mc)).alias("_r_n"),
         F.sum(F.when(churned(), cents(clv))).alias("_clv_cents"),
         F.count(F.when(churned(), clv)).alias("_clv_n"),
-    )
-    return agg.select(
+    ]
+
+
+def executive_summary(parts: DataFrame) -> DataFrame:
+    """The executive KPIs from one row of :func:`executive_parts`."""
+    return parts.select(
         F.col("_n").cast("long").alias("total_customers"),
         F.col("_churned").cast("long").alias("total_churned"),
         _pct().alias("churn_rate_pct"),
@@ -75,6 +73,10 @@ def executive_kpis_of_fact(fact: DataFrame) -> DataFrame:
     )
 
 
+def executive_kpis_of(star: Star) -> DataFrame:
+    return executive_summary(star.fact.agg(*executive_parts()))
+
+
 def churn_by_contract_of(star: Star) -> DataFrame:
     g = star.view("contract_type", "contract_risk").groupBy("contract_type", "contract_risk").agg(*churn_parts())
     return g.select(

@@ -3,13 +3,12 @@
 Each micro-batch is folded into a per-customer version state (newest version
 per customer, conflicts detected; see :mod:`churnlens.operators.versions`), so a
 newer version replaces a customer's earlier contribution and a late older one
-changes nothing.  The micro-batch's own fold is written first; when its
-customers are few enough to broadcast, the earlier state is split around them
-without a shuffle and only touched customers are re-aggregated.  The state after epoch *E* is written to ``state/epoch=E``,
-the KPI row to ``kpis/epoch=E``, and finally a marker ``committed/e=E``.  An
-epoch reads the newest *committed* earlier state, so replaying an epoch after a
-stop recomputes and overwrites the same output.  Writing the state each epoch
-also cuts the lineage of the running fold.
+changes nothing.  The state lies in hash buckets, and beside each bucket's state
+stand the sums that the KPIs are made of.  An epoch *E* rewrites only the buckets
+it touches under ``state/v=E``, and their sums; the KPI row in ``kpis/epoch=E``
+adds up one row per bucket.  The marker ``committed/e=E`` comes last.  An epoch
+reads the newest *committed* earlier one, so replaying it after a stop recomputes
+and overwrites the same output.
 """
 
 from __future__ import annotations
@@ -19,8 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions import cleaning as C
-from churnlens.operators.versions import fold_versions
-from churnlens.plans.analytics import executive_kpis_of_fact
+from churnlens.operators.buckets import (
+    BUCKETS,
+    read_buckets,
+    read_catalogue,
+    touched_buckets,
+    with_bucket,
+    write_buckets,
+    write_catalogue,
+)
+from churnlens.operators.versions import merge_version_states
+from churnlens.plans.analytics import executive_parts, executive_summary
 from churnlens.plans.warehouse import accepted_of, customer_version_state, screen_state
 from churnlens.session import folder_exists
 from churnlens.streaming.ingest import landing_stream
@@ -31,19 +39,30 @@ def _committed(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema("epoch long").parquet(path) if folder_exists(spark, path) else None
 
 
-def kpis_of_state(state: DataFrame) -> DataFrame:
-    """The executive KPI row over the accepted current versions of a version state."""
-    accepted = accepted_of(screen_state(state))
+def sums_of_state(state: DataFrame, buckets: int) -> DataFrame:
+    """Per bucket, the additive parts of the executive KPIs over its accepted customers."""
+    accepted = with_bucket(accepted_of(screen_state(state)), "customerID", buckets)
     fact_like = accepted.select(
+        "bucket",
         F.col("MonthlyCharges").alias("monthly_charges"),
         C.churn_flag("Churn").alias("churn_flag"),
         C.clv_score("tenure", "MonthlyCharges").alias("clv_score"),
     )
-    return executive_kpis_of_fact(fact_like)
+    return fact_like.groupBy("bucket").agg(*executive_parts())
 
 
-def fold_batch(root: str):
-    """A ``foreachBatch`` function folding a micro-batch into the state and publishing the KPI row."""
+def kpis_of_sums(sums: DataFrame) -> DataFrame:
+    """The executive KPI row from the parts of all buckets."""
+    counts = ("_n", "_churned", "_c_n", "_r_n", "_clv_n")
+    totals = {c: F.sum(c) for c in sums.columns if c != "bucket"}
+    return executive_summary(sums.agg(*[(F.coalesce(t, F.lit(0)) if c in counts else t).alias(c) for c, t in totals.items()]))
+
+
+def fold_batch(root: str, buckets: int = BUCKETS):
+    """A ``foreachBatch`` function folding a micro-batch into the state and publishing the KPI row.
+
+    ``buckets`` counts for the first epoch of a new state.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -51,13 +70,24 @@ def fold_batch(root: str):
         previous = None
         if committed is not None:
             previous = committed.where(F.col("epoch") < epoch_id).agg(F.max("epoch")).first()[0]
-        customer_version_state(batch).write.mode("overwrite").parquet(f"{root}/batch_state/epoch={epoch_id}")
-        state = spark.read.parquet(f"{root}/batch_state/epoch={epoch_id}")
+        catalogue = dict.fromkeys(range(buckets), epoch_id) if previous is None else read_catalogue(spark, f"{root}/buckets", previous)
+        count = len(catalogue)
+        batch_path = f"{root}/batch_state/epoch={epoch_id}"
+        with_bucket(customer_version_state(batch), "customerID", count).write.mode("overwrite").parquet(batch_path)
+        state = spark.read.parquet(batch_path)
+        schema, before = state.schema, {bucket: catalogue[bucket] for bucket in touched_buckets(state)}
+        catalogue |= dict.fromkeys(before, epoch_id)
+        if previous is not None and before:
+            earlier = read_buckets(spark, f"{root}/state", schema, before)
+            state = with_bucket(merge_version_states(earlier, state, key="customerID"), "customerID", count)
+        write_buckets(state, f"{root}/state", epoch_id)
+        sums = sums_of_state(spark.read.schema(schema).parquet(f"{root}/state/v={epoch_id}"), count)
         if previous is not None:
-            state = fold_versions(spark.read.parquet(f"{root}/state/epoch={previous}"), state, key="customerID")
-        state.write.mode("overwrite").parquet(f"{root}/state/epoch={epoch_id}")
-        state = spark.read.parquet(f"{root}/state/epoch={epoch_id}")
-        kpis_of_state(state).write.mode("overwrite").parquet(f"{root}/kpis/epoch={epoch_id}")
+            untouched = spark.read.parquet(f"{root}/sums/epoch={previous}").where(~F.col("bucket").isin(*before))
+            sums = untouched.unionByName(sums)
+        sums.coalesce(1).write.mode("overwrite").parquet(f"{root}/sums/epoch={epoch_id}")
+        kpis_of_sums(spark.read.parquet(f"{root}/sums/epoch={epoch_id}")).write.mode("overwrite").parquet(f"{root}/kpis/epoch={epoch_id}")
+        write_catalogue(spark, f"{root}/buckets", epoch_id, catalogue)
         spark.range(1).select(F.lit(epoch_id).cast("long").alias("epoch")).write.mode("overwrite").parquet(
             f"{root}/committed/e={epoch_id}"
         )

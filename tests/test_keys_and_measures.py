@@ -81,8 +81,8 @@ def test_one_row_without_grouping_even_when_empty(spark):
     assert len(out) == 1 and out[0].rate == 0.0 and out[0].mtm_rate == 0.0
 
 
-def test_folding_versions_with_and_without_broadcast_agree(spark):
-    from churnlens.operators.versions import fold_versions, merge_version_states, resolve_versions, version_state
+def test_versions_fold_the_same_in_parts_and_at_once(spark):
+    from churnlens.operators.versions import merge_version_states, resolve_versions, version_state
 
     rows = [(f"k{i % 37}", i % 5, i, f"v{i % 3}") for i in range(300)]
     df = spark.createDataFrame(rows, "k string, t long, b long, v string")
@@ -90,7 +90,18 @@ def test_folding_versions_with_and_without_broadcast_agree(spark):
     old, new = df.where("b < 200"), df.where("b >= 200")
     prev, batch = version_state(old, "k", ["t", "b"], cols), version_state(new, "k", ["t", "b"], cols)
     want = resolve_versions(version_state(df, "k", ["t", "b"], cols), "k").collect()
-    for limit, share in ((0, 0.1), (10_000, 1.0)):
-        got = resolve_versions(fold_versions(prev, batch, "k", max_broadcast_keys=limit, max_touched_share=share), "k")
-        assert sorted(got.collect()) == sorted(want)
     assert sorted(resolve_versions(merge_version_states(prev, batch, key="k"), "k").collect()) == sorted(want)
+
+
+def test_an_update_reads_each_bucket_from_the_version_that_wrote_it_last(spark):
+    from churnlens.operators.buckets import read_buckets, touched_buckets, with_bucket, write_buckets
+    from churnlens.session import run_dir
+
+    path = run_dir(spark, "test-buckets")
+    first = with_bucket(spark.range(100).selectExpr("cast(id as string) as k", "0 as n"), "k", 8)
+    second = first.where("bucket in (1, 5)").withColumn("n", F.lit(1))
+    write_buckets(first, path, 0)
+    write_buckets(second, path, 1)
+    catalogue = dict.fromkeys(range(8), 0) | dict.fromkeys(touched_buckets(second), 1)
+    got = {r.k: (r.bucket, r.n) for r in read_buckets(spark, path, first.schema, catalogue).collect()}
+    assert got == {r.k: (r.bucket, int(r.bucket in (1, 5))) for r in first.collect()}
