@@ -78,13 +78,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
     return left.join(renamed, cond, "left").drop(*[f"_j_{c}" for c in on])
 
 
+def cube_of(frame: DataFrame, grain: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Rows (``_n``), sums (``_s_<value>``) and non-null counts (``_c_<value>``) per ``grain``, of rows or of a finer cube."""
+    fresh = {"_n": F.count(F.lit(1))} | {f"_s_{v}": F.sum(v) for v in values} | {f"_c_{v}": F.count(v) for v in values}
+    return frame.groupBy(*grain).agg(*[(F.sum(c) if "_n" in frame.columns else part).alias(c) for c, part in fresh.items()])
+
+
 def evaluate(
     frame: DataFrame,
     measures: Sequence[Measure],
     by: Sequence[str] = (),
     filters: Mapping[str, Predicate] | None = None,
 ) -> DataFrame:
-    """``by`` columns plus one column per measure, for the groups present under ``filters``."""
+    """``by`` columns plus one column per measure, for the groups present under ``filters``.
+
+    ``frame`` has rows, or is a cube of :func:`cube_of` that keeps every column needed.
+    """
     filters = dict(filters or {})
     by = list(by)
     parts: dict[str, Part] = {}
@@ -95,11 +104,7 @@ def evaluate(
     override_cols = sorted({c for p in parts.values() for c in p.overrides})
     grain = list(dict.fromkeys(by + sorted(filters) + override_cols))
     values = sorted({p.value for p in parts.values() if p.value})
-    cube = frame.groupBy(*grain).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(v).alias(f"_s_{v}") for v in values],
-        *[F.count(v).alias(f"_c_{v}") for v in values],
-    )
+    cube = cube_of(frame, grain, values)
 
     def sliced(rows: DataFrame, keep: frozenset[str] | None) -> DataFrame:
         for c, pred in filters.items():

@@ -8,6 +8,8 @@ means over no rows are null.  Text comparisons are exact.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,8 +194,7 @@ def evaluate_measures(
     """Evaluate catalogue measures at the ``by`` grain under ``filters`` (column → predicate)."""
     measures = [MEASURES[n] for n in names]
     needed = set(by) | set(filters or {}) | {c for m in measures for p in m.parts.values() for c in p.overrides}
-    frame = star.view(*needed)
-    return evaluate(frame, measures, by, filters)
+    return evaluate(star.summed(*needed), measures, by, filters)
 
 
 CORE = ["total_customers", "total_churned", "churn_rate", "churn_rate_fmt", "total_retained", "retention_rate"]
@@ -210,23 +211,23 @@ INTERNET = [
 SENIOR = ["senior_churn_rate", "non_senior_churn_rate", "senior_vs_nonsenior_gap"]
 
 
-def measures_core_of(star: Star) -> DataFrame:
+def measures_core_of(star: Star, filters=None) -> DataFrame:
     """Core report measures over the whole star: customers, churned, churn rate and its text, retained,
     retention rate.
     """
-    return evaluate_measures(star, CORE)
+    return evaluate_measures(star, CORE, (), filters)
 
 
-def measures_revenue_of(star: Star) -> DataFrame:
+def measures_revenue_of(star: Star, filters=None) -> DataFrame:
     """Revenue measures over the whole star: totals, at risk, retained, ARPU by outcome and their gap,
     lifetime revenue and value.
     """
-    return evaluate_measures(star, REVENUE)
+    return evaluate_measures(star, REVENUE, (), filters)
 
 
-def measures_tenure_of(star: Star) -> DataFrame:
+def measures_tenure_of(star: Star, filters=None) -> DataFrame:
     """Average tenure overall, of churners and of retained customers."""
-    return evaluate_measures(star, TENURE)
+    return evaluate_measures(star, TENURE, (), filters)
 
 
 def measures_contract_of(star: Star, filters=None) -> DataFrame:
@@ -267,56 +268,41 @@ def measures_risk_of(star: Star, filters=None) -> DataFrame:
     )
 
 
-# Report header caption cases: (case id, sliced column, selected values).
-CAPTION_CASES = (
-    (1, None, ()),
-    (2, "contract_type", ("Two year",)),
-    (3, "contract_type", ("One year", "Two year")),
-    (4, "internet_service", ("DSL",)),
-)
+# Report header captions by case id: the selected values of each slicer.
+CAPTION_CASES: dict[int, dict[str, tuple]] = {
+    1: {},
+    2: {"contract_type": ("Two year",)},
+    3: {"contract_type": ("One year", "Two year")},
+    4: {"internet_service": ("DSL",)},
+}
 
 
-def selected_segment_title(star: Star, sliced: str | None, values) -> DataFrame:
-    """``selected_segment_title`` and customer count under one slicer, evaluated on the sliced star."""
-    view = star.view(*(["contract_type", "internet_service"]))
-    if sliced:
-        view = view.where(F.col(sliced).isin(*values))
-    agg = view.agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_distinct("contract_type").alias("_n_contract"),
-        F.min("contract_type").alias("_contract"),
-        F.count_distinct("internet_service").alias("_n_service"),
-        F.min("internet_service").alias("_service"),
+def captions_of(star: Star, selections: Mapping[str, Sequence], as_of: dt.date = dt.date(2026, 1, 15)) -> DataFrame:
+    """``selected_segment_title`` and ``kpi_subtitle`` under the slicers in ``selections``.
+
+    The title names the contract type if that is sliced, else the internet
+    service; several visible values read "Multiple".
+    """
+    view = star.summed("contract_type", "internet_service", *selections)
+    for column, values in selections.items():
+        view = view.where(F.col(column).isin(*values))
+    title = F.lit("All Customers")
+    for column, label in (("internet_service", "Service: "), ("contract_type", "Contract: ")):
+        if column in selections:
+            value = F.when(F.count_distinct(column) == 1, F.min(column)).otherwise("Multiple")
+            title = F.concat(F.lit(label), value)
+    customers = F.coalesce(F.sum("_n"), F.lit(0)) if "_n" in view.columns else F.count(F.lit(1))
+    return view.agg(title.alias("selected_segment_title"), customers.alias("customers")).select(
+        "selected_segment_title",
+        F.concat(
+            F.lit("As of "), F.date_format(F.lit(as_of), "MMM yyyy"), F.lit(" | "), thousands("customers"), F.lit(" customers analysed")
+        ).alias("kpi_subtitle"),
     )
-    if sliced == "contract_type":
-        title = F.concat(F.lit("Contract: "), F.when(F.col("_n_contract") == 1, F.col("_contract")).otherwise("Multiple"))
-    elif sliced == "internet_service":
-        title = F.concat(F.lit("Service: "), F.when(F.col("_n_service") == 1, F.col("_service")).otherwise("Multiple"))
-    else:
-        title = F.lit("All Customers")
-    return agg.select(title.alias("selected_segment_title"), "customers")
 
 
 def measures_captions_of(star: Star, as_of: dt.date = dt.date(2026, 1, 15)) -> DataFrame:
     """Report header captions (segment title and dated subtitle) under four slicer cases."""
-    from functools import reduce
-
-    rows = []
-    for case_id, sliced, values in CAPTION_CASES:
-        t = selected_segment_title(star, sliced, values)
-        rows.append(
-            t.select(
-                F.lit(case_id).alias("case_id"),
-                "selected_segment_title",
-                F.concat(
-                    F.lit("As of "),
-                    F.date_format(F.lit(as_of), "MMM yyyy"),
-                    F.lit(" | "),
-                    thousands("customers"),
-                    F.lit(" customers analysed"),
-                ).alias("kpi_subtitle"),
-            )
-        )
+    rows = [captions_of(star, selections, as_of).select(F.lit(case).alias("case_id"), "*") for case, selections in CAPTION_CASES.items()]
     return reduce(DataFrame.unionByName, rows)
 
 

@@ -8,17 +8,21 @@ never restricted.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.formatting import pct_half_up, percent_text, ratio
-from churnlens.operators.measures import Predicate
-from churnlens.plans.measures import evaluate_measures
+from churnlens.operators.measures import Predicate, cube_of
+from churnlens.plans.measures import MEASURE_VALUES, evaluate_measures
 from churnlens.plans.warehouse import STAR_CTE_SQL, Star, star_of
 from churnlens.schemas import ATTRIBUTE_OWNER, DIMENSION_KEYS
 
+Filters = Mapping[str, Predicate] | None
+
+
 def churned() -> Column:
     return F.col("churn_flag") == 1
 
@@ -28,7 +32,7 @@ def slice_star(star: Star, selections: dict[str, list]) -> Star:
 
     Each selection becomes a semi-join of the fact with the matching keys of its
     dimension (broadcast when small), so the fact is scanned once and no
-    dimension loses rows.
+    dimension loses rows.  A cube of the star is restricted alike.
     """
     fact = star.fact
     by_table: dict[str, list[Column]] = {}
@@ -41,7 +45,10 @@ def slice_star(star: Star, selections: dict[str, list]) -> Star:
         key = DIMENSION_KEYS[table]
         keys = star.dim(table).where(reduce(lambda a, b: a & b, preds)).select(key)
         fact = fact.join(keys, key, "left_semi")
-    return star.restrict(fact)
+    sliced = star.restrict(fact)
+    if star.cube is not None and {*selections} <= {*star.cube.columns}:
+        sliced.cube = reduce(lambda cube, item: cube.where(F.col(item[0]).isin(*item[1])), selections.items(), star.cube)
+    return sliced
 
 
 def cohort_filter(name: str) -> Column:
@@ -84,33 +91,36 @@ def _in(*values) -> Predicate:
     return lambda c: c.isin(*values)
 
 
-def overview_cards_of(star: Star, gender: tuple = ("Female",)) -> DataFrame:
+def overview_cards_of(star: Star, gender: tuple | None = ("Female",)) -> DataFrame:
     """Overview cards under the gender slicer Female: customers, formatted churn rate, monthly and
     annual revenue at risk.
     """
-    sliced = slice_star(star, {"gender": list(gender)})
-    agg = sliced.fact.agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(churned()).alias("_k"), F.sum(F.when(churned(), F.col("monthly_charges"))).alias("_r")
-    )
+    agg = _grouped(slice_star(star, {"gender": list(gender)}) if gender else star, [])
     return agg.select(
-        F.col("_n").cast("long").alias("total_customers"),
+        F.coalesce("_n", F.lit(0)).cast("long").alias("total_customers"),
         percent_text(F.coalesce(pct_half_up("_k", "_n"), F.lit(0.0))).alias("churn_rate_fmt"),
         F.col("_r").cast("decimal(18,2)").alias("monthly_revenue_at_risk"),
         (F.col("_r") * 12).cast("decimal(18,2)").alias("annual_revenue_at_risk"),
     )
 
 
-def _grouped(star: Star, by: list[str], where: Column | None = None) -> DataFrame:
-    view = star.view(*by)
-    if where is not None:
-        view = view.where(where)
+def _rows(view: DataFrame) -> Column:
+    """How many customers a row of ``view`` stands for."""
+    return F.col("_n") if "_n" in view.columns else F.lit(1)
+
+
+def _grouped(star: Star, by: list[str]) -> DataFrame:
+    view = star.summed(*by, "churn_flag")
+    charges, tenure, tenures = F.col("monthly_charges"), F.col("tenure_months"), F.when(F.col("tenure_months").isNotNull(), 1)
+    if "_n" in view.columns:
+        charges, tenure, tenures = F.col("_s_monthly_charges"), F.col("_s_tenure_months"), F.col("_c_tenure_months")
     return view.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(churned()).alias("_k"),
-        F.sum(F.when(churned(), F.col("monthly_charges"))).alias("_r"),
-        F.sum("monthly_charges").alias("_rev"),
-        F.sum("tenure_months").alias("_ts"),
-        F.count("tenure_months").alias("_tn"),
+        F.sum(_rows(view)).alias("_n"),
+        F.coalesce(F.sum(F.when(churned(), _rows(view))), F.lit(0)).alias("_k"),
+        F.sum(F.when(churned(), charges)).alias("_r"),
+        F.sum(charges).alias("_rev"),
+        F.sum(tenure).alias("_ts"),
+        F.sum(tenures).alias("_tn"),
     )
 
 
@@ -157,9 +167,9 @@ def payment_revenue_at_risk_of(star: Star) -> DataFrame:
     return _grouped(star, ["payment_method"]).select("payment_method", at_risk())
 
 
-def arpu_comparison_of(star: Star) -> DataFrame:
+def arpu_comparison_of(star: Star, filters: Filters = None) -> DataFrame:
     """Average monthly charge of churned and of retained customers, as two rows."""
-    m = evaluate_measures(star, ["avg_arpu_churned", "avg_arpu_retained"])
+    m = evaluate_measures(star, ["avg_arpu_churned", "avg_arpu_retained"], (), filters)
     return m.select(
         F.inline(
             F.array(
@@ -213,10 +223,10 @@ ALL_ATTRIBUTES = [
 ]
 
 
-def risk_score_matrix_of(star: Star, by: list[str] | None = None) -> DataFrame:
+def risk_score_matrix_of(star: Star, by: list[str] | None = None, filters: Filters = None) -> DataFrame:
     """Risk label and share of all revenue at risk for every combination of all dimension attributes."""
     by = by or ALL_ATTRIBUTES
-    m = evaluate_measures(star, ["total_customers", "churn_rate", "churn_risk_score", "revenue_at_risk_share"], by)
+    m = evaluate_measures(star, ["total_customers", "churn_rate", "churn_risk_score", "revenue_at_risk_share"], by, filters)
     return m.withColumnRenamed("total_customers", "customers")
 
 
@@ -231,9 +241,9 @@ def tenure_funnel_of(star: Star) -> DataFrame:
     return _grouped(star, ["tenure_band"]).select("tenure_band", F.col("_k").cast("long").alias("total_churned"))
 
 
-def autopay_comparison_of(star: Star) -> DataFrame:
-    """Auto-pay and manual-pay churn rates side by side."""
-    return evaluate_measures(star, ["auto_pay_churn_rate", "manual_pay_churn_rate"])
+def autopay_comparison_of(star: Star, filters: Filters = None) -> DataFrame:
+    """Auto-pay and manual-pay churn rates side by side; an auto-pay slicer is replaced by each measure's own."""
+    return evaluate_measures(star, ["auto_pay_churn_rate", "manual_pay_churn_rate"], (), filters)
 
 
 # Published churn drivers: (driver, cohort, comparison cohort); None compares with all customers.
@@ -251,12 +261,17 @@ def drivers() -> tuple:
 
 def driver_comparison_of(star: Star) -> DataFrame:
     """Each driver cohort's churn rate against its comparison cohort, from one pass over the star."""
-    view = star.view("contract_type", "payment_method", "internet_service", "online_security", "senior_citizen")
-    aggs = [F.count(F.lit(1)).alias("all_n"), F.count_if(churned()).alias("all_k")]
+    attributes = "contract_type", "payment_method", "internet_service", "online_security", "senior_citizen"
+    view = star.summed(*attributes, "tenure_months", "churn_flag")
+
+    def customers(where: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(where, _rows(view))), F.lit(0)).alias(name)
+
+    aggs = [customers(F.lit(True), "all_n"), customers(churned(), "all_k")]
     for i, (_, cohort, comparison) in enumerate(drivers()):
-        aggs += [F.count_if(cohort).alias(f"n{i}"), F.count_if(cohort & churned()).alias(f"k{i}")]
+        aggs += [customers(cohort, f"n{i}"), customers(cohort & churned(), f"k{i}")]
         if comparison is not None:
-            aggs += [F.count_if(comparison).alias(f"cn{i}"), F.count_if(comparison & churned()).alias(f"ck{i}")]
+            aggs += [customers(comparison, f"cn{i}"), customers(comparison & churned(), f"ck{i}")]
     agg = view.agg(*aggs)
     rows = []
     for i, (driver, _, comparison) in enumerate(drivers()):
@@ -285,12 +300,14 @@ def top_churners_report_of(star: Star, k: int = 20, internet_service: tuple = ("
     )
 
 
-def priority_segments_of(star: Star, by: tuple = ("contract_type", "internet_service", "payment_method")) -> DataFrame:
+def priority_segments_of(
+    star: Star, by: tuple = ("contract_type", "internet_service", "payment_method"), filters: Filters = None
+) -> DataFrame:
     """Segments ranked by their share of all monthly revenue at risk; ties share a rank.
 
     The rank window sees one row per segment, so it runs on the small aggregate.
     """
-    m = evaluate_measures(star, ["revenue_at_risk_share"], list(by))
+    m = evaluate_measures(star, ["revenue_at_risk_share"], list(by), filters)
     return m.withColumn("priority_rank", F.rank().over(Window.orderBy(F.desc("revenue_at_risk_share"))).cast("int"))
 
 
@@ -518,55 +535,80 @@ FROM roles r LEFT JOIN vis v USING (role) GROUP BY r.role"""
 # ---------------------------------------------------------------- the full report refresh
 
 
-def report_datasets(star: Star) -> dict:
-    """Builders of every visual's dataset and of the measure catalogue, by report page."""
+# What most visuals group or slice by.  The number of their combinations doesn't grow with the customers.
+CHARTED = [
+    "contract_type", "contract_risk", "paperless_billing", "payment_method", "is_auto_pay", "internet_service", "online_security",
+    "gender", "senior_citizen", "tenure_months", "tenure_band", "revenue_segment", "churn_flag",
+]
+# The reader's selection that the report is refreshed for.
+PAGE_SLICERS = {"gender": ("Female",)}
+
+
+def with_cube(star: Star, path: str) -> Star:
+    """The star with its fact summed up by the charted attributes, written once to ``path``."""
+    cube_of(star.view(*CHARTED), CHARTED, MEASURE_VALUES).write.mode("overwrite").parquet(path)
+    return Star(star.tables, star.root, star.fact.sparkSession.read.parquet(path))
+
+
+def report_datasets(star: Star, slicers: Mapping[str, Sequence] | None = None) -> dict:
+    """Builders of every visual's dataset and of the measure catalogue, by report page, all under ``slicers``.
+
+    Measures take the slicers as filters, so those that compare with all
+    customers, or that replace a slicer with their own, still do.
+    """
     from churnlens.plans import measures as M
     from churnlens.plans.scenarios import churn_reduction_savings_of, conversion_revenue_saved_of
 
+    slicers = dict(slicers or {})
+    filters = {column: _in(*values) for column, values in slicers.items()}
+    sliced = slice_star(star, slicers)
     return {
-        "overview/overview_cards": lambda: overview_cards_of(star),
-        "overview/contract_risk_share": lambda: contract_risk_share_of(star),
-        "overview/retained_vs_churned": lambda: retained_vs_churned_of(star),
-        "overview/tenure_rate_curve": lambda: tenure_rate_curve_of(star),
-        "revenue/revenue_segment_pivot": lambda: revenue_segment_pivot_of(star),
-        "revenue/top_churners_report": lambda: top_churners_report_of(star),
-        "revenue/payment_revenue_at_risk": lambda: payment_revenue_at_risk_of(star),
-        "revenue/arpu_comparison": lambda: arpu_comparison_of(star),
-        "revenue/clv_histogram": lambda: clv_histogram_of(star),
-        "drivers/churn_heatmap": lambda: churn_heatmap_of(star),
-        "drivers/payment_retained_vs_churned": lambda: payment_retained_vs_churned_of(star),
-        "drivers/addon_impact": lambda: addon_impact_of(star),
-        "drivers/senior_comparison": lambda: senior_comparison_of(star),
-        "drivers/paperless_impact": lambda: paperless_impact_of(star),
-        "drivers/driver_comparison": lambda: driver_comparison_of(star),
-        "segments/risk_score_matrix": lambda: risk_score_matrix_of(star),
-        "segments/contract_payment_profile": lambda: contract_payment_profile_of(star),
-        "segments/tenure_funnel": lambda: tenure_funnel_of(star),
-        "segments/autopay_comparison": lambda: autopay_comparison_of(star),
-        "actions/churn_reduction_savings": lambda: churn_reduction_savings_of(star),
-        "actions/conversion_revenue_saved": lambda: conversion_revenue_saved_of(star),
-        "actions/priority_segments": lambda: priority_segments_of(star),
-        "measures/core": lambda: M.measures_core_of(star),
-        "measures/revenue": lambda: M.measures_revenue_of(star),
-        "measures/tenure": lambda: M.measures_tenure_of(star),
-        "measures/contract": lambda: M.measures_contract_of(star),
-        "measures/payment": lambda: M.measures_payment_of(star),
-        "measures/internet": lambda: M.measures_internet_of(star),
-        "measures/senior": lambda: M.measures_senior_of(star),
-        "measures/vs_overall": lambda: M.measures_vs_overall_of(star),
-        "measures/risk": lambda: M.measures_risk_of(star),
-        "measures/captions": lambda: M.measures_captions_of(star),
+        "overview/captions": lambda: M.captions_of(star, slicers),
+        "overview/overview_cards": lambda: overview_cards_of(sliced, gender=None),
+        "overview/contract_risk_share": lambda: contract_risk_share_of(sliced),
+        "overview/retained_vs_churned": lambda: retained_vs_churned_of(sliced),
+        "overview/tenure_rate_curve": lambda: tenure_rate_curve_of(sliced),
+        "revenue/revenue_segment_pivot": lambda: revenue_segment_pivot_of(sliced),
+        "revenue/top_churners_report": lambda: top_churners_report_of(sliced),
+        "revenue/payment_revenue_at_risk": lambda: payment_revenue_at_risk_of(sliced),
+        "revenue/arpu_comparison": lambda: arpu_comparison_of(star, filters),
+        "revenue/clv_histogram": lambda: clv_histogram_of(sliced),
+        "drivers/churn_heatmap": lambda: churn_heatmap_of(sliced),
+        "drivers/payment_retained_vs_churned": lambda: payment_retained_vs_churned_of(sliced),
+        "drivers/addon_impact": lambda: addon_impact_of(sliced),
+        "drivers/senior_comparison": lambda: senior_comparison_of(sliced),
+        "drivers/paperless_impact": lambda: paperless_impact_of(sliced),
+        "drivers/driver_comparison": lambda: driver_comparison_of(sliced),
+        "segments/risk_score_matrix": lambda: risk_score_matrix_of(star, filters=filters),
+        "segments/contract_payment_profile": lambda: contract_payment_profile_of(sliced),
+        "segments/tenure_funnel": lambda: tenure_funnel_of(sliced),
+        "segments/autopay_comparison": lambda: autopay_comparison_of(star, filters),
+        "actions/churn_reduction_savings": lambda: churn_reduction_savings_of(sliced),
+        "actions/conversion_revenue_saved": lambda: conversion_revenue_saved_of(star, filters=filters),
+        "actions/priority_segments": lambda: priority_segments_of(star, filters=filters),
+        "measures/core": lambda: M.measures_core_of(star, filters),
+        "measures/revenue": lambda: M.measures_revenue_of(star, filters),
+        "measures/tenure": lambda: M.measures_tenure_of(star, filters),
+        "measures/contract": lambda: M.measures_contract_of(star, filters),
+        "measures/payment": lambda: M.measures_payment_of(star, filters),
+        "measures/internet": lambda: M.measures_internet_of(star, filters),
+        "measures/senior": lambda: M.measures_senior_of(star, filters),
+        "measures/vs_overall": lambda: M.measures_vs_overall_of(star, filters),
+        "measures/risk": lambda: M.measures_risk_of(star, filters),
     }
 
 
-def refresh_report(star: Star, target: str) -> DataFrame:
+def refresh_report(star: Star, target: str, slicers: Mapping[str, Sequence] | None = None) -> DataFrame:
     """Write every dataset under ``target`` and return ``(dataset, rows)`` read back from the written
     files.
+
+    The fact is summed up once; only the visuals that show single customers,
+    their lifetime values or all attributes read it again.
     """
     from churnlens.sources.publish import write_parquet_tables
 
     spark = star.fact.sparkSession
-    datasets = report_datasets(star)
+    datasets = report_datasets(with_cube(star, f"{target.rstrip('/')}/_cube"), slicers)
     write_parquet_tables(datasets, target)
     parts = [
         spark.read.parquet(f"{target.rstrip('/')}/{name}").select(F.lit(name).alias("dataset"), F.count(F.lit(1)).cast("long").alias("rows"))
@@ -576,9 +618,9 @@ def refresh_report(star: Star, target: str) -> DataFrame:
 
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the loaded star from its files, evaluate the catalogue and write every visual's dataset."""
+    """Import the loaded star from its files, evaluate the catalogue and write every visual's dataset for female customers."""
     from churnlens.plans.warehouse import read_star
     from churnlens.session import run_dir
 
     star = read_star(spark, star_of(spark, data_dir).root)
-    return refresh_report(star, run_dir(spark, "report"))
+    return refresh_report(star, run_dir(spark, "report"), PAGE_SLICERS)

@@ -15,7 +15,7 @@ from churnlens.plans.warehouse import STAR_CTE_SQL, Star, star_of
 
 def churn_reduction_savings_of(star: Star, rates: tuple[float, ...] = (0.10,)) -> DataFrame:
     """Monthly revenue saved if churn falls by each fraction: revenue at risk × reduction."""
-    at_risk = star.fact.agg(F.sum(F.when(F.col("churn_flag") == 1, F.col("monthly_charges")))).scalar()
+    at_risk = evaluate_measures(star, ["monthly_revenue_at_risk"]).scalar()
     steps = star.fact.sparkSession.range(1).select(F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("reduction_rate"))
     return steps.select("reduction_rate", (at_risk.cast("double") * F.col("reduction_rate")).alias("monthly_saving"))
 

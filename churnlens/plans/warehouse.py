@@ -257,6 +257,8 @@ class Star:
 
     tables: dict[str, DataFrame]
     root: str | None = None
+    #: The fact summed up by some attributes (see ``operators.measures.cube_of``), to answer groupings by these.
+    cube: DataFrame | None = None
 
     @property
     def fact(self) -> DataFrame:
@@ -279,6 +281,12 @@ class Star:
             out = out.join(self.tables[table].select(key, *names), key, "inner")
         return out
 
+    def summed(self, *attributes: str) -> DataFrame:
+        """The cube if it has all ``attributes``, else their :meth:`view`."""
+        if self.cube is not None and {*attributes} <= {*self.cube.columns}:
+            return self.cube
+        return self.view(*attributes)
+
     def restrict(self, fact: DataFrame) -> "Star":
         return Star({**self.tables, "fact_customer_churn": fact}, self.root)
 
