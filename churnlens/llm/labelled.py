@@ -14,28 +14,37 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int, chars: int = 50_000) -> list[tuple[str, int]]:
-    """At most ``rows`` texts of each label value, chosen by a hash of the id, as (text, label).
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int, chars: int = 50_000
+) -> tuple[list[tuple[str, int]], tuple[float, float]]:
+    """At most ``rows`` texts of each label value, chosen by a hash of the id, as (text, label), and what a text of each label counts.
 
     Texts of more than ``chars`` characters are left out, so the sample has a
     fixed size limit.  It only fits a classifier; scoring takes every document.
+    The weights give both labels the shares that they have among all documents
+    to learn from, however many of them the sample holds.
     """
     known = labels.where(F.col(label).isin(0, 1) & learn).groupBy("doc_id").agg(F.max(label).alias("label"))
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, chars)).join(known, "doc_id")
+    written = docs.select("doc_id", "text").where(F.length("text") > 0).join(known, "doc_id")
+    texts = written.where(F.length("text") <= chars)
     order = F.xxhash64("doc_id"), F.col("doc_id"), F.col("text")
     picked = [texts.where(F.col("label") == value).orderBy(*order).limit(rows) for value in (0, 1)]
-    return [(row["text"], row["label"]) for part in picked for row in part.collect()]
+    sample = [[(row["text"], row["label"]) for row in part.collect()] for part in picked]
+    totals = {row["label"]: row["count"] for row in written.groupBy("label").count().collect()}
+    size, total = sum(map(len, sample)), sum(totals.values())
+    weights = [totals[value] / total * size / len(part) if part else 1.0 for value, part in enumerate(sample)]
+    return [pair for part in sample for pair in part], (weights[0], weights[1])
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2, steps: int = 50) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method; the last one is the constant."""
+def fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float = 1e-2, steps: int = 50) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method, where a row stands for ``counts`` rows; the last one is the constant."""
     x = np.column_stack([features, np.ones(len(features))])
     ridge = penalty * np.eye(x.shape[1])
     weights = np.zeros(x.shape[1])
     for _ in range(steps):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - chance) - ridge @ weights
-        curve = (x * (chance * (1 - chance))[:, None]).T @ x + ridge
+        slope = x.T @ (counts * (labels - chance)) - ridge @ weights
+        curve = (x * (counts * chance * (1 - chance))[:, None]).T @ x + ridge
         weights += np.linalg.solve(curve, slope)
     return weights
 

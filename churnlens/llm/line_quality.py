@@ -83,25 +83,29 @@ def marginals(scores: list[float], good_pair: float, bad_pair: float) -> tuple[l
     return found[::-1], float(good_pairs), float(bad_pairs)
 
 
-def train(sample: list[tuple[str, int]]) -> LineModel:
-    """Weights that make the labels likely, each document's label (1 good) standing for all its lines."""
+def train(sample: list[tuple[str, int]], label_weights: tuple[float, float] = (1.0, 1.0)) -> LineModel:
+    """Weights that make the labels likely, each document's label (1 good) standing for all its lines.
+
+    A document counts as much as ``label_weights`` has for its label.
+    """
     measured = [(line_measures(text)[0], label) for text, label in sample]
     measured = [(lines, label) for lines, label in measured if len(lines)]
     if not measured:
         return LineModel(np.zeros(1), 0.0, 0.0)
     lines = np.vstack([m for m, _ in measured])
     counts = np.array([len(m) for m, _ in measured])
-    share = np.repeat(1 / counts, counts)  # long documents count no more than short ones
+    counted = np.array([label_weights[label] for _, label in measured])
+    share = np.repeat(counted / counts, counts)  # long documents count no more than short ones
     labels = np.repeat([float(label) for _, label in measured], counts)
     ends = np.cumsum(counts)
     weights, pace = np.zeros(lines.shape[1] + 2), np.full(lines.shape[1] + 2, 1e-8)
     for _ in range(STEPS):
         scores = (lines @ weights[:-2]).tolist()
         chances, pairs = [], np.zeros(2)
-        for end, count, (_, label) in zip(ends, counts, measured, strict=True):
+        for end, count, weight, (_, label) in zip(ends, counts, counted, measured, strict=True):
             found, good, bad = marginals(scores[end - count : end], weights[-2], weights[-1])
             chances += found
-            pairs += np.array([(count - 1) * label - good, (count - 1) * (1 - label) - bad]) / count
+            pairs += np.array([(count - 1) * label - good, (count - 1) * (1 - label) - bad]) * weight / count
         slope = np.concatenate([lines.T @ ((labels - np.array(chances)) * share), pairs]) / len(counts) - PENALTY * weights
         pace = 0.9 * pace + 0.1 * slope**2
         weights = weights + STEP_SIZE * slope / np.sqrt(pace + 1e-8)
@@ -127,6 +131,6 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
 def document_line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score and verdict of every document, learned from ``labels.quality`` outside the held-out fold."""
     docs = documents(spark, sf_dir)
-    model = train(labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality", ~held_out(4, 2), SAMPLE_ROWS))
+    model = train(*labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality", ~held_out(4, 2), SAMPLE_ROWS))
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))

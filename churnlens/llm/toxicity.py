@@ -82,8 +82,11 @@ def evidence(differences: list[int], threshold: int) -> tuple[float, float]:
     return math.log1p(hits), math.log1p(200 * hits / max(1, len(differences)))
 
 
-def train(sample: list[tuple[str, int]]) -> ToxicityModel:
-    """Dictionaries from every other (text, label) pair, threshold and weights from the rest; label 1 means toxic."""
+def train(sample: list[tuple[str, int]], label_weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
+    """Dictionaries from every other (text, label) pair, threshold and weights from the rest; label 1 means toxic.
+
+    A text counts as much as ``label_weights`` has for its label.
+    """
     counts, totals = (Counter(), Counter()), [1, 1]
     for text, label in sample[::2]:
         counts[label].update({*letters(text.lower())})
@@ -104,13 +107,14 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
 
     scale = WindowScale(toxic, ordinary, frame)
     labels = np.array([label for _, label in sample[1::2]], float)
+    counted = np.where(labels == 1, label_weights[1], label_weights[0])
     measured = [scale.differences(text) for text, _ in sample[1::2]]  # none that the dictionaries have seen
     best: tuple[float, int, tuple[float, ...]] | None = None
     for threshold in THRESHOLDS:
         features = np.array([evidence(found, threshold) for found in measured]).reshape(-1, 2)
-        weights = fit_logistic(features, labels)
+        weights = fit_logistic(features, labels, counted)
         chance = 1 / (1 + np.exp(-np.clip(features @ weights[:-1] + weights[-1], -30, 30)))
-        loss = -np.log(np.where(labels == 1, chance, 1 - chance) + 1e-9).sum()
+        loss = -(counted * np.log(np.where(labels == 1, chance, 1 - chance) + 1e-9)).sum()
         if best is None or loss < best[0]:
             best = float(loss), threshold, tuple(weights.tolist())
     return ToxicityModel(toxic, ordinary, frame, best[1], best[2])
@@ -140,7 +144,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of ``labels.toxic``, learned outside the held-out fold."""
-    return train(labelled_sample(docs, labels, "toxic", ~held_out(5, 0), SAMPLE_ROWS))
+    return train(*labelled_sample(docs, labels, "toxic", ~held_out(5, 0), SAMPLE_ROWS))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

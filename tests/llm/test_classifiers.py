@@ -25,6 +25,17 @@ def test_held_out_documents_are_ranked(spark, data_root):
         assert ranked_right(scored) > least
 
 
+def test_scores_follow_the_label_shares_of_all_documents(spark, tmp_path, monkeypatch):
+    ids = range(600)
+    table(spark, [prose(1, 60)] * len(ids)).write.parquet(f"{tmp_path}/documents.parquet")  # nothing in the text tells the labels apart
+    spark.createDataFrame([(i, int(i % 10 > 0), int(i % 10 == 0)) for i in ids], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    for operator, query, share in ((toxicity, toxicity.document_toxicity, 0.1), (line_quality, line_quality.document_line_quality, 0.9)):
+        monkeypatch.setattr(operator, "SAMPLE_ROWS", 30)
+        assert abs(query(spark, str(tmp_path)).first()["score"] - share) < 0.05
+
+
 def test_words_of_toxic_documents_compress_better():
     sample = [(prose(i, 50) + (" dreadful" if i % 4 < 2 else ""), int(i % 4 < 2)) for i in range(80)]  # "dreadful" plays the insult
     model = toxicity.train(sample)
