@@ -85,7 +85,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows with a repeated anchor.  All but the first of equal ones in a batch are ``known`` to repeat."""
+    """Windows with a repeated anchor.  Equal ones at another place than the first in a batch are ``known`` to repeat."""
     for batch in batches:
         parts = []
         for doc, text, repeated in zip(*[c.to_pylist() for c in batch.columns], strict=True):
@@ -101,8 +101,10 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         window, anchor, doc, start = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.lexsort((start, doc, anchor, window))
         window, anchor, doc, start = window[order], anchor[order], doc[order], start[order]
-        known = np.zeros(len(window), bool)
-        known[1:] = (window[1:] == window[:-1]) & (anchor[1:] == anchor[:-1])
+        new = np.ones(len(window), bool)
+        new[1:] = (window[1:] != window[:-1]) | (anchor[1:] != anchor[:-1])
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        known = (doc != doc[first]) | (start != start[first])  # repeated rows of a document have the same places
         window = np.where(known, mixed(doc.astype(np.uint64) + mixed(start.astype(np.uint64))), window)  # these need no company
         columns = [window.view(np.int64), anchor.view(np.int64), doc, start, known]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "anchor", "doc_id", "start", "known"])
@@ -127,7 +129,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         _window_rows, "window long, anchor long, doc_id long, start long, known boolean"
     )
     order = Window.partitionBy("window", "anchor").orderBy("doc_id", "start")
-    later = windows.withColumn("nth", F.row_number().over(order)).where("known or nth > 1").select("doc_id", "start")
+    later = windows.withColumn("nth", F.dense_rank().over(order)).where("known or nth > 1").select("doc_id", "start")
     return later.union(copies.select("doc_id", F.lit(WHOLE).cast("long")))
 
 

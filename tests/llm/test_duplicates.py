@@ -84,6 +84,14 @@ def test_repeats_equal_a_plain_search(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in found} == expected
 
 
+def test_repeated_rows_keep_one_text(spark):
+    text, other = prose(1, 60), prose(2, 30)
+    docs = table(spark, [(3, text), (3, text), (5, f"{other} {text}"), (5, f"{other} {text}"), (6, text)])
+    for parts in (docs.coalesce(1), docs.repartition(5)):
+        kept = sorted((r["doc_id"], r["kept"]) for r in remove_repeats(parts).collect())
+        assert kept == [(3, text), (3, text), (5, other), (5, other), (6, "")]
+
+
 def test_shards_are_level_and_keep_copies_together(spark):
     rng = random.Random(8)
     texts = [prose(i, rng.randint(1, 300)) for i in range(400)] + [prose(5, 200)] * 30
