@@ -1,9 +1,8 @@
 """Passages that repeat across documents, removed at every place but the first.
 
-A document is parsed into factors: stretches of words that already occur earlier
-in the corpus.  A stretch counts from 20 words on, so the index holds windows of
-20 words, and a factor grows while the window at its right end occurs earlier;
-checking each window also covers those that lie across two earlier passages.
+A passage repeats if it has 20 words or more that occur earlier in the corpus.
+Each window of 20 words is looked up by its hash, and the words of all windows
+that occur earlier go; this also covers windows across two earlier passages.
 
 Indexing every window of a large corpus would cost many times its size.  Each
 window is therefore filed under its anchor, the smallest hash among its runs of
