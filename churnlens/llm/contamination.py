@@ -2,11 +2,13 @@
 
 Text is turned into a template first: numbers, units after a number, and names
 (capitalised words inside a sentence) become placeholders, so a question asked
-again with other values keeps its template.  Windows of template words that
+again with other values keeps its template.  A name of several words has one
+placeholder, and so has a number with its unit.  Windows of template words that
 documents share with a benchmark item are found by hash.  Windows on one diagonal
-belong to one copy; it counts if it covers most of the item and if its slots are
-filled consistently: each value of the item always stands for the same value in
-the document.
+belong to one copy, and so do those on diagonals nearby that follow in order, as
+after an inserted word.  A copy counts if it covers most of the item and if its
+slots are filled consistently: each value of the item always stands for the same
+value in the document.
 
 The benchmark is the query set.  It goes to the tasks in blocks of limited size,
 and each document is read once for each block, so nothing is shuffled.
@@ -31,6 +33,8 @@ from churnlens.llm.texts import documents, find_words
 
 #: Template words in a window; shorter items are one window.
 WINDOW_WORDS = 8
+#: Words that may be added or left out between two windows of one copy.
+MAX_DRIFT = 8
 #: Share of an item's words that matching windows must cover.
 MIN_COVERED = 0.6
 #: Characters of benchmark text in a block.
@@ -38,7 +42,7 @@ BLOCK_CHARS = 20_000_000
 #: Words that a worker remembers before it starts anew.
 CACHED_WORDS = 500_000
 
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+NUMBER, NAME = "<number>", "<name>"
 number = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:st|nd|rd|th|%)?").fullmatch
 glued = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*([^\W\d_]+|°[CF])").fullmatch
 UNITS = frozenset(
@@ -52,19 +56,19 @@ EDGES = ".,;:!?\"'()[]{}*_#&$%|<>"
 class Templates:
     """Turns texts into template word hashes, remembering words."""
 
-    placeholders = {kind: xxhash.xxh64_intdigest(kind) for kind in (NUMBER, UNIT, NAME)}
+    placeholders = {kind: xxhash.xxh64_intdigest(kind) for kind in (NUMBER, NAME)}
 
     def __init__(self):
         self._place: dict[str, int] = {}
         #: For each known word: its hash at the start of a sentence and inside it, then whether it is a word at all,
-        #: a number, a unit, and the end of a sentence.
+        #: a number, a unit, the end of a sentence, and followed by a punctuation mark.
         self._hashes = np.zeros((2, CACHED_WORDS), np.uint64)
-        self._flags = np.zeros((4, CACHED_WORDS), bool)
+        self._flags = np.zeros((5, CACHED_WORDS), bool)
 
-    def _describe(self, word: str) -> tuple[tuple[int, int], tuple[bool, bool, bool, bool]]:
+    def _describe(self, word: str) -> tuple[tuple[int, int], tuple[bool, bool, bool, bool, bool]]:
         if word.isalpha() and word.islower():  # most words
             plain = xxhash.xxh64_intdigest(word)
-            return (plain, plain), (True, False, word in UNITS, False)
+            return (plain, plain), (True, False, word in UNITS, False, False)
         value = word.strip(EDGES)
         lower = value.lower()
         plain = inside = xxhash.xxh64_intdigest(lower)
@@ -74,10 +78,10 @@ class Templates:
         elif value[:1].isupper() and value[1:].islower():
             inside = self.placeholders[NAME]
         ends = word.rstrip("\"')*_#&$%").endswith((".", "!", "?", ":"))
-        return (plain, inside), (bool(value), is_number, lower in UNITS, ends)
+        return (plain, inside), (bool(value), is_number, lower in UNITS, ends, not word.endswith(value))
 
     def __call__(self, text: str) -> tuple[np.ndarray, list[str], np.ndarray]:
-        """Template word hashes of ``text``, its words, and which of them the hashes belong to.
+        """Template word hashes of ``text``, its words, and the first and last of them that each hash stands for.
 
         Words without letters or digits aren't part of a template.
         """
@@ -85,7 +89,7 @@ class Templates:
         if len(known) + len(words) > self._flags.shape[1]:
             known.clear()
             if len(words) > self._flags.shape[1]:
-                self._hashes, self._flags = np.zeros((2, len(words)), np.uint64), np.zeros((4, len(words)), bool)
+                self._hashes, self._flags = np.zeros((2, len(words)), np.uint64), np.zeros((5, len(words)), bool)
         new, start = list({*words}.difference(known)), len(known)
         if new:
             hashes, flags = zip(*[self._describe(word) for word in new], strict=True)
@@ -95,12 +99,25 @@ class Templates:
         places = np.array([known[word] for word in words], np.int64)
         used = np.flatnonzero(self._flags[0, places])
         places = places[used]
-        _, numbers, units, ends = self._flags[:, places]
+        _, numbers, units, ends, stops = self._flags[:, places]
         first, counted = np.ones(len(places), bool), np.zeros(len(places), bool)
         first[1:], counted[1:] = ends[:-1], numbers[:-1]
         plain, inside = self._hashes[:, places]
         hashes = np.where(first, plain, inside)
-        return np.where(counted & units, np.uint64(self.placeholders[UNIT]), hashes), words, used
+        more = counted & units  # belongs to the word before
+        names = (hashes == np.uint64(self.placeholders[NAME])) & ~more
+        more[1:] |= names[1:] & names[:-1] & ~stops[:-1]
+        begins = np.flatnonzero(~more)
+        last = np.append(begins[1:], len(used))[: len(begins)] - 1
+        return hashes[begins], words, np.column_stack([used[begins], used[last]])
+
+
+def slot_value(words: list[str]) -> tuple[str, ...]:
+    """The parts of a value in lower case; ``5km`` has the same as ``5 km``."""
+    parts = [part for word in words if (part := word.strip(EDGES).lower())]
+    if len(parts) == 1 and (found := glued(parts[0])):
+        return parts[0][: found.start(1)], found[1]
+    return tuple(parts)
 
 
 class Leak(NamedTuple):
@@ -110,6 +127,42 @@ class Leak(NamedTuple):
     changed: int
 
 
+def aligned(diagonals: dict[int, list[int]], length: int, least: float) -> Iterator[dict[int, int]]:
+    """Places of an item with their places in a document, for each possible copy that covers ``least`` places.
+
+    ``diagonals`` has the starts of matching windows in the item by how far the
+    document's are shifted.  A copy lies on one diagonal, or goes on from one to
+    another within MAX_DRIFT, in order on both sides.
+    """
+    runs: list[tuple[int, int, int]] = []  # first place, end and shift of windows without a gap
+    for shift, places in diagonals.items():
+        covered = sorted({place + k for place in places for k in range(length)})
+        if len(covered) >= least:
+            yield {p: p + shift for p in covered}
+        begin = covered[0]
+        for a, b in zip(covered, [*covered[1:], None], strict=True):
+            if b != a + 1:
+                runs.append((begin, a + 1, shift))
+                begin = b
+    if len(diagonals) == 1:
+        return
+    chains: dict[int, list[tuple[int, int, tuple | None]]] = {}  # by shift: words covered, end, and the (run, start, chain before)
+    for begin, end, shift in sorted(runs):
+        best = end - begin, end, (shift, begin, end, None)
+        for near in range(shift - MAX_DRIFT, shift + MAX_DRIFT + 1):
+            for size, before, chain in chains.get(near, ()):
+                start = max(begin, before, before + near - shift)  # after the chain on both sides
+                if start < end and size + end - start > best[0]:
+                    best = size + end - start, end, (shift, start, end, chain)
+        chains.setdefault(shift, []).append(best)
+        if best[0] >= least and best[2][3] is not None:
+            found, chain = {}, best[2]
+            while chain is not None:
+                found.update((p, p + chain[0]) for p in range(chain[1], chain[2]))
+                chain = chain[3]
+            yield found
+
+
 class BenchmarkIndex:
     """Windows of benchmark items by hash."""
 
@@ -119,7 +172,7 @@ class BenchmarkIndex:
         self._items = []
         for text in texts:
             hashes, words, used = self._templates(text)
-            self._items.append((hashes, [words[i].strip(EDGES).lower() for i in used.tolist()]))
+            self._items.append((hashes, [slot_value(words[a : b + 1]) for a, b in used.tolist()]))
         hashes, items, places = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
         self._short = sorted({len(words) for words, _ in self._items if 0 < len(words) < WINDOW_WORDS})
         for item, (words, _) in enumerate(self._items):
@@ -141,29 +194,37 @@ class BenchmarkIndex:
             windows = run_hashes(words, length)
             starts = np.flatnonzero(self._filter[windows >> np.uint64(44)])  # few windows get past this
             low, high = (np.searchsorted(self._hashes, windows[starts], side) for side in ("left", "right"))
-            copies: dict[tuple[int, int], list[int]] = {}
+            copies: dict[int, dict[int, list[int]]] = {}
             for start, first, last in zip(starts.tolist(), low.tolist(), high.tolist(), strict=True):
                 for row in range(first, last):
                     item, place = int(self._item[row]), int(self._place[row])
                     if min(WINDOW_WORDS, len(self._items[item][0])) == length:
-                        copies.setdefault((item, start - place), []).append(place)
-            for (item, shift), places in copies.items():
+                        copies.setdefault(item, {}).setdefault(start - place, []).append(place)
+            for item, diagonals in copies.items():
                 size = len(self._items[item][0])
-                covered = sorted({place + k for place in places for k in range(length)})
-                changed = self._changed_slots(self._items[item][1], {p: written[used[p + shift]].strip(EDGES).lower() for p in covered})
-                if changed is not None and len(covered) >= self._least * size:
-                    leak = Leak(item, size, len(covered), changed)
-                    best[item] = max(best.get(item, leak), leak, key=lambda x: (x.covered, -x.changed))
+                for found in aligned(diagonals, length, self._least * size):
+                    at = {p: used[q].tolist() for p, q in found.items()}
+                    changed = self._changed_slots(self._items[item][1], {p: slot_value(written[a : b + 1]) for p, (a, b) in at.items()})
+                    if changed is not None:
+                        leak = Leak(item, size, len(found), changed)
+                        best[item] = max(best.get(item, leak), leak, key=lambda x: (x.covered, -x.changed))
         return list(best.values())
 
     @staticmethod
-    def _changed_slots(item: list[str], found: dict[int, str]) -> int | None:
-        """How many of the item's values have another one in the document; None if a value stands for two."""
+    def _changed_slots(item: list[tuple[str, ...]], found: dict[int, tuple[str, ...]]) -> int | None:
+        """How many of the item's values have another one in the document; None if a value stands for two.
+
+        Of a name or number with more parts on one side, the first parts are compared.
+        """
         meaning: dict[str, str] = {}
+        longer: set[str] = set()
         for place, value in found.items():
-            if meaning.setdefault(item[place], value) != value:
-                return None
-        return sum(a != b for a, b in meaning.items())
+            for ours, theirs in zip(item[place], value, strict=False):
+                if meaning.setdefault(ours, theirs) != theirs:
+                    return None
+            if len(item[place]) != len(value):
+                longer.add(item[place][0])
+        return sum(a != b or a in longer for a, b in meaning.items())
 
 
 @lru_cache(maxsize=1)

@@ -86,4 +86,7 @@ def test_questions_with_other_values_are_found():
     assert found.item == 0 and found.changed == 5
     assert index.leaks(asked.replace("owe Sue", "owe Ann")) == []  # one value of the item stands for two
     assert index.leaks(question)[0].changed == 0
+    for old, new in (("Mary", "Mary Ann"), ("3 days", "3days"), ("gives 2", "gladly gives 2"), ("How many", "So how very many")):
+        (found,) = index.leaks(f"{prose(2, 10)} {question.replace(old, new)} {prose(3, 10)}")
+        assert found.item == 0 and found.changed == (old == "Mary")
     assert index.leaks(prose(4, 200)) == []
