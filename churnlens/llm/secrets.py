@@ -38,9 +38,14 @@ SENSITIVE = {
 #: A literal counts as secret from this product of its name's and its own score on.
 THRESHOLD = 0.5
 
+#: A type with parameters or alternatives, such as ``Optional[str]`` or ``string | null``, from its colon to the sign of assignment.
+TYPED = r""":\x20*(?=[\w.]+\x20*[\[|])[\w.]+(?:\[(?:[^\[\]\n=]|\[[^\[\]\n=]*\])*\])*(?:\x20*\|\x20*[\w.]+(?:\[[^\[\]\n=]*\])*)*\x20*=(?![=~>])"""
+#: Types that are never the name of a constant.
+TYPES = frozenset(("str", "string", "String", "bytes", "any", "Any", "object", "Text"))
+
 LEXEME = re.compile(
     r"""(?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')"""
-    r"""|(?P<assign>:=|=>|:(?!//)|(?<![=!<>])=(?![=~]))|(?P<plus>\+)|(?P<end>[;,\n(){}\[\]])"""
+    r"""|(?P<assign>:=|=>|""" + TYPED + r"""|:(?!//)|(?<![=!<>])=(?![=~]))|(?P<plus>\+)|(?P<end>[;,\n(){}\[\]])"""
     r"""|(?P<name>[A-Za-z_][\w.-]*)|(?P<bare>[^\s"'=:;,(){}\[\]+]+)|(?P<other>\S)"""
 )
 SIGN = re.compile(r"[:=]")
@@ -79,16 +84,18 @@ def bound_literals(text: str) -> list[tuple[str, Literal]]:
     constants: dict[str, Literal] = {}
     found: list[tuple[str, Literal]] = []
     before: str | None = None  # the last name or string: an assignment sign may follow it
-    target: str | None = None
+    targets: list[str] = []
     value: Literal | None = None
+    alone: str | None = None  # the value as written, if it is a single operand
     joined = True  # whether the next operand belongs to the value
+    key = False  # whether ``before`` is a string right after a bracket
 
     def close() -> None:
-        nonlocal target, value
-        if target is not None and value is not None:
-            constants[target] = value
-            found.append((target, value))
-        target = value = None
+        nonlocal targets, value
+        if value is not None:
+            constants.update((target, value) for target in targets if target not in TYPES)
+            found.extend((target, value) for target in targets)
+        targets, value = [], None
 
     start = 0
     while (sign := SIGN.search(text, start)) is not None:
@@ -97,26 +104,31 @@ def bound_literals(text: str) -> list[tuple[str, Literal]]:
         for m in LEXEME.finditer(text, max(begin, start), end):
             kind, lexeme = m.lastgroup, m[0]
             if kind == "assign":
-                if before and value is not None and value.text == before:
-                    value = None  # a = b = "...": b is a target, not a value
-                close()
-                target, joined = before, True
+                chained = bool(before) and value is not None and alone == before
+                if chained:
+                    value = None  # a = b = "..." or a: b = "...": b is a target or a type, not a value
+                if not (chained and lexeme == "="):
+                    close()
+                targets, joined = [*targets, before] if before is not None else [], True
             elif kind == "plus":
                 joined = True
             elif kind in ("string", "name", "bare"):
                 inner = (m.start() + 1, m.end() - 1) if kind == "string" else (m.start(), m.end())
                 content = text[inner[0] : inner[1]]
-                before = content
-                if target is not None and joined:
+                before, key = content, kind == "string" and text[m.start() - 1 : m.start()] == "["
+                if targets and joined:
                     operand = constants.get(content) if kind == "name" else None
                     operand = operand or Literal(content, (inner,))
+                    alone = content if value is None else None
                     value = operand if value is None else Literal(value.text + operand.text, value.parts + operand.parts)
                     joined = False
-                elif target is not None:
+                elif targets:
                     close()
             else:
                 close()
-                before = None
+                if not (lexeme == "]" and key):  # settings["name"] = "...": the key is the target
+                    before = None
+                key = False
         close()
         before = None
         start = end + 1

@@ -47,6 +47,12 @@ def test_counts_equal_the_library():
         ('base = "x9Kd0qLm2"\nsigning_credential = base', "named:8:17", 'base = "[secret]"\nsigning_credential = base'),
         ('{"client_secret_v2": "aZ81kd0sQ"}', "named:22:31", '{"client_secret_v2": "[secret]"}'),
         ('a = "abc1" + "def2"\nauth_token_x: a', "named:5:9,named:14:18", 'a = "[secret]" + "[secret]"\nauth_token_x: a'),
+        ('api_token: str = "x9Kd0qLm2Pz"', "named:18:29", 'api_token: str = "[secret]"'),
+        ('api_token: Union[str, None] = "x9Kd0qLm2Pz"', "named:31:42", 'api_token: Union[str, None] = "[secret]"'),
+        ('apiToken: string | null = "x9Kd0qLm2Pz"', "named:27:38", 'apiToken: string | null = "[secret]"'),
+        ('config["api_token"] = "x9Kd0qLm2Pz"', "named:23:34", 'config["api_token"] = "[secret]"'),
+        ('Sample: api_token = "x9Kd0qLm2Pz"', "assign:12:32", 'Sample: api_token = "[secret]"'),
+        ('label: str = "x9Kd0qLm2Pz"\ndef f(password: str)', "", 'label: str = "x9Kd0qLm2Pz"\ndef f(password: str)'),
         ("Note: the key: plain words", "", "Note: the key: plain words"),
         ('db_credential = "changeme-example"', "", 'db_credential = "changeme-example"'),
     ],
