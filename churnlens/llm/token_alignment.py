@@ -13,16 +13,18 @@ each stretch up to such a space is aligned once and remembered.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from array import array
 from bisect import bisect_left
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ from churnlens.llm.texts import documents, map_texts, stored
 
 #: From a space to the next one that follows something else than white space.
 find_stretches = re.compile(r" \s*+(?:\S++(?:[^\S ]\s*+)?+)*+").findall
+#: How byte-level BPE vocabularies split a text before they merge.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Stretches kept in a worker before it starts anew, and the longest kept.
-CACHED_STRETCHES = 150_000
+CACHED_STRETCHES = 300_000
 CACHED_LENGTH = 64
 #: A pair of ids as one number: the A id above these bits, the B id below.
 B_BITS = 32
@@ -76,52 +80,74 @@ class Aligner:
     """Aligns texts between a byte-level BPE vocabulary (A) and a sentencepiece vocabulary (B)."""
 
     def __init__(self, a_definition: str, b_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self._a = tokenizers.Tokenizer.from_str(a_definition)
-        self._a.encode_special_tokens = True
-        self._a.no_truncation()
-        self._a.no_padding()
-        self._b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
+        spec = json.loads(a_definition)
         byte_of = {symbol: byte for byte, symbol in byte_symbols().items()}
-        special = {i: token.content for i, token in self._a.get_added_tokens_decoder().items()}
-        self._a_bytes = {
-            i: token.encode() if i in special else bytes([byte_of[c] for c in token]) for token, i in self._a.get_vocab().items()
-        }
+        special = {token["content"] for token in spec["added_tokens"]}  # their strings in texts are plain text
+        ranks = {bytes([byte_of[c] for c in token]): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self._a = tiktoken.Encoding("a", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
+        self._space = [self._b.piece_to_id("▁")]
         pieces = [(i, self._b.id_to_piece(i)) for i in range(self._b.get_piece_size())]
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
-        self._space = [self._b.piece_to_id("▁")]
+        self._a_sizes = np.zeros(max(ranks.values()) + 1, int)
+        self._a_sizes[[*ranks.values()]] = [*map(len, ranks)]
+        self._b_sizes = np.array([*map(len, self._b_bytes)])
         self._known: dict[str, Stretch] = {}
 
-    def _aligned(self, stretch: str, a: list[int], b: list[int]) -> Stretch:
-        a_parts, b_parts = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        content = stretch.encode()
-        if b"".join(a_parts) != content or b"".join(b_parts) != content:
-            return Stretch(0, 0, 0, None, b"")
-        a_ends, b_ends = np.cumsum([*map(len, a_parts)]).tolist(), np.cumsum([*map(len, b_parts)]).tolist()
-        groups, pairs, i, j = [], array("q"), 0, 0
-        for cut in shared_cuts(a_ends, b_ends):
-            i_from, j_from = i, j
-            while True:  # both tokens at hand overlap; go on from the one that ends first
-                pairs.append(a[i] << B_BITS | b[j])
-                a_end, b_end = a_ends[i], b_ends[j]
-                i += a_end <= b_end
-                j += b_end <= a_end
-                if a_end == b_end == cut:
-                    break
-            groups.append(",".join(map(str, a[i_from:i])) + "|" + ",".join(map(str, b[j_from:j])))
-        return Stretch(len(a), len(b), len(groups), ";".join(groups), pairs.tobytes())
-
-    def align(self, text: str) -> list[Stretch]:
-        """The stretches of a space and ``text``, in order."""
-        stretches, known = find_stretches(" " + text), self._known
+    def _learn(self, new: list[str]) -> dict[str, Stretch]:
+        """Encodes stretches together, which is much faster than one by one, and aligns each."""
+        new.sort(key=lambda s: s[-1].isspace())  # only those at the end of a text, which can't be followed by others
+        inner = sum(not s[-1].isspace() for s in new)
+        a = self._a.encode_ordinary("".join(new[:inner]))
+        for stretch in new[inner:]:
+            a += self._a.encode_ordinary(stretch)
+        encoded = [found or self._space for found in self._b.encode([s[1:] for s in new], num_threads=1)]  # which puts the space back
+        b = [*chain.from_iterable(encoded)]
+        contents = [s.encode() for s in new]
+        ends = np.cumsum([*map(len, contents)])
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        a_to, b_to = (np.searchsorted(a_ends, ends) + 1).tolist(), np.cumsum([*map(len, encoded)])
+        late = np.diff(b_ends[b_to - 1] - ends, prepend=0).cumsum()  # by so much B's tokens have got out of step
+        b_ends = (b_ends - np.repeat(np.concatenate([[0], late[:-1]]), np.diff(b_to, prepend=0))).tolist()
+        a_ends, b_to = a_ends.tolist(), b_to.tolist()
+        spelled = b"".join([self._b_bytes[i] for i in b]) == b"".join(contents)
+        made, i, j = {}, 0, 0
+        for stretch, content, i_to, j_to, ids in zip(new, contents, a_to, b_to, encoded, strict=True):
+            if spelled or b"".join([self._b_bytes[x] for x in ids]) == content:
+                made[stretch] = aligned(a[i:i_to], ids, a_ends[i:i_to], b_ends[j:j_to])
+            else:
+                made[stretch] = Stretch(0, 0, 0, None, b"")
+            i, j = i_to, j_to
+        return made
+
+    def align(self, texts: list[str]) -> list[list[Stretch]]:
+        """For each text, the stretches of a space and the text, in order."""
+        cut, known = [find_stretches(" " + text) if text else [] for text in texts], self._known
         if len(known) > CACHED_STRETCHES:
             known.clear()
-        new = [*{*stretches}.difference(known)]
-        a = self._a.encode_batch_fast(new, add_special_tokens=False)
-        b = self._b.encode([s[1:] for s in new], num_threads=1)  # which puts the space back, but for an empty text
-        made = {s: self._aligned(s, x.ids, y or self._space) for s, x, y in zip(new, a, b, strict=True)}
+        new = [*set().union(*cut).difference(known)]
+        made = self._learn(new) if new else {}
         known.update((s, found) for s, found in made.items() if len(s) <= CACHED_LENGTH)
-        return [known.get(s) or made[s] for s in stretches]
+        return [[known.get(s) or made[s] for s in stretches] for stretches in cut]
+
+
+def aligned(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> Stretch:
+    """Groups and links of two tokenizations of the same bytes."""
+    if a_ends == b_ends:
+        pairs = [x << B_BITS | y for x, y in zip(a, b, strict=True)]
+        return Stretch(len(a), len(b), len(a), ";".join([f"{x}|{y}" for x, y in zip(a, b, strict=True)]), array("q", pairs).tobytes())
+    groups, pairs, i, j = [], [], 0, 0
+    for cut in shared_cuts(a_ends, b_ends):
+        i_from, j_from = i, j
+        while True:  # both tokens at hand overlap; go on from the one that ends first
+            pairs.append(a[i] << B_BITS | b[j])
+            a_end, b_end = a_ends[i], b_ends[j]
+            i += a_end <= b_end
+            j += b_end <= a_end
+            if a_end == b_end == cut:
+                break
+        groups.append(",".join([str(x) for x in a[i_from:i]]) + "|" + ",".join([str(y) for y in b[j_from:j]]))
+    return Stretch(len(a), len(b), len(groups), ";".join(groups), array("q", pairs).tobytes())
 
 
 @lru_cache(maxsize=1)
@@ -149,8 +175,7 @@ def align_texts(docs: DataFrame, definitions: tuple[str, bytes], keep: tuple[str
 
     def compute(texts: list[str]) -> list[list]:
         rows = []
-        for text in texts:
-            parts = aligner(*shared.value).align(text) if text else []
+        for parts in aligner(*shared.value).align(texts):
             if not parts or any([p.groups is None for p in parts]):
                 rows.append((0, 0, 0, 0, "", [], []))
                 continue

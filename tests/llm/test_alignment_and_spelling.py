@@ -25,7 +25,7 @@ def plain_alignment(texts: list) -> list[tuple]:
     for text in texts:
         a = a_model.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
         b = b_model.encode(text) if text else []
-        parts = [known._a_bytes[i] for i in a], [known._b_bytes[i] for i in b]
+        parts = [known._a.decode_single_token_bytes(i) for i in a], [known._b_bytes[i] for i in b]
         if not text or any(b"".join(p) != (" " + text).encode() for p in parts):
             rows.append(None)
             continue
@@ -54,7 +54,8 @@ def plain_alignment(texts: list) -> list[tuple]:
 def test_alignment_equals_a_plain_search(spark, tmp_path):
     texts = [
         "the theory of the thing", "Unbelievable!  Two  spaces \n\n  and\tbreaks\r\n ", " starts and ends with a space ", "naïve Ünïcödé 漢字 😀 ﬁ",
-        "<|endoftext|> <s> </s> <0x41>", "a▁b", "it's the's ' s", "", None, " wide space   end", "x" * 300, "\x1c \x1c a", prose(3, 40), "the",
+        "<|endoftext|> <s> </s> <0x41>", "a▁b", "it's the's ' s", "", None, " wide space   end", "x" * 300, "\x1c \x1c a", prose(3, 40), "the", "\u2028 a\u00a0b \u3000\n\n c\u0300 \U0001f469\u200d\U0001f680 x\x00y", "١٢٣ ½ a1b2 --=+ \t",
+        prose(4, 30) + " ▁ " + prose(4, 30),
     ]
     table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     found = token_alignment.document_alignment(spark, str(tmp_path)).orderBy("doc_id").collect()
