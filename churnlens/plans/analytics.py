@@ -59,9 +59,10 @@ def executive_parts() -> list[Column]:
     ]
 
 
-def executive_summary(parts: DataFrame) -> DataFrame:
-    """The executive KPIs from one row of :func:`executive_parts`."""
+def executive_summary(parts: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the executive KPIs from each row of :func:`executive_parts`."""
     return parts.select(
+        *keep,
         F.col("_n").cast("long").alias("total_customers"),
         F.col("_churned").cast("long").alias("total_churned"),
         _pct().alias("churn_rate_pct"),

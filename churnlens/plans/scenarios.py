@@ -1,7 +1,7 @@
 """What-if tables: one row per scenario parameter value.
 
-Each aggregates the star once to a single row of inputs, used as a scalar
-subquery over the generated parameter steps (one row per value).
+Each aggregates the star once to one row of inputs for each group, and spreads
+that row over the parameter values.
 """
 
 from __future__ import annotations
@@ -13,31 +13,24 @@ from churnlens.plans.measures import evaluate_measures
 from churnlens.plans.warehouse import STAR_CTE_SQL, Star, star_of
 
 
-def churn_reduction_savings_of(star: Star, rates: tuple[float, ...] = (0.10,)) -> DataFrame:
-    """Monthly revenue saved if churn falls by each fraction: revenue at risk × reduction."""
-    at_risk = evaluate_measures(star, ["monthly_revenue_at_risk"]).scalar()
-    steps = star.fact.sparkSession.range(1).select(F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("reduction_rate"))
-    return steps.select("reduction_rate", (at_risk.cast("double") * F.col("reduction_rate")).alias("monthly_saving"))
+def churn_reduction_savings_of(star: Star, rates: tuple[float, ...] = (0.10,), by: list[str] | tuple = (), filters=None) -> DataFrame:
+    """Monthly revenue saved if churn falls by each fraction: revenue at risk × reduction, for each group of ``by``."""
+    at_risk = evaluate_measures(star, ["monthly_revenue_at_risk"], by, filters)
+    steps = at_risk.select("*", F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("reduction_rate"))
+    saving = F.col("monthly_revenue_at_risk").cast("double") * F.col("reduction_rate")
+    return steps.select(*by, "reduction_rate", saving.alias("monthly_saving"))
 
 
-def conversion_revenue_saved_of(star: Star, max_pct: int = 50, filters=None) -> DataFrame:
-    """Revenue saved by converting a share of month-to-month customers to one-year contracts.
+def conversion_revenue_saved_of(star: Star, max_pct: int = 50, filters=None, by: list[str] | tuple = ()) -> DataFrame:
+    """Revenue saved by converting a share of month-to-month customers to one-year contracts, for each group of ``by``.
 
     M, the month-to-month churners' monthly charges, and R, the one-year churn
     rate, replace any contract-type slicer or grouping.
     """
-    inputs = evaluate_measures(star, ["month_to_month_revenue_at_risk", "churn_rate_one_year"], (), filters)
-    one = inputs.select(F.struct("month_to_month_revenue_at_risk", "churn_rate_one_year")).scalar()
-    steps = star.fact.sparkSession.range(0, max_pct + 1).select(F.col("id").cast("int").alias("conversion_pct"))
-    return steps.select(
-        "conversion_pct",
-        (
-            one["month_to_month_revenue_at_risk"].cast("double")
-            * F.col("conversion_pct")
-            / F.lit(100.0)
-            * (F.lit(1.0) - one["churn_rate_one_year"])
-        ).alias("revenue_saved"),
-    )
+    inputs = evaluate_measures(star, ["month_to_month_revenue_at_risk", "churn_rate_one_year"], by, filters)
+    steps = inputs.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_pct))).alias("conversion_pct"))
+    at_risk, stay = F.col("month_to_month_revenue_at_risk").cast("double"), F.lit(1.0) - F.col("churn_rate_one_year")
+    return steps.select(*by, "conversion_pct", (at_risk * F.col("conversion_pct") / F.lit(100.0) * stay).alias("revenue_saved"))
 
 
 def churn_reduction_savings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,8 +166,8 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
-def _attributes(accepted: DataFrame) -> DataFrame:
-    """Accepted customers under star attribute names, empty add-ons and multiple lines as null."""
+def _attributes(accepted: DataFrame, *keep: str) -> DataFrame:
+    """Accepted customers under star attribute names, empty add-ons and multiple lines as null, and columns to ``keep``."""
     addons = [C.empty_as_null(src).alias(dst) for src, dst in zip(ADDON_COLUMNS, ADDON_ATTRIBUTES)]
     return accepted.select(
         F.col("customerID").alias("customer_id"),
@@ -186,6 +186,7 @@ def _attributes(accepted: DataFrame) -> DataFrame:
         F.col("MonthlyCharges"),
         F.col("TotalCharges"),
         F.col("Churn"),
+        *keep,
     )
 
 

@@ -13,7 +13,7 @@ from churnlens.operators.keys import with_dense_keys
 from churnlens.plans import history, warehouse
 from churnlens.plans.explore import exact_median
 from churnlens.session import run_dir
-from churnlens.sources.extracts import read_export_csv, write_export_csv
+from churnlens.sources.extracts import read_export_csv, read_extracts, write_export_csv
 from tests.helpers import extracts, row, ts
 
 
@@ -32,7 +32,9 @@ def test_exact_median(spark, values):
     assert exact_median(df, "v") == (statistics.median(values) if values else None)
 
 
-def test_changes_between_versions(spark):
+@pytest.mark.parametrize("busy", [history.BUSY_ROWS, 0])
+def test_changes_between_versions(spark, monkeypatch, busy):
+    monkeypatch.setattr(history, "BUSY_ROWS", busy)
     rows = [
         row(customerID="a", exported_at=ts(1), batch_id=20250301, Churn="No"),
         row(customerID="a", exported_at=ts(1), batch_id=20250301, Churn="No"),  # a copy
@@ -49,6 +51,17 @@ def test_changes_between_versions(spark):
     }
 
 
+def test_a_busy_customer_is_dealt_out(spark, small_dir, monkeypatch):
+    """The most exported customer, which holds a tenth of all rows, gives the same changes in slices, and no task gets all its versions."""
+    whole = sorted(map(str, history.version_change_log(spark, small_dir).collect()))
+    monkeypatch.setattr(history, "BUSY_ROWS", 50)
+    assert sorted(map(str, history.version_change_log(spark, small_dir).collect())) == whole
+    versions = history.ordered_versions(read_extracts(spark, warehouse.extracts_path(small_dir)))
+    versions = versions.where(F.col("customerID") == versions.groupBy("customerID").count().orderBy(F.desc("count")).first()[0])
+    hours = versions.groupBy(F.date_trunc("hour", "exported_at")).count()
+    assert hours.agg(F.max("count")).first()[0] < versions.count() / 20
+
+
 def test_cohorts_count_the_earliest_export(spark):
     landed = extracts(spark, [row(customerID="a"), row(customerID="a", exported_at=dt.datetime(2025, 1, 31, 23)), row(customerID="b"), row(customerID="c")])
     fact = spark.createDataFrame([("a", 1), ("b", 0)], "customer_id string, churn_flag int")
