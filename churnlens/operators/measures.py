@@ -8,9 +8,9 @@ apply.  A part may instead clear every slicer and grouping.
 Evaluation, for ``by`` groupings and ``filters`` slicers:
 
 1. The input is aggregated once to the grain of ``by``, the sliced columns and
-   every overridden column (a *cube*).  This is the only pass over the fact:
-   when more than one branch below reads the cube, it is checkpointed to the
-   shared folder first.
+   every overridden column (a *cube*).  When more than one branch below reads
+   the cube, it is checkpointed to the shared folder first.  Only parts that
+   clear all filters are summed up from the input by themselves.
 2. For each distinct set of overridden columns, the cube rows pass the
    slicers on other columns, are grouped by the ``by`` columns not overridden,
    and the parts are conditional sums over them.
@@ -125,7 +125,7 @@ def evaluate(
         groups.setdefault((p.clear_all, effective), []).append(name)
 
     base_parts = groups.pop((False, frozenset()), [])
-    if groups:
+    if not all(clear for clear, _ in groups):
         # Several branches read the cube: write it once to the shared checkpoint
         # folder so the fact is scanned and shuffled a single time.
         shared_dir(frame.sparkSession)
@@ -135,7 +135,9 @@ def evaluate(
     result = base_rows.groupBy(*by).agg(*base_aggs)
     for (clear, overridden), names in groups.items():
         keys = [] if clear else [c for c in by if c not in overridden]
-        rows = cube if clear else sliced(cube, overridden)
+        # what all customers share comes from a small sum of its own, as the cube may be almost as large as the fact
+        everything = sorted({c for n in names for c in parts[n].overrides}) if clear else []
+        rows = cube_of(frame, everything, values) if clear else sliced(cube, overridden)
         part_result = rows.groupBy(*keys).agg(*[conditional(n, parts[n]) for n in names])
         result = _null_safe_join(result, part_result, keys)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import cleaning as C
-from churnlens.plans.warehouse import CURRENT_CUSTOMERS_CTE_SQL, STAR_CTE_SQL, extracts_path, star_of
+from churnlens.plans.warehouse import CURRENT_CUSTOMERS_CTE_SQL, STAR_CTE_SQL, Star, extracts_path, star_of
 from churnlens.schemas import EXTRACT_COLUMNS
+from churnlens.session import run_dir
 from churnlens.sources.extracts import read_extracts
 
 LATE_AFTER_DAYS = 2
@@ -79,6 +80,38 @@ def revenue_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartile_cuts_of(star_of(spark, data_dir).fact, exact=False)
 
 
+SLICERS = ["contract_type", "gender", "internet_service"]
+#: Size of a quantile sketch: a rank is off by far less than a hundredth of the customers, also after merging.
+SKETCH_SIZE = 1000
+
+
+def write_charge_sketches(star: Star, path: str) -> None:
+    """Write a mergeable summary of monthly charges for each combination of slicer values."""
+    charges = F.col("monthly_charges").cast("double")
+    segments = star.view(*SLICERS).groupBy(*SLICERS)
+    segments.agg(F.count("*").alias("customers"), F.kll_sketch_agg_double(charges, SKETCH_SIZE).alias("charges")).write.mode("overwrite").parquet(path)
+
+
+def charge_quartiles_of(sketches: DataFrame) -> DataFrame:
+    """Approximate quartiles of monthly charges for every choice of the slicers, null for a slicer that is off.
+
+    Each choice merges the stored summaries of its segments; the customers aren't read.
+    """
+    choices = sketches.cube(*SLICERS).agg(F.sum("customers").alias("customers"), F.kll_merge_agg_double("charges").alias("charges"))
+    cuts = [
+        F.struct(F.lit(q).alias("quartile"), "customers", F.kll_sketch_get_quantile_double("charges", F.lit(q / 4)).alias("monthly_charges_cut"))
+        for q in (1, 2, 3)
+    ]
+    return choices.where("customers > 0").select(*SLICERS, F.inline(F.array(*cuts)))
+
+
+def charge_quartiles_by_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers pay under any choice of the report's slicers, from stored summaries."""
+    path = run_dir(spark, "charge-sketches")
+    write_charge_sketches(star_of(spark, data_dir), path)
+    return charge_quartiles_of(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 EXTRACT_BATCH_AUDIT_SQL = r"""

@@ -257,6 +257,21 @@ def dashboard_slice_cube_of(scored: DataFrame, high_risk: int = HIGH_RISK_SCORE)
     )
 
 
+def account_risk_cutoffs_of(scored: DataFrame, **slicers) -> DataFrame:
+    """What each possible cut of the risk score catches: accounts at or above it, their revenue and their churners."""
+    scores = slice_accounts(scored, **slicers).groupBy(F.col("riskScore").alias("cut")).agg(
+        F.count("*").alias("n"), F.sum("churned").alias("k"), F.coalesce(F.sum("mrr"), F.lit(0)).alias("mrr")
+    )
+    above = Window.orderBy(F.desc("cut"))  # one row for each score
+    caught = [F.sum(c).over(above).alias(name) for c, name in (("n", "customers"), ("k", "churned"), ("mrr", "at_risk_mrr"))]
+    sums = scores.select("cut", *caught, F.sum("k").over(Window.partitionBy()).alias("lost"))
+    return sums.select(
+        "cut", "customers", "churned", "at_risk_mrr",
+        (F.lit(100.0) * F.col("churned") / F.col("customers")).alias("churn_rate_pct"),
+        F.try_divide(F.lit(100.0) * F.col("churned"), F.col("lost")).alias("churn_caught_pct"),
+    )
+
+
 def recoverable_mrr_of(kpis: DataFrame, max_reduction: int = 40) -> DataFrame:
     """Recoverable high-risk MRR for each whole-percent churn reduction from 0 to ``max_reduction``."""
     at_risk = kpis.select("at_risk_mrr").scalar()
@@ -267,11 +282,13 @@ def recoverable_mrr_of(kpis: DataFrame, max_reduction: int = 40) -> DataFrame:
 def export_dashboard(scored: DataFrame, target: str, **slicers) -> DataFrame:
     """Dashboard refresh: write the sliced accounts as CSV and every chart dataset as Parquet under ``target``.
 
-    The slice summary is written once and all charts are derived from it.
-    Returns the sliced accounts with their score and band.
+    The scored accounts and the slice summary are written once, and all else is
+    derived from them.  Returns the sliced accounts with their score and band.
     """
     spark = scored.sparkSession
     root = target.rstrip("/")
+    scored.write.mode("overwrite").parquet(f"{root}/_scored")
+    scored = spark.read.parquet(f"{root}/_scored")
     sliced = slice_accounts(scored, **slicers).select(*ACCOUNT_COLUMNS, "riskScore", "riskBand")
     (
         sliced.write.mode("overwrite")
@@ -395,6 +412,11 @@ def dashboard_slice_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_slice_cube_of(_scored(spark, data_dir))
 
 
+def account_risk_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where high risk could begin: accounts, revenue and churners caught at every cut of the risk score."""
+    return account_risk_cutoffs_of(_scored(spark, data_dir))
+
+
 def recoverable_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recoverable high-risk MRR for each churn reduction from 0 to 40 percent."""
     return recoverable_mrr_of(account_kpis(spark, data_dir))
@@ -455,6 +477,13 @@ SEGMENT_CHURN_RATE_SQL = _dense_sql("segment", SEGMENTS, _RATE_PCT)
 REGION_CHURN_RATE_SQL = _dense_sql("region", REGIONS, _RATE_PCT)
 RISK_DISTRIBUTION_SQL = _dense_sql("band", RISK_BANDS, "coalesce(g.n, 0) AS accounts")
 
+ACCOUNT_RISK_CUTOFFS_SQL = _A + """,
+cuts AS (SELECT DISTINCT s AS cut FROM sliced)
+SELECT cut, count(*) AS customers, sum(churned) AS churned, coalesce(sum(mrr), 0) AS at_risk_mrr,
+  100.0::DOUBLE * sum(churned) / count(*) AS churn_rate_pct,
+  100.0::DOUBLE * sum(churned) / nullif((SELECT sum(churned) FROM sliced), 0) AS churn_caught_pct
+FROM cuts JOIN sliced ON s >= cut GROUP BY cut"""
+
 COHORT_TABLE_CTE_SQL = SCORED_ACCOUNTS_CTE_SQL + """,
 cohorts AS (
   SELECT segment, contract, count(*) AS customers, coalesce(sum(churned), 0) AS churned, coalesce(sum(mrr), 0) AS mrr,

@@ -53,9 +53,14 @@ def exploration_table(current: DataFrame, approx_error: float | None = None) ->
         median = F.lit(exact_median(parsed, "_tc")).cast("double")
     else:
         median = parsed.agg(F.percentile_approx("_tc", 0.5, int(1.0 / approx_error) + 1).cast("double")).scalar()
-    return parsed.select(
+    return with_flags(parsed, F.coalesce(F.col("_tc"), median).alias("total_charges_num"))
+
+
+def with_flags(current: DataFrame, *more: Column) -> DataFrame:
+    """Current records, the columns ``more``, and ``churn_flag``, ``tenure_bin`` and ``bin_ordinal``."""
+    return current.select(
         *EXPORT_COLUMNS,
-        F.coalesce(F.col("_tc"), median).alias("total_charges_num"),
+        *more,
         F.when(F.col("Churn") == "Yes", 1).otherwise(0).alias("churn_flag"),
         C.tenure_bin("tenure").alias("tenure_bin"),
         C.tenure_bin_ordinal("tenure").alias("bin_ordinal"),
@@ -315,6 +320,11 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration_table(current_customers(spark, data_dir))
 
 
+def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration table without total charges, so that nothing waits for their median."""
+    return with_flags(current_customers(spark, data_dir))
+
+
 def eda_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration table: total charges parsed and imputed by the exact median, churn flag and
     right-closed tenure bins.
@@ -324,7 +334,7 @@ def eda_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, churn rate and monthly revenue at risk of the exploration table."""
-    return dataset_profile_of(_table(spark, data_dir))
+    return dataset_profile_of(_flags(spark, data_dir))
 
 
 def churn_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +344,7 @@ def churn_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churned count, churn rate and total per contract value of the exploration table, lowest rate first."""
-    return rate_by_category_of(_table(spark, data_dir))
+    return rate_by_category_of(_flags(spark, data_dir))
 
 
 def revenue_at_risk_by_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +354,7 @@ def revenue_at_risk_by_segments(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rate_by_tenure_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and customers per right-closed tenure bin of the exploration table."""
-    return rate_by_tenure_bin_of(_table(spark, data_dir))
+    return rate_by_tenure_bin_of(_flags(spark, data_dir))
 
 
 def monthly_charge_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,12 +378,12 @@ def payment_churn_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def internet_security_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate of internet customers per internet service and online security value (long form)."""
-    return rate_pivot_of(_table(spark, data_dir))
+    return rate_pivot_of(_flags(spark, data_dir))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve headline exploration metrics as numbers."""
-    return summary_stats_of(_table(spark, data_dir))
+    return summary_stats_of(_flags(spark, data_dir))
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:

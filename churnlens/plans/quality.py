@@ -113,17 +113,14 @@ def primary_key_violations_of(star) -> DataFrame:
 
 
 def foreign_key_orphans_of(star) -> DataFrame:
-    """``key_column, key_value, orphan_rows``: fact key values (or nulls) missing from their dimension."""
-    parts = []
-    for table, key in DIMENSION_KEYS.items():
-        dim_keys = star.tables[table].select(key).where(F.col(key).isNotNull())
-        orphans = star.fact.select(key).join(dim_keys, key, "left_anti")
-        parts.append(
-            orphans.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("orphan_rows"))
-            .select(F.lit(key).alias("key_column"), F.col(key).cast("int").alias("key_value"), "orphan_rows")
-        )
-    return reduce(DataFrame.unionByName, parts)
+    """``key_column, key_value, orphan_rows``: fact key values (or nulls) missing from their dimension.
+
+    One pass over the fact counts the values of all six keys; only these few are compared.
+    """
+    used = F.array(*[F.struct(F.lit(key).alias("key_column"), F.col(key).cast("int").alias("key_value")) for key in DIMENSION_KEYS.values()])
+    counts = star.fact.select(F.inline(used)).groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    known = [star.tables[t].select(F.lit(k).alias("key_column"), F.col(k).cast("int").alias("key_value")) for t, k in DIMENSION_KEYS.items()]
+    return counts.join(reduce(DataFrame.unionByName, known), ["key_column", "key_value"], "left_anti")
 
 
 # ---------------------------------------------------------------- registered queries

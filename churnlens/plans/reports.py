@@ -68,23 +68,23 @@ def role_view(star: Star, grants: DataFrame, role: str) -> Star:
 
     For each attribute the role holds grants on, the customer's value must be
     one of the role's non-null allowed values (exact text); grants on an
-    attribute the star does not have hide every row.
+    attribute the star does not have hide every row.  The grants restrict the two
+    dimensions, and these the fact, so no customer row is shuffled for them.
     """
+    owners = {"gender": "dim_demographics", "contract_type": "dim_contract"}
     mine = grants.where(F.col("role") == role)
-    needed = mine.select("attribute").distinct()
-    pairs = star.view("gender", "contract_type").select(
-        "customer_id",
-        F.inline(
-            F.array(
-                F.struct(F.lit("gender").alias("attribute"), F.col("gender").alias("value")),
-                F.struct(F.lit("contract_type").alias("attribute"), F.col("contract_type").alias("value")),
-            )
-        ),
+    on = {a: F.col("attribute") == a for a in owners}
+    granted = mine.agg(
+        F.count_if(~F.col("attribute").isin(*owners)).alias("unknown"),
+        *[F.count_if(own).alias(f"{a}_grants") for a, own in on.items()],
+        *[F.collect_set(F.when(own, F.col("allowed_value"))).alias(a) for a, own in on.items()],
     )
-    allowed = mine.where(F.col("allowed_value").isNotNull()).select("attribute", F.col("allowed_value").alias("value"))
-    met = pairs.join(allowed, ["attribute", "value"]).groupBy("customer_id").agg(F.count_distinct("attribute").alias("_met"))
-    visible = met.where(F.col("_met") == needed.agg(F.count(F.lit(1))).scalar())
-    return star.restrict(star.fact.join(visible.select("customer_id"), "customer_id", "left_semi"))
+    allowed = granted.select(F.struct("*")).scalar()  # the few values of one role's grants
+    fact = star.fact
+    for attribute, table in owners.items():
+        free = (allowed["unknown"] == 0) & ((allowed[f"{attribute}_grants"] == 0) | F.array_contains(allowed[attribute], F.col(attribute)))
+        fact = fact.join(star.dim(table).where(free).select(DIMENSION_KEYS[table]), DIMENSION_KEYS[table], "left_semi")
+    return star.restrict(fact)
 
 
 def _in(*values) -> Predicate:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.schemas import DIMENSION_KEYS, DIM_SCHEMAS, STAR_TABLES, TABLE_SCHEMAS
@@ -40,26 +41,47 @@ def write_star_tables(tables: dict[str, DataFrame], root: str, fmt: str = "parqu
         write_table(tables[table], root, table, fmt)
 
 
+#: Bits of each key that the layout's order looks at.
+KEY_BITS = 4
+
+
+def interleaved(columns: Sequence[str], cuts: Sequence[Sequence[int]]) -> Column:
+    """One number from the bits of several keys in turn, the highest bits first.
+
+    ``cuts`` part each key's rows into 2 ** ``KEY_BITS`` ranges of about equal
+    size; a range's number gives the bits.  Rows that are close in the result are
+    close in every key.
+    """
+    ranges = [sum([(F.col(c) > cut).cast("int") for cut in own], F.lit(0)) for c, own in zip(columns, cuts, strict=True)]
+    picked = [
+        F.shiftleft(F.shiftright(number, bit).bitwiseAND(1).cast("long"), bit * len(columns) + place)
+        for place, number in enumerate(reversed(ranges))
+        for bit in range(KEY_BITS)
+    ]
+    return reduce(Column.bitwiseOR, picked)
+
+
 def write_fact_layout(
     fact: DataFrame,
     path: str,
     partition_by: Sequence[str] = ("churn_flag", "revenue_segment"),
     sort_by: Sequence[str] = tuple(DIMENSION_KEYS.values()),
+    tasks: int | None = None,
 ) -> None:
-    """Write the fact partitioned for the common filters and sorted by dimension keys in each file.
+    """Write the fact partitioned for the common filters, its rows in an order that serves a filter on any dimension key.
 
-    Each task writes at most one file per partition value, its rows sorted by
-    the partition columns and then the dimension keys, so a filter on a key can
-    skip row groups by their min/max statistics.  No extra shuffle is added: a
-    dominant partition value is written by as many tasks as the fact has.
+    An order by one key after the other only helps filters on the first.  Here
+    rows are ranged and sorted by the interleaved bits of all keys, so every file
+    and row group holds a small range of each, and the statistics let a scan skip
+    the others.  Many customers with equal keys are still dealt out over several
+    of the ``tasks`` (as many as Spark's shuffles have if None).
     """
-    (
-        conform(fact, "fact_customer_churn")
-        .sortWithinPartitions(*[F.col(c) for c in partition_by], *[F.col(c) for c in sort_by])
-        .write.mode("overwrite")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    rows = conform(fact, "fact_customer_churn")
+    shares = [i / 2**KEY_BITS for i in range(1, 2**KEY_BITS)]
+    cuts = rows.agg(*[F.percentile_approx(c, shares) for c in sort_by]).first()
+    order = [*map(F.col, partition_by), interleaved(sort_by, [own or [0] for own in cuts]), F.xxhash64("customer_id")]
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    ranged.sortWithinPartitions(*order[:-1]).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:

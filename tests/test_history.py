@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from churnlens.operators.keys import with_dense_keys
 from churnlens.plans import history, warehouse
 from churnlens.plans.explore import exact_median
+from churnlens.schemas import EXPORT_COLUMNS
 from churnlens.session import run_dir
-from churnlens.sources.extracts import read_export_csv, read_extracts, write_export_csv
+from churnlens.sources.extracts import column_profile, read_export_csv, read_export_csv_inferred, read_extracts, write_export_csv
 from tests.helpers import extracts, row, ts
 
 
@@ -83,6 +84,28 @@ def test_csv_export_keeps_every_value(spark):
     write_export_csv(df, path)
     loaded = read_export_csv(spark, path)
     assert {tuple(r) for r in loaded.collect()} == {tuple(r) for r in df.select(*loaded.columns).collect()}
+    inferred = read_export_csv_inferred(spark, path)
+    assert {tuple(r) for r in inferred.collect()} == {tuple(r) for r in loaded.collect()}
+    assert {inferred.schema[c].dataType.typeName() for c in ("tenure", "SeniorCitizen")} == {"long"}
+    assert inferred.schema["MonthlyCharges"].dataType.simpleString() == "decimal(4,2)"
+
+
+def test_column_types_come_from_all_values(spark):
+    numbers = ["0", "-12", "7", None], ["1", "-2.50", None, "3"], ["1", "2", "", "4"], ["1", "2", "3 ", "4"], [None] * 4, ["9" * 40] * 4, ["1\n", "2", "3", "4"]
+    table = spark.createDataFrame([*zip(*numbers)], ", ".join(f"c{i} string" for i in range(len(numbers))))
+    found = column_profile(table).orderBy("position").collect()
+    assert [tuple(r)[2:6] for r in found] == [
+        ("integer", 3, 3, None), ("decimal", 3, 3, None), ("text", 4, 4, 1), ("text", 4, 4, 2), ("text", 0, 0, None), ("integer", 4, 1, None), ("text", 4, 4, 2),
+    ]
+
+
+def test_inferred_load_counts_every_column(spark, small_dir):
+    profile = {r.column_name: r for r in history.inferred_export_load(spark, small_dir).collect()}
+    current = warehouse.current_customers(spark, small_dir)
+    for position, name in enumerate(EXPORT_COLUMNS, 1):
+        count = current.agg(F.count(name), F.count_distinct(name)).first()
+        assert (profile[name].position, profile[name].non_null_values, profile[name].distinct_values) == (position, *count)
+    assert [profile[c].inferred_type for c in ("customerID", "tenure", "MonthlyCharges", "TotalCharges")] == ["text", "integer", "decimal", "text"]
 
 
 @pytest.mark.parametrize("line", ["x,Female", ",".join(["x"] * 22), 'c,Female,zero,Yes,Yes,1' + ",No" * 12 + ",1.00,1.00,No"])

@@ -34,6 +34,18 @@ def test_fact_layout_round_trip_and_partition_pruning(spark, small_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*churn_flag[^\]]*revenue_segment", plan)
 
 
+def test_a_filter_on_any_key_skips_files(spark, mid_dir):
+    fact = star_of(spark, mid_dir).fact.where("churn_flag = 0 and revenue_segment = 'High'")
+    path, customers = run_dir(spark, "test-skipping"), fact.count()
+    write_fact_layout(fact, path, tasks=128)  # enough for a first cut along each of the six keys
+    keys = ["demographics_key", "contract_key", "payment_key", "internet_key", "phone_key", "date_key"]
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(*[F.struct(F.min(k), F.max(k)).alias(k) for k in keys]).collect()
+    assert len(files) > 64
+    for key in keys:
+        for value, _ in fact.groupBy(key).count().where(F.col("count") < customers / 3).orderBy(F.desc("count")).limit(2).collect():
+            assert sum(low <= value <= high for low, high in (f[key] for f in files)) < 0.9 * len(files), key
+
+
 def test_export_csv_round_trip(spark, small_dir):
     current = explore.current_customers(spark, small_dir)
     path = run_dir(spark, "test-csv")

@@ -1,5 +1,7 @@
 """Histograms, correlations and approximate order statistics."""
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import functions as F
 
 from churnlens.plans import audit, explore
@@ -48,3 +50,15 @@ def test_approximate_median_rank_error(spark, mid_dir):
     assert got.imputed_count == len(parsed) - n
     positions = [i for i, v in enumerate(present) if v == got.imputed_value]
     assert positions and min(abs(p - (n - 1) / 2) for p in positions) <= 0.005 * n
+
+
+def test_quartiles_of_any_slicer_choice_are_close(spark, mid_dir):
+    rows = star_of(spark, mid_dir).view(*audit.SLICERS).select(*audit.SLICERS, "monthly_charges").collect()
+    found = audit.charge_quartiles_by_slicer(spark, mid_dir).collect()
+    assert len(found) > 3 * 20
+    for r in found:
+        chosen = sorted(float(x.monthly_charges) for x in rows if all(r[c] is None or x[c] == r[c] for c in audit.SLICERS))
+        assert len(chosen) == r.customers
+        first, last = bisect_left(chosen, r.monthly_charges_cut) + 1, bisect_right(chosen, r.monthly_charges_cut)
+        aim, off = r.customers * r.quartile / 4, 0.01 * r.customers + 1
+        assert first <= last and first <= aim + off and last >= aim - off
