@@ -10,13 +10,13 @@ and each literal is scored by the name it ends up in and by how random it looks:
 
 from __future__ import annotations
 
-import math
 import re
 from bisect import bisect_right
-from collections import Counter
+from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +44,18 @@ TYPED = r""":\x20*(?=[\w.]+\x20*[\[|])[\w.]+(?:\[(?:[^\[\]\n=]|\[[^\[\]\n=]*\])*
 TYPES = frozenset(("str", "string", "String", "bytes", "any", "Any", "object", "Text"))
 
 LEXEME = re.compile(
-    r"""(?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')"""
+    r"""(?P<string>"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+')"""
+    r"""|(?P<open>"[^"\\\n]*+\\.(?:[^"\\\n]++|\\.)*+|'[^'\\\n]*+\\.(?:[^'\\\n]++|\\.)*+)"""  # a string with escapes that its line doesn't close
     r"""|(?P<assign>:=|=>|""" + TYPED + r"""|:(?!//)|(?<![=!<>])=(?![=~]))|(?P<plus>\+)|(?P<end>[;,\n(){}\[\]])"""
     r"""|(?P<name>[A-Za-z_][\w.-]*)|(?P<bare>[^\s"'=:;,(){}\[\]+]+)|(?P<other>\S)"""
 )
 SIGN = re.compile(r"[:=]")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-PLACEHOLDER = re.compile(r"(?i)^(?:\$|<|%|\{|x+$|\*+$)|example|changeme|placeholder|your[_-]|environ|getenv")
+#: Words in values that only stand for a secret, and how many characters at the edge of a part can hold one of them.
+PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|environ|getenv")
+EDGE = 10
+#: Characters of a joined value from which on its counts are scaled down.
+MOST_COUNTED = 1e6
 
 
 class Span(NamedTuple):
@@ -61,21 +66,69 @@ class Span(NamedTuple):
     """Where the secret itself starts: after the name of an assignment."""
 
 
-class Literal(NamedTuple):
-    text: str
-    parts: tuple[tuple[int, int], ...]
+class Literal:
+    """A literal in the text, or two joined by ``+``: it refers to its parts, so joining costs the same however long they are."""
+
+    __slots__ = ("counts", "end", "head", "left", "listed", "marked", "right", "start", "tail")
+
+    def __init__(self, start: int, end: int, left: Literal | None = None, right: Literal | None = None):
+        self.start, self.end, self.left, self.right = start, end, left, right
+        self.counts: np.ndarray | None = None
+        self.listed = False
+
+    def measure(self, text: str) -> None:
+        """Count the characters of the whole value by their low seven bits, and look for words that mark placeholders."""
+        waiting = [self]
+        while waiting:
+            one = waiting[-1]
+            if one.counts is None and one.left is None:
+                content = text[one.start : one.end]
+                codes = np.frombuffer(content.encode("utf-32-le", "surrogatepass"), np.uint32)
+                one.counts = np.bincount(codes & 127, minlength=128).astype(np.float32)
+                one.head, one.tail, one.marked = content[:EDGE], content[-EDGE:], bool(PLACEHOLDER.search(content))
+            elif one.counts is None:
+                left, right = one.left, one.right
+                if left.counts is None or right.counts is None:
+                    waiting += [left, right]
+                    continue
+                one.counts = left.counts + right.counts
+                if one.counts.sum() > MOST_COUNTED:
+                    one.counts = one.counts / 1024  # constants that are doubled again and again
+                one.head = left.head if len(left.head) == EDGE else (left.head + right.head)[:EDGE]
+                one.tail = right.tail if len(right.tail) == EDGE else (left.tail + right.tail)[-EDGE:]
+                one.marked = left.marked or right.marked or bool(PLACEHOLDER.search(left.tail + right.head))
+            waiting.pop()
+
+    def spans(self) -> Iterator[tuple[int, int]]:
+        """Where its parts stand, each part of a text only once."""
+        waiting = [self]
+        while waiting:
+            one = waiting.pop()
+            if one.listed:
+                continue
+            one.listed = True
+            if one.left is None:
+                yield one.start, one.end
+            else:
+                waiting += [one.right, one.left]
 
 
 def name_score(name: str) -> float:
     return max([SENSITIVE.get(part.lower(), 0.0) for part in NAME_PART.findall(name)], default=0.0)
 
 
-def literal_score(text: str) -> float:
-    """0 for short, spaced or placeholder text, near 1 for long random text."""
-    if len(text) < MIN_ASSIGNED or " " in text or PLACEHOLDER.search(text):
+def literal_score(literal: Literal, text: str) -> float:
+    """0 for short, spaced or placeholder values, near 1 for long random ones."""
+    literal.measure(text)
+    counts, size = literal.counts, float(literal.counts.sum())
+    if size < MIN_ASSIGNED or counts[ord(" ")] or literal.marked or literal.head[0] in "$<%{":
+        return 0.0
+    if size in (counts[ord("x")] + counts[ord("X")], counts[ord("*")]):
         return 0.0
-    entropy = -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
-    mixed = bool(re.search(r"\d", text)) + bool(re.search(r"[A-Za-z]", text)) + bool(re.search(r"[^\w]", text))
+    shares = counts[counts > 0] / size
+    entropy = -float((shares * np.log2(shares)).sum())
+    digits, letters = counts[48:58].sum(), counts[65:91].sum() + counts[97:123].sum()
+    mixed = bool(digits) + bool(letters) + (digits + letters + counts[ord("_")] < size)
     return min(1.0, entropy / 3) * (1.0 if mixed > 1 else 0.5)
 
 
@@ -118,9 +171,9 @@ def bound_literals(text: str) -> list[tuple[str, Literal]]:
                 before, key = content, kind == "string" and text[m.start() - 1 : m.start()] == "["
                 if targets and joined:
                     operand = constants.get(content) if kind == "name" else None
-                    operand = operand or Literal(content, (inner,))
+                    operand = operand or Literal(*inner)
                     alone = content if value is None else None
-                    value = operand if value is None else Literal(value.text + operand.text, value.parts + operand.parts)
+                    value = operand if value is None else Literal(0, 0, value, operand)
                     joined = False
                 elif targets:
                     close()
@@ -145,8 +198,9 @@ def find_secrets(text: str) -> list[Span]:
     starts = sorted(s.start for s in spans)
     ends = list(accumulate([s.end for s in sorted(spans)], max))
     for name, literal in bound_literals(text):
-        if name_score(name) * literal_score(literal.text) >= THRESHOLD:
-            for start, end in literal.parts:
+        sensitive = name_score(name)
+        if sensitive >= THRESHOLD and sensitive * literal_score(literal, text) >= THRESHOLD:
+            for start, end in literal.spans():
                 at = bisect_right(starts, start)
                 if start < end and not (at and ends[at - 1] >= end):  # not inside what a pattern found
                     spans.add(Span(start, 3, end, start))

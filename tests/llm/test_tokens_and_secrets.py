@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from churnlens.llm import bpe, token_counts
-from churnlens.llm.secrets import find_secrets, listed, redact
+from churnlens.llm.secrets import KINDS, find_secrets, listed, redact
 
 PARTS = ["a", "in", "th", "er", " ", "  ", "\n", "é", "é", "Σ", "İ", "ß", "'LL", "12", "½", "😀", "漢字", "\x1c", "\x85", "\xa0", " ",
          "<|endoftext|>", "<s>", "▁", "!!", "aaaa", "\x00", "tion", "한", "ᅡ"]
@@ -60,3 +61,67 @@ def test_counts_equal_the_library():
 def test_secret_spans(text, spans, redacted):
     found = find_secrets(text)
     assert (listed(found), redact(text, found)) == (spans, redacted)
+
+
+def plain_spans(text: str) -> list[str]:
+    """Spans of the three fixed patterns, read character by character."""
+    found, word = [], set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
+
+    def run(at: int, chars) -> int:
+        while at < len(text) and text[at] in chars:
+            at += 1
+        return at
+
+    def assigned(at: int) -> tuple[int, int] | None:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(name)].lower() == name and text[at : at + len(name)].isascii():
+                at += len(name)
+                at = run(at + (text[at : at + 1] in tuple("\"'")), " ")
+                if text[at : at + 1] not in (":", "="):
+                    return None
+                at = run(at + 1, " ")
+                at += text[at : at + 1] in tuple("\"'")
+                return (at, end) if (end := run(at, word)) > at else None
+        return None
+
+    at = 0
+    while at < len(text):
+        if hit := assigned(at):
+            if hit[1] - hit[0] >= 8:
+                found.append((at, 0, hit[1]))
+            at = hit[1]
+        else:
+            at += 1
+    for kind, start, chars, least in ((1, "AKIA", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 16), (2, "", "0123456789abcdef", 32)):
+        at = 0
+        while at < len(text):
+            end = run(at + len(start), chars) if text.startswith(start, at) else at
+            if end - at >= least:
+                found.append((at, kind, end))
+            at = max(end, at + 1)
+    return [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(found)]
+
+
+def test_fixed_patterns_equal_a_plain_scan():
+    parts = ["password", "PassWd", "secret", "token", "api_key", "APIKEY", "api", '"', "'", " ", "  ", ":", "=", "AKIA", "AKIAAB12", "0123456789ab",
+             "deadbeef" * 3, "Zz9", "/+", "\n", "é", "ſecret", "K", "x"]
+    rng = random.Random(6)
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert [span for span in listed(find_secrets(text)).split(",") if span and not span.startswith("named")] == plain_spans(text), text
+
+
+@pytest.mark.parametrize(
+    "line",  # made up: constants that grow with each line, and a string that is never closed
+    ["a = a + a\n", 'html = html + "some words of a page"\n', 'token = token + "x9Kd0qLm2"\n', '\\"'],
+)
+def test_time_follows_the_length_of_a_text(line):
+    text = 'a = "x9Kd0qLm2"\nb = "' + line * (200_000 // len(line))
+    start = time.process_time()
+    find_secrets(text)
+    assert time.process_time() - start < 5
+
+
+def test_a_constant_that_was_doubled_often_is_still_a_secret():
+    text = 'a = "x9Kd0qLm2"\n' + "a = a + a\n" * 5000 + "db_credential = a"
+    assert listed(find_secrets(text)) == "named:5:14"
