@@ -20,7 +20,7 @@ def ranked_right(rows) -> float:
 def test_held_out_documents_are_ranked(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    for query, label, least in ((toxicity.document_toxicity, "toxic", 0.8), (line_quality.document_line_quality, "quality", 0.97)):
+    for query, label, least in ((toxicity.document_toxicity, "toxic", 0.9), (line_quality.document_line_quality, "quality", 0.97)):
         scored = query(spark, folder).where("held_out").join(labels.selectExpr("doc_id", f"{label} label"), "doc_id").collect()
         assert ranked_right(scored) > least
 
@@ -36,11 +36,12 @@ def test_scores_follow_the_label_shares_of_all_documents(spark, tmp_path, monkey
         assert abs(query(spark, str(tmp_path)).first()["score"] - share) < 0.05
 
 
-def test_words_of_toxic_documents_compress_better():
+def test_windows_with_toxic_words_compress_better():
     sample = [(prose(i, 50) + (" dreadful" if i % 4 < 2 else ""), int(i % 4 < 2)) for i in range(80)]  # "dreadful" plays the insult
     model = toxicity.train(sample)
-    scale = toxicity.WindowScale(model.toxic, model.ordinary, model.frame)
-    assert scale.differences("Dreadful")[0] >= model.threshold > scale.differences("harmless")[0]
+    scale = toxicity.WindowScale(model.toxic, model.ordinary)
+    assert b"dreadfu" in model.toxic and b"dreadfu" not in model.ordinary
+    assert max(scale.differences(f"{prose(1, 9)} Dreadful {prose(2, 9)}")) >= 4 > max(scale.differences(prose(3, 40)))
 
 
 def test_line_chain_equals_all_labellings():
