@@ -16,7 +16,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     to the smaller ones.  Both keep the components and lead to stars around
     their smallest nodes, in a number of steps that grows with the logarithm of
     the longest path.  Each step aggregates before it joins, so a node with very
-    many links is never gathered in one task.
+    many links is never gathered in one task.  The tables of a step are merged
+    where they lie (``merge``), because Spark would send small ones to all tasks
+    through the driver, which keeps them for every step.
     """
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).where("node != to").distinct()
     edges, before = stored(edges, "links"), None
@@ -31,7 +33,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 def _link_to_smallest(edges: DataFrame, moved) -> DataFrame:
     """Link each neighbour for which ``moved`` holds, and the node itself, to the smallest of node and neighbours."""
     smallest = edges.groupBy("node").agg(F.min("to").alias("least")).withColumn("least", F.least("node", "least"))
-    linked = edges.where(moved).join(smallest, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+    linked = edges.where(moved).join(smallest.hint("merge"), "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
     return linked.union(smallest.select("node", "least")).where("node != to").distinct()
 
 

@@ -139,7 +139,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
         same = apart.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)) == 0
         agree = F.when(same, F.shiftright("x.key", 26) == number).otherwise(agree)
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.print") < F.col("y.print")) & (F.bit_count(apart) <= max_bits)
-    pairs = keyed.alias("x").join(keyed.alias("y"), near & agree)
+    pairs = keyed.alias("x").join(keyed.alias("y").hint("merge"), near & agree)
     return pairs.select(F.col("x.print").alias("a"), F.col("y.print").alias("b")).distinct()
 
 
@@ -149,15 +149,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     Equal fingerprints are linked through one representative, so copies are
     never paired with each other.  Texts without words share fingerprint 0.  A
     null ``doc_id`` never names a component unless all its members are null.
+    All joins merge, so no table that grows with the corpus passes through the driver.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     found = connected_components(linked_fingerprints(prints, max_bits), "a", "b")
-    grouped = first.join(found.withColumnRenamed("node", "print"), "print", "left")
+    grouped = first.join(found.withColumnRenamed("node", "print").hint("merge"), "print", "left")
     grouped = grouped.select("print", "first", F.coalesce("component", "print").alias("component"))
     named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    names = grouped.join(named, "component").select("print", "component_id")
-    return prints.join(names, "print").select("doc_id", "print", "component_id")
+    names = grouped.join(named.hint("merge"), "component").select("print", "component_id")
+    return prints.join(names.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -170,7 +171,7 @@ def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     later = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "later")
     unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
     nth = F.row_number().over(Window.partitionBy("doc_id", unnamed).orderBy(F.xxhash64("text")))
-    rows = docs.join(later, "doc_id", "left_anti").select(F.struct("*").alias("row"), nth.alias("nth"))
+    rows = docs.join(later.hint("merge"), "doc_id", "left_anti").select(F.struct("*").alias("row"), nth.alias("nth"))
     return rows.where("nth = 1").select("row.*")
 
 

@@ -63,6 +63,13 @@ def test_near_copies_share_a_component(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5}
 
 
+def test_near_duplicates_pass_no_tables_through_the_driver(spark):
+    rows = near_duplicates(table(spark, [prose(2, 400), prose(2, 400) + " end", prose(3, 400)]))
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeats_equal_a_plain_search(spark):
     rng = random.Random(6)
     passages = [prose(i, n) for i, n in enumerate((19, 20, 21, 45, 60))]
