@@ -63,6 +63,15 @@ def test_a_busy_customer_is_dealt_out(spark, small_dir, monkeypatch):
     assert hours.agg(F.max("count")).first()[0] < versions.count() / 20
 
 
+def test_versions_are_compared_where_their_hour_lies(spark, small_dir, monkeypatch):
+    """All rows are dealt out by customer and hour; only the ends of the hours meet by customer."""
+    monkeypatch.setattr(history, "BUSY_ROWS", 50)
+    plan = history.version_change_log(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert dealt and all("hour#" in line or "ENSURE_REQUIREMENTS" in line for line in dealt)
+    assert sum("ENSURE_REQUIREMENTS" in line for line in dealt) == 1 and "Join" not in plan
+
+
 def test_cohorts_count_the_earliest_export(spark):
     landed = extracts(spark, [row(customerID="a"), row(customerID="a", exported_at=dt.datetime(2025, 1, 31, 23)), row(customerID="b"), row(customerID="c")])
     fact = spark.createDataFrame([("a", 1), ("b", 0)], "customer_id string, churn_flag int")
