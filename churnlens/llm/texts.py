@@ -38,20 +38,23 @@ def map_texts(
 
     ``compute`` takes a list of texts (a null text is an empty one), then a list
     for each column in ``also``, and returns one list of values for each new
-    column.  Every row gives exactly one row.
+    column.  Every row gives exactly one row.  ``text`` can be kept too, and a
+    column that is used twice is handed over once.
     """
     added = _parse_datatype_string(columns)
     schema = StructType([docs.schema[c] for c in keep] + added.fields)
     arrow = to_arrow_schema(schema)
+    names = list(dict.fromkeys([*keep, "text", *also]))
+    kept_at, read_at = [names.index(c) for c in keep], [names.index(c) for c in ("text", *also)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                texts, *others = [part.column(i).to_pylist() for i in range(len(keep), part.num_columns)]
+                texts, *others = [part.column(i).to_pylist() for i in read_at]
                 made = compute([t or "" for t in texts], *others)
-                kept = [part.column(i).cast(arrow.field(i).type) for i in range(len(keep))]
+                kept = [part.column(at).cast(arrow.field(i).type) for i, at in enumerate(kept_at)]
                 new = [pa.array(values, arrow.field(len(keep) + i).type) for i, values in enumerate(made)]
                 yield pa.RecordBatch.from_arrays(kept + new, schema=arrow)
 
-    return docs.select(*keep, "text", *also).mapInArrow(run, schema)
+    return docs.select(*names).mapInArrow(run, schema)

@@ -19,14 +19,15 @@ from churnlens.llm.toxicity import score_toxicity, toxicity_model
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:
-    """``row`` with all columns beside ``text``, so that no column's name gets in an operator's way."""
-    return docs.select(F.struct("*").alias("row"), "text")
+    """``text``, and ``row`` with all other columns, so that no column's name gets in an operator's way."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely ordinary than toxic."""
     model = toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(whole_rows(docs), model, ("row",)).where("score < 0.5").select("row.*")
+    kept = score_toxicity(whole_rows(docs), model, ("row", "text")).where("score < 0.5")
+    return kept.select(*[(F.col(c) if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +42,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets blanked out and the character count to match."""
-    found = scan_texts(whole_rows(docs), ("row",))
+    found = scan_texts(whole_rows(docs), ("row", "text"))
     changed = F.col("spans") != ""
+    old = {c: F.col(c) if c == "text" else F.col("row")[c] for c in docs.columns}
     new = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
-    columns = [F.when(changed, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [(F.when(changed, new[c]).otherwise(old[c]) if c in new else old[c]).alias(c) for c in docs.columns]
     return found.select(*columns)
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 from churnlens.llm import line_quality, toxicity
 from churnlens.llm.contamination import BenchmarkIndex
 from churnlens.llm.quality_rules import judge_quality, vote_weights
+from corpus_pipeline import whole_rows
 from tests.llm.helpers import prose, table
 
 
@@ -91,3 +92,11 @@ def test_questions_with_other_values_are_found():
         (found,) = index.leaks(f"{prose(2, 10)} {question.replace(old, new)} {prose(3, 10)}")
         assert found.item == 0 and found.changed == (old == "Mary")
     assert index.leaks(prose(4, 200)) == []
+
+
+def test_kept_texts_are_handed_over_once(spark):
+    docs = table(spark, [prose(1, 30), None, ""])
+    model = toxicity.train([])
+    found = toxicity.score_toxicity(whole_rows(docs), model, ("row", "text"))
+    assert "text" not in found.schema["row"].dataType.names
+    assert [(r["row"]["doc_id"], r["text"]) for r in found.orderBy("row.doc_id").collect()] == [(0, prose(1, 30)), (1, None), (2, "")]
