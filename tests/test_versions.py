@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from churnlens.operators.versions import duplicate_profile
 from churnlens.plans.warehouse import current_of, quarantine_of, screen_customers
 from churnlens.schemas import EXTRACT_COLUMNS
 from tests.helpers import extracts, row, ts
@@ -62,3 +63,11 @@ def test_adding_an_older_row_changes_nothing(spark):
     before = current_of(screen_customers(extracts(spark, rows))).collect()
     after = current_of(screen_customers(extracts(spark, rows + [row(customerID="A", exported_at=ts(1), tenure=1)]))).collect()
     assert before == after
+
+
+def test_duplicate_profile_shuffles_no_attributes(spark):
+    rows = [row(customerID="A", Partner=None, Dependents="No"), row(customerID="A", Partner="No", Dependents=None)]
+    found = duplicate_profile(extracts(spark, [*rows, rows[0]]), "customerID", "exported_at")
+    assert [tuple(r) for r in found.collect()] == [("A", 2, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "HashAggregate(" in line and "Partner#" in line]
