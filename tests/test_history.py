@@ -139,6 +139,12 @@ def test_rejected_rows_keep_ties_and_batches(spark):
     ]
 
 
+def test_rejected_rows_look_conflicts_up_in_a_written_table(spark):
+    landed = extracts(spark, [row(customerID="a", Partner="Yes"), row(customerID="a", Partner="No")])
+    plan = warehouse.rejected_rows(landed, warehouse.screen_customers(landed))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_a_failed_load_leaves_the_earlier_star(spark, monkeypatch):
     target = run_dir(spark, "commits")
     warehouse.full_load(spark, extracts(spark, [row(customerID="a")]), target)
