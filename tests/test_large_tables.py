@@ -41,3 +41,10 @@ def test_busy_keys_are_folded_apart_with_the_same_result(spark, landed):
     found = fold_by_key(rows, "customerID", fold, rows=50)
     assert "Union" in _plan(found)
     assert sorted(map(str, found.collect())) == sorted(map(str, fold(rows).collect()))
+
+
+def test_merged_states_are_shuffled_once_and_sorted_after_it(landed):
+    state = customer_version_state(landed).localCheckpoint()
+    merged = merge_version_states(state, state, key="customerID")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert "Sort" not in _before_shuffle(merged)
