@@ -24,12 +24,14 @@ from churnlens.operators.buckets import (
     read_catalogue,
     touched_buckets,
     with_bucket,
+    with_part,
     write_buckets,
     write_catalogue,
 )
-from churnlens.operators.versions import merge_version_states
+from churnlens.operators.versions import fold_by_key, merge_version_states, resolve_versions, row_hash, version_state
 from churnlens.plans.analytics import executive_parts, executive_summary
-from churnlens.plans.warehouse import accepted_of, customer_version_state, screen_state
+from churnlens.plans.warehouse import rejection_reason
+from churnlens.schemas import EXTRACT_COLUMNS
 from churnlens.session import folder_exists
 from churnlens.streaming.ingest import landing_stream
 
@@ -39,16 +41,23 @@ def _committed(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema("epoch long").parquet(path) if folder_exists(spark, path) else None
 
 
+def contributions(batch: DataFrame) -> DataFrame:
+    """Version state of the batch's customers that keeps of each row only what it adds to the KPIs, and why it may not count."""
+    added = {
+        "reason": rejection_reason(F.lit(False)),
+        "monthly_charges": F.col("MonthlyCharges"),
+        "churn_flag": C.churn_flag("Churn"),
+        "clv_score": C.clv_score("tenure", "MonthlyCharges"),
+    }
+    order = ("exported_at", "batch_id")
+    rows = batch.select("customerID", *order, *[c.alias(name) for name, c in added.items()], row_hash(*EXTRACT_COLUMNS).alias("mark"))
+    return fold_by_key(rows, "customerID", lambda some: version_state(some, "customerID", order, list(added), "mark"))
+
+
 def sums_of_state(state: DataFrame, buckets: int) -> DataFrame:
     """Per bucket, the additive parts of the executive KPIs over its accepted customers."""
-    accepted = with_bucket(accepted_of(screen_state(state)), "customerID", buckets)
-    fact_like = accepted.select(
-        "bucket",
-        F.col("MonthlyCharges").alias("monthly_charges"),
-        C.churn_flag("Churn").alias("churn_flag"),
-        C.clv_score("tenure", "MonthlyCharges").alias("clv_score"),
-    )
-    return fact_like.groupBy("bucket").agg(*executive_parts())
+    accepted = resolve_versions(state, "customerID").where(~F.col("conflicting") & F.col("current.reason").isNull())
+    return with_bucket(accepted.select("customerID", "current.*"), "customerID", buckets).groupBy("bucket").agg(*executive_parts())
 
 
 def kpis_of_sums(sums: DataFrame) -> DataFrame:
@@ -73,14 +82,15 @@ def fold_batch(root: str, buckets: int = BUCKETS):
         catalogue = dict.fromkeys(range(buckets), epoch_id) if previous is None else read_catalogue(spark, f"{root}/buckets", previous)
         count = len(catalogue)
         batch_path = f"{root}/batch_state/epoch={epoch_id}"
-        with_bucket(customer_version_state(batch), "customerID", count).write.mode("overwrite").parquet(batch_path)
+        with_bucket(contributions(batch), "customerID", count).write.mode("overwrite").parquet(batch_path)
         state = spark.read.parquet(batch_path)
         schema, before = state.schema, {bucket: catalogue[bucket] for bucket in touched_buckets(state)}
         catalogue |= dict.fromkeys(before, epoch_id)
-        if previous is not None and before:
-            earlier = read_buckets(spark, f"{root}/state", schema, before)
-            state = with_bucket(merge_version_states(earlier, state, key="customerID"), "customerID", count)
-        write_buckets(state, f"{root}/state", epoch_id)
+        merging = previous is not None and bool(before)
+        if merging:
+            states = [with_part(s, "customerID") for s in (read_buckets(spark, f"{root}/state", schema, before), state)]
+            state = merge_version_states(*states, key="customerID", within=["bucket", "part"]).drop("part")
+        write_buckets(state, f"{root}/state", epoch_id, dealt=merging)
         sums = sums_of_state(spark.read.schema(schema).parquet(f"{root}/state/v={epoch_id}"), count)
         if previous is not None:
             untouched = spark.read.parquet(f"{root}/sums/epoch={previous}").where(~F.col("bucket").isin(*before))

@@ -48,3 +48,7 @@ def test_merged_states_are_shuffled_once_and_sorted_after_it(landed):
     merged = merge_version_states(state, state, key="customerID")
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert "Sort" not in _before_shuffle(merged)
+
+
+def test_live_kpis_keep_no_attributes_of_a_customer(landed):
+    assert kpis.contributions(landed).schema["top"].dataType["r"].dataType.names == ["reason", "monthly_charges", "churn_flag", "clv_score"]
