@@ -52,3 +52,11 @@ def test_merged_states_are_shuffled_once_and_sorted_after_it(landed):
 
 def test_live_kpis_keep_no_attributes_of_a_customer(landed):
     assert kpis.contributions(landed).schema["top"].dataType["r"].dataType.names == ["reason", "monthly_charges", "churn_flag", "clv_score"]
+
+
+@pytest.mark.parametrize(
+    "report, uses", [(timeline.kpi_history_of, 1), (timeline.revenue_bridge_of, 3), (timeline.customer_history_of, 1)]
+)
+def test_histories_shuffle_landed_rows_once_for_each_use(landed, report, uses):
+    plan = report(landed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(customer") == uses
