@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlens.operators.versions import fold_by_key, row_hash
 from churnlens.schemas import EXTRACT_COLUMNS, EXTRACT_SCHEMA
 from churnlens.session import folder_exists
 
@@ -51,14 +52,23 @@ def _anti_join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) ->
     return left.join(renamed, cond, "left_anti")
 
 
+def distinct_rows(batch: DataFrame) -> DataFrame:
+    """Each row of ``batch`` once.
+
+    Copies share their hash.  Dealt out by it, no task holds a whole input split to find them.
+    """
+    marked = batch.select(*EXTRACT_COLUMNS, row_hash(*EXTRACT_COLUMNS).alias("_mark"))
+    return fold_by_key(marked, "_mark", lambda some: some.dropDuplicates()).select(*EXTRACT_COLUMNS)
+
+
 def append_new_rows(staging_dir: str):
     """A ``foreachBatch`` function appending the micro-batch's not-yet-staged distinct rows."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*EXTRACT_COLUMNS).dropDuplicates()
+        rows = distinct_rows(batch)
         # One id per landing day in this micro-batch: a short list, used to prune staging partitions.
-        ids = [r[0] for r in rows.select("batch_id").distinct().collect()]
+        ids = [r[0] for r in batch.select("batch_id").distinct().collect()]
         if not ids:
             return
         if folder_exists(spark, staging_dir):

@@ -60,3 +60,9 @@ def test_live_kpis_keep_no_attributes_of_a_customer(landed):
 def test_histories_shuffle_landed_rows_once_for_each_use(landed, report, uses):
     plan = report(landed)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(customer") == uses
+
+
+def test_ingest_looks_for_copies_after_the_shuffle_only(landed):
+    found = ingest.distinct_rows(landed)
+    assert "Aggregate" not in _before_shuffle(found)
+    assert found.count() == 60
