@@ -24,6 +24,9 @@ CATEGORICAL = [
 ]
 NUMERIC = ["tenure_months", "monthly_charges", "total_charges_filled", "clv_score", "senior_flag", "auto_pay_flag"]
 
+#: Customers that a task of the training gets.
+TASK_ROWS = 500_000
+
 
 def holdout_rule(customer_id: str = "customer_id") -> Column:
     """Holdout customers: the id's last character is A to G."""
@@ -70,9 +73,22 @@ def score_propensity(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
+def training_star(star: Star, rows: int = TASK_ROWS) -> Star:
+    """``star`` with its fact dealt out so that no task trains on many more than ``rows`` customers.
+
+    Encoded customers take many times their size in the fact's files, and every
+    step of the training reads them.  Their order is fixed, so sums come out the same.
+    """
+    shares = star.fact.count() // rows + 1
+    if shares == 1:
+        return star
+    tasks = max(shares, star.fact.sparkSession.sparkContext.defaultParallelism)
+    return star.restrict(star.fact.repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
+
+
 def churn_propensity_scores_of(star: Star) -> DataFrame:
     features = feature_frame(star)
-    model = train_propensity(features)
+    model = train_propensity(feature_frame(training_star(star)))
     return score_propensity(model, features).select("customer_id", "churn_probability", "holdout")
 
 

@@ -66,3 +66,11 @@ def test_ingest_looks_for_copies_after_the_shuffle_only(landed):
     found = ingest.distinct_rows(landed)
     assert "Aggregate" not in _before_shuffle(found)
     assert found.count() == 60
+
+
+def test_training_deals_out_many_customers(spark):
+    fact = spark.range(100).select(F.col("id").cast("string").alias("customer_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields[1:]])
+    star = Star({"fact_customer_churn": fact.coalesce(1)})
+    dealt = propensity.training_star(star, rows=4).fact
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 8
+    assert dealt.count() == 100 and propensity.training_star(star, rows=200) is star
