@@ -68,6 +68,14 @@ def test_ingest_looks_for_copies_after_the_shuffle_only(landed):
     assert found.count() == 60
 
 
+def test_csv_exports_are_cut_into_files_that_a_task_can_read(spark, landed, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "CSV_RECORDS", 2)
+    current = current_of(screen_customers(landed)).coalesce(1)
+    csv.write_export_csv(current, str(tmp_path / "export"))
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 4
+    assert csv.read_export_csv(spark, str(tmp_path / "export")).count() == 7
+
+
 def test_training_deals_out_many_customers(spark):
     fact = spark.range(100).select(F.col("id").cast("string").alias("customer_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields[1:]])
     star = Star({"fact_customer_churn": fact.coalesce(1)})
