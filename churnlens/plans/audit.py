@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import cleaning as C
+from churnlens.operators.versions import row_hash
 from churnlens.plans.warehouse import CURRENT_CUSTOMERS_CTE_SQL, STAR_CTE_SQL, Star, extracts_path, star_of
 from churnlens.schemas import EXTRACT_COLUMNS
 from churnlens.session import run_dir
@@ -18,22 +19,23 @@ def batch_audit_of(extracts: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
     """Per landing batch: rows, distinct rows, customers, late rows, blank and unparseable total charges.
 
     Exact copies are first collapsed with their multiplicity (combined
-    map-side), so the per-batch counts read each distinct row once.  A row is
-    late when its batch day is ``late_after_days`` or more after the UTC day it
-    was exported.
+    map-side), so the per-batch counts read each distinct row once.  Rows of one
+    customer and batch are told apart by a 64-bit hash of all columns, so only
+    narrow rows are shuffled.  A row is late when its batch day is
+    ``late_after_days`` or more after the UTC day it was exported.
     """
-    distinct = extracts.groupBy(*EXTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     batch_day = F.to_date(F.col("batch_id").cast("string"), "yyyyMMdd")
     export_day = F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int"))
     tc = F.col("TotalCharges")
-    flagged = distinct.select(
+    flags = extracts.select(
         "batch_id",
         "customerID",
-        "_copies",
+        row_hash(*EXTRACT_COLUMNS).alias("_row"),
         (F.datediff(batch_day, export_day) >= late_after_days).alias("_late"),
         C.is_blank(tc).alias("_blank"),
         (~C.is_blank(tc) & ~C.is_plain_number(tc)).alias("_bad"),
     )
+    flagged = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
     def copies_if(flag: str):
         return F.sum(F.when(F.col(flag), F.col("_copies")).otherwise(0)).cast("long")

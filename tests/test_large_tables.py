@@ -62,6 +62,11 @@ def test_histories_shuffle_landed_rows_once_for_each_use(landed, report, uses):
     assert plan.count("Exchange hashpartitioning(customer") == uses
 
 
+def test_batch_audit_shuffles_no_attributes(landed):
+    plan = audit.batch_audit_of(landed)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "HashAggregate(" in line and "Partner#" in line]
+
+
 def test_ingest_looks_for_copies_after_the_shuffle_only(landed):
     found = ingest.distinct_rows(landed)
     assert "Aggregate" not in _before_shuffle(found)
