@@ -43,6 +43,16 @@ def test_busy_keys_are_folded_apart_with_the_same_result(spark, landed):
     assert sorted(map(str, found.collect())) == sorted(map(str, fold(rows).collect()))
 
 
+@pytest.mark.parametrize("busy", [[], ["BUSY"]])
+def test_more_rows_are_dealt_out_in_more_shares(spark, busy):
+    rows = spark.createDataFrame([(f"C{i}",) for i in range(200)] + [(None,)] + [(b,) for b in busy * 90], "id string")
+    found = fold_by_key(rows, "id", lambda some: some.groupBy("id").count(), rows=50, share=5)
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = found.where("id is null or id != 'BUSY'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(counts) > 2 * default
+    assert found.count() == 201 + len(busy) and found.agg(F.sum("count")).first()[0] == rows.count()
+
+
 def test_merged_states_are_shuffled_once_and_sorted_after_it(landed):
     state = customer_version_state(landed).localCheckpoint()
     merged = merge_version_states(state, state, key="customerID")
