@@ -65,7 +65,7 @@ def test_live_kpis_keep_no_attributes_of_a_customer(landed):
 
 
 @pytest.mark.parametrize(
-    "report, uses", [(timeline.kpi_history_of, 1), (timeline.revenue_bridge_of, 3), (timeline.customer_history_of, 1)]
+    "report, uses", [(timeline.kpi_history_of, 1), (timeline.revenue_bridge_of, 1), (timeline.customer_history_of, 1)]
 )
 def test_histories_shuffle_landed_rows_once_for_each_use(landed, report, uses):
     plan = report(landed)._jdf.queryExecution().executedPlan().toString()
